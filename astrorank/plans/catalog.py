@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from astrorank.plans import routing, statistics
+from astrorank.plans import quality, routing, statistics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -43,6 +43,19 @@ JOBS: dict[str, Job] = {
     "routing_table_for_history_contexts": routing.routing_table_for_history_contexts,
     "agent_scorecard": routing.agent_scorecard,
     "agent_top_destination": routing.agent_top_destination,
+    "key_violations": quality.key_violations,
+    "agent_profile_checks": quality.agent_profile_checks,
+    "orphan_bookings": quality.orphan_bookings,
+    "multi_booking_assignments": quality.multi_booking_assignments,
+    "unbooked_assignments": quality.unbooked_assignments,
+    "unknown_agent_history": quality.unknown_agent_history,
+    "agent_workload": quality.agent_workload,
+    "lead_context_profile": quality.lead_context_profile,
+    "revenue_by_destination": quality.revenue_by_destination,
+    "agent_monthly_conversion": quality.agent_monthly_conversion,
+    "approx_distinct_customers_per_agent": quality.approx_distinct_customers_per_agent,
+    "revenue_quantiles_by_destination": quality.revenue_quantiles_by_destination,
+    "dimension_value_audit": quality.dimension_value_audit,
 }
 
 SQL_DIR = Path(__file__).with_name("sql")
