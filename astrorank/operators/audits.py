@@ -209,3 +209,24 @@ def dimension_value_audit(tables: dict[str, DataFrame]) -> DataFrame:
         "SourceTable", "Dimension", "Value", "Rows", canonical.alias("Canonical"),
         F.when(F.col("Value").isNotNull(), F.col("Value") == canonical).alias("IsCanonical"),
     )
+
+
+# Spellings a lead must use exactly to be routed.
+VALID_METHODS = ("Phone Call", "Text")
+VALID_SOURCES = ("Organic", "Bought")
+
+
+def lead_verdicts(leads: DataFrame) -> DataFrame:
+    """Each distinct lead with IsValid and the first Problem column (null when valid).
+
+    Only the communication method and lead source must be valid spellings;
+    places and names never reject a lead, since unknown places score the default.
+    """
+    distinct = leads.dropDuplicates(["LeadID"])
+    method_ok = F.coalesce(F.col("CommunicationMethod").isin(*VALID_METHODS), F.lit(False))
+    source_ok = F.coalesce(F.col("LeadSource").isin(*VALID_SOURCES), F.lit(False))
+    return distinct.select(
+        *distinct.columns,
+        (method_ok & source_ok).alias("IsValid"),
+        F.when(~method_ok, F.lit("CommunicationMethod")).when(~source_ok, F.lit("LeadSource")).alias("Problem"),
+    )

@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from astrorank.plans import quality, routing, statistics
+from astrorank.plans import loading, maintenance, quality, routing, statistics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -56,6 +56,20 @@ JOBS: dict[str, Job] = {
     "approx_distinct_customers_per_agent": quality.approx_distinct_customers_per_agent,
     "revenue_quantiles_by_destination": quality.revenue_quantiles_by_destination,
     "dimension_value_audit": quality.dimension_value_audit,
+    "lead_intake": quality.lead_intake,
+    "load_agent_profiles": loading.load_agent_profiles,
+    "load_assignment_history": loading.load_assignment_history,
+    "load_bookings": loading.load_bookings,
+    "load_assignment_dump": loading.load_assignment_dump,
+    "merge_dump_into_history": loading.merge_dump_into_history,
+    "latest_booking_status": maintenance.latest_booking_status,
+    "apply_booking_status_changes": maintenance.apply_booking_status_changes,
+    "publish_scoring_views": maintenance.publish_scoring_views,
+    "refresh_stats_snapshot": maintenance.refresh_stats_snapshot,
+    "stats_as_of": maintenance.stats_as_of,
+    "rank_change_after_updates": maintenance.rank_change_after_updates,
+    "routing_backtest": maintenance.routing_backtest,
+    "explain_lead_ranking": maintenance.explain_lead_ranking,
 }
 
 SQL_DIR = Path(__file__).with_name("sql")

@@ -84,3 +84,16 @@ def dimension_value_audit(spark: SparkSession, base: str) -> DataFrame:
         "bookings": t.read_bookings(spark, base),
         "leads": t.read_leads(spark, base),
     })
+
+
+def lead_intake(spark: SparkSession, base: str, valid_out: str | None = None,
+                quarantine_out: str | None = None) -> DataFrame:
+    """Each lead once, with a verdict; valid leads and the quarantine are stored as two tables."""
+    from astrorank.session import warehouse_path
+
+    verdicts = audits.lead_verdicts(t.read_leads(spark, base)).checkpoint(eager=True)
+    valid_out = valid_out or warehouse_path(spark, "tables", "leads_valid")
+    quarantine_out = quarantine_out or warehouse_path(spark, "tables", "leads_quarantine")
+    t.replace_table(verdicts.where("IsValid").drop("IsValid", "Problem"), valid_out)
+    t.replace_table(verdicts.where("NOT IsValid"), quarantine_out)
+    return verdicts
