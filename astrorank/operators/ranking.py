@@ -49,12 +49,23 @@ class ScoreBook:
     model: ScoringModel = DEFAULT_MODEL
 
     @classmethod
-    def build(cls, counters: Counters, model: ScoringModel = DEFAULT_MODEL, checkpoint: bool = True) -> "ScoreBook":
-        """Derive scores from (ideally materialised) counters; checkpoint the small book table."""
-        agents = counters.agents
-        overall = counters.overall()
+    def build(cls, counters: Counters, model: ScoringModel = DEFAULT_MODEL, checkpoint: bool = True,
+              with_maps: bool = True) -> "ScoreBook":
+        """Derive scores from (ideally materialised) counters; checkpoint the small book table.
+
+        ``with_maps=False`` leaves out the per-agent score maps, for rankings
+        that join the score tables instead (collated values cannot key a map).
+        """
+        stats = {d.name: counters.dimension(d) for d in model.dimensions}
+        return cls.from_stats(counters.agents, counters.overall(), stats, model, checkpoint, with_maps)
+
+    @classmethod
+    def from_stats(cls, agents: DataFrame, overall: DataFrame, dimension_stats: dict[str, DataFrame],
+                   model: ScoringModel = DEFAULT_MODEL, checkpoint: bool = True,
+                   with_maps: bool = True) -> "ScoreBook":
+        """Derive the book from published statistics tables (one snapshot)."""
         baseline = baseline_scores(overall, model=model)
-        stats, maxima, scores = {}, {}, {}
+        stats, maxima, scores = dict(dimension_stats), {}, {}
         book = agents.select(
             "AgentID", agent_name().alias("AgentName"), "AverageCustomerServiceRating", "YearsOfService",
         ).join(
@@ -62,10 +73,11 @@ class ScoreBook:
             "AgentID", "left",
         )
         for dimension in model.dimensions:
-            stats[dimension.name] = counters.dimension(dimension)
             maxima[dimension.name] = dimension_maxima(stats[dimension.name], dimension)
             scores[dimension.name] = dimension_scores(
                 agents, stats[dimension.name], maxima[dimension.name], dimension, model)
+            if not with_maps:
+                continue
             per_agent = scores[dimension.name].groupBy("AgentID").agg(
                 F.map_from_entries(F.collect_list(F.struct(F.col(dimension.column), F.col("RawScore"))))
                 .alias(_map_column(dimension))
@@ -153,3 +165,32 @@ def rank_requests(requests: DataFrame, key: list[str], book: ScoreBook, top_k: i
 def lead_context_requests(leads: DataFrame) -> DataFrame:
     """Distinct contexts of the leads; exact spellings, null a value of its own."""
     return leads.select(*[d.column for d in DIMENSIONS]).distinct()
+
+
+def rank_one_lead_by_joins(book: ScoreBook, values: dict[str, str | None], customer: str | None) -> DataFrame:
+    """Every roster agent ranked for one lead by joining each score table filtered to the lead's value.
+
+    Used where values compare under a collation: the filter ``value = request``
+    then follows the column's collation.  The roster is a bounded dimension, so
+    the single ranking window over it is small.
+    """
+    model = book.model
+    rows = book.agents
+    for d in model.dimensions:
+        value = values[d.column]
+        picked = book.dimension_scores[d.name].where(F.col(d.column) == F.lit(value)).select(
+            "AgentID", F.col("RawScore").alias(f"_raw_{d.name}"), F.lit(True).alias(f"_has_{d.name}"))
+        rows = rows.join(picked, "AgentID", "left")
+    raws = {d.name: F.coalesce(F.col(f"_raw_{d.name}"), F.lit(model.default_score)) for d in model.dimensions}
+    final = None
+    for d in model.dimensions:
+        term = F.lit(model.weight_of(d)) * raws[d.name]
+        final = term if final is None else final + term
+    final = final + F.lit(model.baseline_weight) * F.col("BaselineRaw")
+    scored = rows.select(
+        F.lit(customer).cast("string").alias("CustomerName"), "AgentID", "AgentName",
+        "AverageCustomerServiceRating", "YearsOfService",
+        *[round_half_up(raws[d.name]).alias(d.score) for d in model.dimensions],
+        "BaselineQualityScore", round_half_up(final).alias("FinalScore"),
+    )
+    return scored.withColumn("AgentRank", F.row_number().over(Window.orderBy(*ranking_order())).cast("long"))

@@ -11,6 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from astrorank.plans import loading, maintenance, quality, routing, statistics
+from astrorank.streaming import bookings as streamed_bookings
+from astrorank.streaming import leads as streamed_leads
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -35,6 +37,7 @@ JOBS: dict[str, Job] = {
     "cold_start_agents": statistics.cold_start_agents,
     "rank_agents_for_lead": routing.rank_agents_for_lead,
     "rank_agents_unseen_context": routing.rank_agents_unseen_context,
+    "rank_agents_collated": routing.rank_agents_collated,
     "rank_contexts": routing.rank_contexts,
     "rank_leads_full": routing.rank_leads_full,
     "top_k_agents_per_lead": routing.top_k_agents_per_lead,
@@ -70,6 +73,10 @@ JOBS: dict[str, Job] = {
     "rank_change_after_updates": maintenance.rank_change_after_updates,
     "routing_backtest": maintenance.routing_backtest,
     "explain_lead_ranking": maintenance.explain_lead_ranking,
+    "dedupe_lead_stream": streamed_leads.dedupe_lead_stream,
+    "route_leads_stream": streamed_leads.route_leads_stream,
+    "stream_apply_booking_changes": streamed_bookings.stream_apply_booking_changes,
+    "incremental_overall_stats": streamed_bookings.incremental_overall_stats,
 }
 
 SQL_DIR = Path(__file__).with_name("sql")

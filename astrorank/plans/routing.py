@@ -15,7 +15,7 @@ from astrorank.functions.columns import agent_name, json_key
 from astrorank.model import DEFAULT_MODEL, DIMENSIONS, RANKING_COLUMNS, ScoringModel
 from astrorank.operators.broadcast import broadcast_if_small
 from astrorank.operators.history import booked_outcomes
-from astrorank.operators.ranking import ScoreBook, lead_context_requests, rank_requests
+from astrorank.operators.ranking import ScoreBook, lead_context_requests, rank_one_lead_by_joins, rank_requests
 from astrorank.operators.stats import Counters
 from astrorank.session import warehouse_path, work_root
 from astrorank.sources.schemas import CONTEXT_COLUMNS
@@ -70,6 +70,29 @@ def rank_agents_unseen_context(spark: SparkSession, base: str) -> DataFrame:
     return rank_agents_for_lead(spark, base, *UNSEEN_LEAD)
 
 
+# Collation under which the collated ranking compares strings: trailing spaces
+# dropped, case and accents ignored (Unicode primary strength).
+CASE_ACCENT_INSENSITIVE = "UNICODE_CI_AI_RTRIM"
+
+
+def rank_agents_collated(spark: SparkSession, base: str, customer: str | None = DEFAULT_LEAD[0],
+                         method: str | None = DEFAULT_LEAD[1], source: str | None = DEFAULT_LEAD[2],
+                         destination: str | None = DEFAULT_LEAD[3], location: str | None = DEFAULT_LEAD[4],
+                         collation: str = CASE_ACCENT_INSENSITIVE) -> DataFrame:
+    """Rank every roster agent for one lead with all string comparisons under a collation.
+
+    Status tests, grouping of dimension values, maxima per value and the match
+    of the request values all follow ``collation``, so 'mars', 'MARS' and
+    'Mars ' are one destination while ' Confirmed' still is not confirmed.
+    """
+    work_root(spark)
+    history = History.read(spark, base)
+    counters = Counters.from_history(history.agents, history.assignments, history.bookings, collation).materialize()
+    book = ScoreBook.build(counters, with_maps=False)
+    values = dict(zip(CONTEXT_COLUMNS, [method, source, destination, location]))
+    return rank_one_lead_by_joins(book, values, customer).select(*RANKING_COLUMNS)
+
+
 def rank_contexts(spark: SparkSession, base: str) -> DataFrame:
     """Every roster agent ranked once for each distinct lead context."""
     book = score_book(spark, base)

@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 from astrorank.session import new_run_id
 
 
-def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
-    """Write all ``tables`` as a new snapshot below ``root`` and commit it; returns its id."""
-    snapshot_id = new_run_id()
+def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, DataFrame],
+                     snapshot_id: str | None = None) -> str:
+    """Write all ``tables`` as a new snapshot below ``root`` and commit it; returns its id.
+
+    Ids sort in publication order; a caller may pass its own (for example a
+    zero-padded stream batch id).  Writing an id again before its commit
+    marker exists replaces the partial files of an interrupted attempt.
+    """
+    snapshot_id = snapshot_id or new_run_id()
     folder = f"{root.rstrip('/')}/snapshot={snapshot_id}"
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
     marker = spark.createDataFrame([(snapshot_id, sorted(tables))], "snapshot string, tables array<string>")
     marker.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/committed/id={snapshot_id}")
     return snapshot_id
