@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from astrorank.plans import loading, maintenance, quality, routing, statistics
+from astrorank.plans import learning, loading, maintenance, quality, routing, statistics
 from astrorank.streaming import bookings as streamed_bookings
 from astrorank.streaming import leads as streamed_leads
 
@@ -77,6 +77,8 @@ JOBS: dict[str, Job] = {
     "route_leads_stream": streamed_leads.route_leads_stream,
     "stream_apply_booking_changes": streamed_bookings.stream_apply_booking_changes,
     "incremental_overall_stats": streamed_bookings.incremental_overall_stats,
+    "conversion_propensity_model": learning.conversion_propensity_model,
+    "learn_score_weights": learning.learn_score_weights,
 }
 
 SQL_DIR = Path(__file__).with_name("sql")
