@@ -34,13 +34,15 @@ def _committed(spark: SparkSession, root: str) -> str | None:
 
 
 def stream_apply_booking_changes_to(spark: SparkSession, base: str, root: str, checkpoint: str,
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
+                                    max_files_per_trigger: int | None = None,
+                                    landing: str | None = None) -> DataFrame:
     """Apply the change feed to the stored bookings as it arrives; returns the stored bookings.
 
     The store keeps, beside the bookings, the current change per assignment, so
     a change that arrives after a newer one for the same assignment (later
     ChangedAt, or equal and higher ChangeID) never overrides it, and a re-sent
-    change has no further effect.
+    change has no further effect.  The initial bookings come from ``base``;
+    changes arrive in ``landing`` (default ``base``).
     """
     initial = read_bookings(spark, base)
 
@@ -65,7 +67,7 @@ def stream_apply_booking_changes_to(spark: SparkSession, base: str, root: str, c
         }, snapshot_id=version)
 
     query = (
-        read_stream(spark, base, "booking_status_changes", max_files_per_trigger)
+        read_stream(spark, landing or base, "booking_status_changes", max_files_per_trigger)
         .writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
@@ -129,7 +131,8 @@ def _assignment_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: Group
 
 
 def incremental_overall_stats_to(spark: SparkSession, base: str, root: str, checkpoint: str,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None,
+                                 landing: str | None = None) -> DataFrame:
     """Keep per-agent overall statistics current while assignments and bookings stream in.
 
     Both streams are tagged and unioned, then grouped by AssignmentID with a
@@ -137,14 +140,17 @@ def incremental_overall_stats_to(spark: SparkSession, base: str, root: str, chec
     after its assignment).  Each group emits the change of its agent's
     counters; each micro-batch adds the summed changes to the stored per-agent
     counters, and the statistics are derived from them with the batch rules.
+    The roster is read from ``base``; the two streams arrive in ``landing``
+    (default ``base``).
     """
     confirmed = status_is("BookingStatus", CONFIRMED)
     cents = (F.col("TotalRevenue") * F.lit(100)).cast("long")
-    assignments = read_stream(spark, base, "assignment_history", max_files_per_trigger).select(
+    source = landing or base
+    assignments = read_stream(spark, source, "assignment_history", max_files_per_trigger).select(
         "AssignmentID", "AgentID", F.lit("a").alias("Kind"),
         *[F.lit(0).cast("long").alias(c) for c in _COUNTERS],
     )
-    bookings = read_stream(spark, base, "bookings", max_files_per_trigger).select(
+    bookings = read_stream(spark, source, "bookings", max_files_per_trigger).select(
         "AssignmentID", F.lit(None).cast("long").alias("AgentID"), F.lit("b").alias("Kind"),
         F.lit(1).cast("long").alias("BookingRows"),
         confirmed.cast("long").alias("Confirmed"),

@@ -32,10 +32,14 @@ def unique_leads(leads: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     return leads.withWatermark("ReceivedAt", delay).dropDuplicatesWithinWatermark(["LeadID"])
 
 
-def dedupe_lead_stream_to(spark: SparkSession, base: str, out: str, checkpoint: str,
+def dedupe_lead_stream_to(spark: SparkSession, landing: str, out: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the de-duplicating stream over all available leads into a Parquet sink (exactly once)."""
-    stream = unique_leads(read_stream(spark, base, "leads", max_files_per_trigger))
+    """Run the de-duplicating stream over the leads that arrived in ``landing`` into a Parquet sink.
+
+    The file sink and the checkpoint together make the output exactly once: a
+    restart resumes after the last committed batch.
+    """
+    stream = unique_leads(read_stream(spark, landing, "leads", max_files_per_trigger))
     query = (
         stream.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out)
@@ -74,9 +78,12 @@ ROUTE_COLUMNS = ["LeadID", "AgentRank", "AgentID", "FinalScore"]
 
 
 def route_leads_stream_to(spark: SparkSession, base: str, stats_root: str, out: str, checkpoint: str,
-                          k: int = 3, max_files_per_trigger: int | None = None) -> DataFrame:
+                          k: int = 3, max_files_per_trigger: int | None = None,
+                          landing: str | None = None) -> DataFrame:
     """Route every new lead to its best k agents, scored with the latest published statistics.
 
+    The roster is read from ``base``; leads arrive in ``landing`` (default ``base``).
+
     Each micro-batch writes its routes to ``out/batch=<id>`` with overwrite, so
     a replayed batch replaces its own output and the sink holds every lead
     exactly once after a restart from the checkpoint.
@@ -87,7 +94,7 @@ def route_leads_stream_to(spark: SparkSession, base: str, stats_root: str, out:
         routes = top_routes(latest.get(), batch, k).select(*ROUTE_COLUMNS)
         routes.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id:012d}")
 
-    stream = unique_leads(read_stream(spark, base, "leads", max_files_per_trigger))
+    stream = unique_leads(read_stream(spark, landing or base, "leads", max_files_per_trigger))
     query = (
         stream.writeStream.foreachBatch(route_batch)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
