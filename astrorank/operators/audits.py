@@ -156,8 +156,13 @@ def agent_monthly_conversion(agents: DataFrame, assignments: DataFrame, bookings
     )
 
 
-def approx_distinct_customers(assignments: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per AgentID (null included): HyperLogLog++ estimate of distinct non-null customer names."""
+def approx_distinct_customers(assignments: DataFrame, relative_error: float = 0.005) -> DataFrame:
+    """Per AgentID (null included): HyperLogLog++ estimate of distinct non-null customer names.
+
+    A relative error of 0.005 gives 65,536 registers (48 KB of state per agent
+    and task), so even agents with a dozen names rarely see a register
+    collision, which would cost them one name.
+    """
     return assignments.groupBy("AgentID").agg(
         F.approx_count_distinct("CustomerName", rsd=relative_error).cast("double").alias("EstimatedCustomers")
     )
