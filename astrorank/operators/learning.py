@@ -53,7 +53,7 @@ def book_before(agents: DataFrame, assignments: DataFrame, bookings: DataFrame,
                 model: ScoringModel = DEFAULT_MODEL) -> ScoreBook:
     """Score book from the assignments made before ``cutoff`` and their booking rows."""
     older = assignments.where(F.col("AssignedDateTime") < F.lit(cutoff))
-    return ScoreBook.build(Counters.from_history(agents, older, bookings).materialize(), model)
+    return ScoreBook.build(Counters.from_history(agents, older, bookings).materialize(), model, with_maps=True)
 
 
 def with_score_features(rows: DataFrame, book: ScoreBook) -> DataFrame:

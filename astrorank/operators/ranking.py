@@ -7,10 +7,13 @@ has one row per roster agent, a bounded dimension, and is broadcast after its
 size is measured.
 
 A ranking scores every roster agent for every request (a distinct lead context
-or a lead): the result has one row per request and agent by definition, so the
-requests stream through a broadcast of the book and no large side is shuffled.
-Requests arrive hash-partitioned on their key, the per-request window reuses
-that partitioning, and a top-k cut plans as a window group limit.
+or a lead): the result has one row per request and agent by definition.  The
+book is turned into dense score vectors, one per dimension value over the
+roster; a request joins the four vectors of its values on the value (an
+equi-join with a small, measured table), and exploding the combined vector
+emits its one row per agent.  Requests are spread over partitions sized by the
+rows they expand to, the per-request window reuses that partitioning, and a
+top-k cut plans as a window group limit.
 """
 
 from __future__ import annotations
@@ -20,16 +23,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from astrorank.functions.columns import agent_name, round_half_up
+from astrorank.functions.columns import agent_name, json_key, round_half_up
 from astrorank.model import DEFAULT_MODEL, DIMENSIONS, ScoringModel
-from astrorank.operators.broadcast import fits_broadcast
+from astrorank.operators.history import roster_ids
+from astrorank.operators.materialize import materialize
 from astrorank.operators.scores import baseline_scores, dimension_maxima, dimension_scores
 from astrorank.operators.stats import Counters
 
 # Largest book broadcast to the requests; the roster is bounded well below it.
 MAX_BOOK_ROWS = 200_000
-# Largest total number of (agent, value) entries in the book's score maps.
-MAX_BOOK_ENTRIES = 20_000_000
+# Scored (request, agent) rows one task produces; sizes the request partitioning.
+ROWS_PER_TASK = 1_000_000
 
 
 def _map_column(dimension) -> str:
@@ -40,7 +44,7 @@ def _map_column(dimension) -> str:
 class ScoreBook:
     """Per-agent scoring inputs derived from one snapshot of history."""
 
-    agents: DataFrame                       # one row per roster agent, with score maps
+    agents: DataFrame                       # one row per roster agent: profile and baseline
     dimension_scores: dict[str, DataFrame]  # per dimension: AgentID, value, RawScore, displayed score
     baseline: DataFrame                     # AgentID, RawScore, BaselineQualityScore
     overall: DataFrame
@@ -50,11 +54,12 @@ class ScoreBook:
 
     @classmethod
     def build(cls, counters: Counters, model: ScoringModel = DEFAULT_MODEL, checkpoint: bool = True,
-              with_maps: bool = True) -> "ScoreBook":
+              with_maps: bool = False) -> "ScoreBook":
         """Derive scores from (ideally materialised) counters; checkpoint the small book table.
 
-        ``with_maps=False`` leaves out the per-agent score maps, for rankings
-        that join the score tables instead (collated values cannot key a map).
+        ``with_maps=True`` adds per agent a map from each value to its
+        unrounded sub-score, for features looked up by AgentID; rankings use
+        the dense vectors instead (``vectors``).
         """
         stats = {d.name: counters.dimension(d) for d in model.dimensions}
         return cls.from_stats(counters.agents, counters.overall(), stats, model, checkpoint, with_maps)
@@ -62,10 +67,11 @@ class ScoreBook:
     @classmethod
     def from_stats(cls, agents: DataFrame, overall: DataFrame, dimension_stats: dict[str, DataFrame],
                    model: ScoringModel = DEFAULT_MODEL, checkpoint: bool = True,
-                   with_maps: bool = True) -> "ScoreBook":
+                   with_maps: bool = False) -> "ScoreBook":
         """Derive the book from published statistics tables (one snapshot)."""
         baseline = baseline_scores(overall, model=model)
         stats, maxima, scores = dict(dimension_stats), {}, {}
+        roster = roster_ids(agents)
         book = agents.select(
             "AgentID", agent_name().alias("AgentName"), "AverageCustomerServiceRating", "YearsOfService",
         ).join(
@@ -75,7 +81,7 @@ class ScoreBook:
         for dimension in model.dimensions:
             maxima[dimension.name] = dimension_maxima(stats[dimension.name], dimension)
             scores[dimension.name] = dimension_scores(
-                agents, stats[dimension.name], maxima[dimension.name], dimension, model)
+                agents, stats[dimension.name], maxima[dimension.name], dimension, model, roster=roster)
             if not with_maps:
                 continue
             per_agent = scores[dimension.name].groupBy("AgentID").agg(
@@ -84,26 +90,81 @@ class ScoreBook:
             )
             book = book.join(per_agent, "AgentID", "left")
         if checkpoint:
-            book = book.checkpoint(eager=True)
+            book = materialize(book)
         return cls(book, scores, baseline, overall, stats, maxima, model)
 
-    def checked_agents(self) -> DataFrame:
-        """The book, broadcast after checking its row and map-entry counts against the bounds."""
-        if not fits_broadcast(self.agents, MAX_BOOK_ROWS):
-            raise ValueError(f"the agent roster exceeds {MAX_BOOK_ROWS} rows; rank requests in roster blocks")
-        entries = self.agents.select(
-            sum((F.coalesce(F.size(_map_column(d)), F.lit(0)) for d in self.model.dimensions), F.lit(0))
-            .alias("n")
-        ).agg(F.sum("n")).first()[0] or 0
-        if entries > MAX_BOOK_ENTRIES:
-            raise ValueError(f"the score book holds {entries} entries, above {MAX_BOOK_ENTRIES}")
-        return F.broadcast(self.agents)
+    def vectors(self) -> "ScoreVectors":
+        """Dense per-value score vectors over the roster (built once per book)."""
+        cached = getattr(self, "_vectors", None)
+        if cached is None:
+            cached = ScoreVectors.build(self)
+            object.__setattr__(self, "_vectors", cached)
+        return cached
 
 
-def contextual_raw(dimension, model: ScoringModel = DEFAULT_MODEL) -> Column:
-    """Unrounded sub-score of the request's value for the agent, or the default."""
-    looked_up = F.try_element_at(F.col(_map_column(dimension)), F.col(dimension.column))
-    return F.coalesce(looked_up, F.lit(model.default_score))
+# Largest number of (value, agent) entries in one dimension's score vectors that is broadcast.
+MAX_VECTOR_ENTRIES = 10_000_000
+
+
+@dataclass(frozen=True)
+class ScoreVectors:
+    """The book as vectors: one dense score vector over the roster per dimension value.
+
+    Agents get a dense index 0..R-1 in AgentID order (one window over the
+    bounded roster).  For every value a dimension has roster history for, its
+    vector holds each agent's unrounded sub-score, the default where the agent
+    has no history or the score is null.  A request picks its four vectors by
+    equi-joins on its values (unseen and null values take the all-default
+    vector), adds them element-wise with the baseline vector and explodes one
+    row per agent, so a ranking needs no join of requests with agents.
+    """
+
+    agents: DataFrame                  # AgentIndex, AgentID, AgentName, rating, tenure, BaselineQualityScore
+    by_value: dict[str, DataFrame]     # dimension -> (value, vector)
+    profile: Column                    # scalar subquery: per agent (baseline, rating, tenure, id) in index order
+    size: int                          # roster size R
+    values: dict[str, int]             # dimension -> number of values with a vector
+
+    @classmethod
+    def build(cls, book: "ScoreBook") -> "ScoreVectors":
+        model = book.model
+        indexed = materialize(book.agents.select(
+            (F.row_number().over(Window.orderBy("AgentID")) - F.lit(1)).cast("int").alias("AgentIndex"),
+            "AgentID", "AgentName", "AverageCustomerServiceRating", "YearsOfService", "BaselineRaw",
+            "BaselineQualityScore",
+        ))
+        size = indexed.count()
+        ids = F.broadcast(indexed.select("AgentID", "AgentIndex"))
+        sparse = None
+        for d in model.dimensions:
+            part = book.dimension_scores[d.name].select(
+                F.lit(d.name).alias("Dimension"), F.col(d.column).alias("Value"), "AgentID", "RawScore")
+            sparse = part if sparse is None else sparse.unionByName(part)
+        sparse = sparse.join(ids, "AgentID").drop("AgentID")
+        grid = sparse.select("Dimension", "Value").distinct().select(
+            "Dimension", "Value", F.explode(F.sequence(F.lit(0), F.lit(max(size - 1, 0)))).alias("AgentIndex"))
+        dense = grid.join(sparse, ["Dimension", "Value", "AgentIndex"], "left").select(
+            "Dimension", "Value", "AgentIndex", F.coalesce("RawScore", F.lit(model.default_score)).alias("Score"))
+        stacked = materialize(dense.groupBy("Dimension", "Value").agg(
+            F.array_sort(F.collect_list(F.struct("AgentIndex", "Score"))).alias("_entries")
+        ).select("Dimension", "Value", F.transform("_entries", lambda e: e["Score"]).alias("Vector")))
+        counts = {r["Dimension"]: r["n"] for r in stacked.groupBy("Dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+        by_value = {d.name: stacked.where(F.col("Dimension") == F.lit(d.name)).select("Value", "Vector")
+                    for d in model.dimensions}
+        profile = indexed.agg(
+            F.array_sort(F.collect_list(F.struct(
+                "AgentIndex", "BaselineRaw", "AverageCustomerServiceRating", "YearsOfService", "AgentID",
+            ))).alias("v")
+        ).scalar()
+        sizes = {d.name: counts.get(d.name, 0) for d in model.dimensions}
+        return cls(indexed.drop("BaselineRaw"), by_value, profile, size, sizes)
+
+    def checked(self, dimension) -> DataFrame:
+        """A dimension's vectors, broadcast when their measured entry count is within bound."""
+        vectors = self.by_value[dimension.name]
+        if self.values[dimension.name] * self.size <= MAX_VECTOR_ENTRIES:
+            return F.broadcast(vectors)
+        return vectors
 
 
 def ranking_order() -> list[Column]:
@@ -120,46 +181,97 @@ def score_requests(requests: DataFrame, book: ScoreBook) -> DataFrame:
     """Every request paired with every roster agent, with the five sub-scores and the final score.
 
     ``requests`` must carry the four context columns; the customer name plays
-    no part.  The final score sums the weighted unrounded sub-scores and is
-    rounded once; the displayed sub-scores are rounded separately.
+    no part.  Each request joins the score vector of each of its four values
+    (unseen and null values take the all-default vector), the vectors are
+    zipped with the roster profile and exploded to one row per agent, so no
+    join of requests with agents is needed.  The final score sums the weighted
+    unrounded sub-scores and is rounded once; the displayed sub-scores are
+    rounded separately.
     """
     model = book.model
-    paired = requests.crossJoin(book.checked_agents())
-    raws = {d.name: contextual_raw(d, model) for d in model.dimensions}
+    vectors = book.vectors()
+    default = F.array_repeat(F.lit(model.default_score), vectors.size)
+    picked = requests
+    for d in model.dimensions:
+        table = vectors.checked(d).select(F.col("Value").alias(f"_value_{d.name}"),
+                                          F.col("Vector").alias(f"_vector_{d.name}"))
+        picked = picked.join(table, picked[d.column] == table[f"_value_{d.name}"], "left")
+    zipped = F.arrays_zip(
+        *[F.coalesce(F.col(f"_vector_{d.name}"), default).alias(d.name) for d in model.dimensions],
+        vectors.profile.alias("agent"),
+    )
+    exploded = picked.select(*requests.columns, F.explode(zipped).alias("_s"))
     final = None
     for d in model.dimensions:
-        term = F.lit(model.weight_of(d)) * F.col(f"_raw_{d.name}")
+        term = F.lit(model.weight_of(d)) * F.col(f"_s.{d.name}")
         final = term if final is None else final + term
-    final = final + F.lit(model.baseline_weight) * F.col("BaselineRaw")
-    with_raw = paired.select(
+    final = final + F.lit(model.baseline_weight) * F.col("_s.agent.BaselineRaw")
+    profile = F.broadcast(vectors.agents) if vectors.size <= MAX_BOOK_ROWS else vectors.agents
+    return exploded.join(profile, F.col("_s.agent.AgentIndex") == profile["AgentIndex"]).select(
         *requests.columns, "AgentID", "AgentName", "AverageCustomerServiceRating", "YearsOfService",
-        *[raws[d.name].alias(f"_raw_{d.name}") for d in model.dimensions],
-        "BaselineQualityScore", "BaselineRaw",
-    )
-    return with_raw.select(
-        *requests.columns, "AgentID", "AgentName", "AverageCustomerServiceRating", "YearsOfService",
-        *[round_half_up(F.col(f"_raw_{d.name}")).alias(d.score) for d in model.dimensions],
+        *[round_half_up(F.col(f"_s.{d.name}")).alias(d.score) for d in model.dimensions],
         "BaselineQualityScore",
         round_half_up(final).alias("FinalScore"),
-        *[F.col(f"_raw_{d.name}") for d in model.dimensions],
-        "BaselineRaw",
     )
 
 
+def request_id(requests: DataFrame, key: list[str]) -> tuple[DataFrame, str]:
+    """Requests with a compact partition key: a 64-bit hash of the exact key when it has no collision.
+
+    Partitioning and sorting on one long is much cheaper than on several
+    strings.  The hash is checked on the (small) request table: if two
+    distinct keys share a hash, the exact null-safe string key is used instead.
+    """
+    if len(key) == 1 and dict(requests.dtypes)[key[0]] in ("bigint", "int"):
+        return requests, key[0]
+    exact = json_key(*key)
+    keyed = requests.withColumn("_request_key", exact).withColumn("_request_id", F.xxhash64("_request_key"))
+    counts = keyed.agg(F.count_distinct("_request_key").alias("k"), F.count_distinct("_request_id").alias("h")).first()
+    if counts["k"] == counts["h"]:
+        return keyed.drop("_request_key"), "_request_id"
+    return keyed.drop("_request_id"), "_request_key"
+
+
 def rank_requests(requests: DataFrame, key: list[str], book: ScoreBook, top_k: int | None = None) -> DataFrame:
     """Score every roster agent for every request and number them from 1 per request key.
 
-    Requests should be hash-partitioned on ``key`` (for example the output of a
-    ``groupBy``/``dropDuplicates`` on it): the broadcast pairing keeps that
-    partitioning, so the ranking window adds no shuffle.  With ``top_k`` only
-    the best k agents per request are kept, cut inside the window operator.
+    Requests are spread over partitions sized by the rows they expand to and
+    keyed compactly; the ranking window reuses that partitioning, and with
+    ``top_k`` the cut to the best k agents happens inside the window operator.
     """
-    scored = score_requests(requests, book)
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*ranking_order())).cast("long")
+    model = book.model
+    if book.vectors().size == 0:
+        return requests.select(*requests.columns, *[F.lit(None).cast(t).alias(n) for n, t in [
+            ("AgentID", "bigint"), ("AgentName", "string"), ("AverageCustomerServiceRating", "double"),
+            ("YearsOfService", "int")]], *[F.lit(None).cast("double").alias(d.score) for d in model.dimensions],
+            F.lit(None).cast("double").alias("BaselineQualityScore"), F.lit(None).cast("double").alias("FinalScore"),
+            F.lit(None).cast("bigint").alias("AgentRank"),
+        ).where(F.lit(False))
+    keyed, partition_key = request_id(requests, key)
+    spread = spread_requests(keyed, [partition_key], book)
+    scored = score_requests(spread, book)
+    rank = F.row_number().over(Window.partitionBy(partition_key).orderBy(*ranking_order())).cast("long")
     ranked = scored.withColumn("AgentRank", rank)
     if top_k is not None:
         ranked = ranked.where(F.col("AgentRank") <= top_k)
-    return ranked
+    return ranked.select(*requests.columns, *[c for c in ranked.columns if c not in keyed.columns])
+
+
+def spread_requests(requests: DataFrame, key: list[str], book: ScoreBook,
+                    rows_per_task: int = ROWS_PER_TASK, rows_per_request: int | None = None) -> DataFrame:
+    """Hash-partition requests on ``key`` into enough partitions for the scored rows they expand to.
+
+    Requests are few and small, so adaptive execution would coalesce them into
+    one or two partitions, yet each expands to one row per roster agent.  The
+    partition count is sized from the measured request and roster counts; an
+    explicit count is kept as is by adaptive execution.
+    """
+    spark = requests.sparkSession
+    n_requests = requests.count()
+    per_request = rows_per_request if rows_per_request is not None else book.vectors().size
+    wanted = -(-n_requests * max(per_request, 1) // rows_per_task)
+    partitions = max(spark.sparkContext.defaultParallelism, min(wanted, 100_000), 1)
+    return requests.repartition(partitions, *key)
 
 
 def lead_context_requests(leads: DataFrame) -> DataFrame:

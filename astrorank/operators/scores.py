@@ -55,13 +55,14 @@ def dimension_raw_score(dimension: Dimension):
 
 
 def dimension_scores(agents: DataFrame, stats: DataFrame, maxima: DataFrame, dimension: Dimension,
-                     model: ScoringModel = DEFAULT_MODEL) -> DataFrame:
+                     model: ScoringModel = DEFAULT_MODEL, roster: DataFrame | None = None) -> DataFrame:
     """Per roster agent and non-null value with history: RawScore and the displayed sub-score.
 
     The displayed score is RawScore rounded half up to 2 decimals, or the
     default when RawScore is null.  Pairs without history have no row.
     """
-    rows = stats.where(F.col(dimension.column).isNotNull()).join(roster_ids(agents), "AgentID", "left_semi")
+    roster = roster if roster is not None else roster_ids(agents)
+    rows = stats.where(F.col(dimension.column).isNotNull()).join(roster, "AgentID", "left_semi")
     joined = rows.join(maxima, dimension.column, "inner")
     raw = dimension_raw_score(dimension)
     return joined.select(

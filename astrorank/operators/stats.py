@@ -21,6 +21,7 @@ from astrorank.functions.columns import (
     CANCELLED, CONFIRMED, half_up_percent, mean_from_sum, status_is,
 )
 from astrorank.model import DIMENSIONS, Dimension
+from astrorank.operators.materialize import materialize
 
 DIMENSION_COLUMNS = [d.column for d in DIMENSIONS]
 
@@ -76,7 +77,7 @@ class Counters:
 
     def materialize(self) -> "Counters":
         """Checkpoint the counters to the shared checkpoint folder, cutting the lineage to the history."""
-        return Counters(self.agents, self.counters.checkpoint(eager=True))
+        return Counters(self.agents, materialize(self.counters))
 
     def overall(self) -> DataFrame:
         return overall_stats_from_counters(self.agents, self.counters)

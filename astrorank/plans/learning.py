@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from astrorank.operators import learning
+from astrorank.operators.materialize import materialize
 from astrorank.session import work_root
 from astrorank.sources.tables import History
 
@@ -28,7 +29,7 @@ def _windows(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
         train_rows, learning.book_before(h.agents, h.assignments, h.bookings, FEATURE_CUTOFF))
     test = learning.with_score_features(
         test_rows, learning.book_before(h.agents, h.assignments, h.bookings, HOLDOUT_CUTOFF))
-    return train.checkpoint(eager=True), test.checkpoint(eager=True)
+    return materialize(train), materialize(test)
 
 
 def conversion_propensity_model(spark: SparkSession, base: str) -> DataFrame:

@@ -91,7 +91,9 @@ def lead_intake(spark: SparkSession, base: str, valid_out: str | None = None,
     """Each lead once, with a verdict; valid leads and the quarantine are stored as two tables."""
     from astrorank.session import warehouse_path
 
-    verdicts = audits.lead_verdicts(t.read_leads(spark, base)).checkpoint(eager=True)
+    from astrorank.operators.materialize import materialize
+
+    verdicts = materialize(audits.lead_verdicts(t.read_leads(spark, base)))
     valid_out = valid_out or warehouse_path(spark, "tables", "leads_valid")
     quarantine_out = quarantine_out or warehouse_path(spark, "tables", "leads_quarantine")
     t.replace_table(verdicts.where("IsValid").drop("IsValid", "Problem"), valid_out)

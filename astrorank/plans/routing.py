@@ -108,16 +108,53 @@ def distinct_leads(leads: DataFrame) -> DataFrame:
     return leads.dropDuplicates(["LeadID"])
 
 
+# Target number of (lead, agent) rows one join task emits for one context.
+ROWS_PER_SPLIT = 2_000_000
+
+
+def expand_to_leads(leads: DataFrame, ranked: DataFrame, roster_size: int,
+                    rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
+    """Join per-context rankings to the leads of each context, splitting hot contexts.
+
+    Both inputs carry ``ContextKey``.  A context shared by n leads emits n x
+    roster rows; it is split into ceil(n / (rows_per_split / roster)) salted
+    parts: its leads take a part from a hash of LeadID, its ranking is repeated
+    once per part, and the join runs on (ContextKey, part).  So even a context
+    holding a third of all leads spreads over many tasks, while ordinary
+    contexts keep one part and are not repeated.
+    """
+    per_split = max(1, rows_per_split // max(roster_size, 1))
+    splits = leads.groupBy("ContextKey").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(per_split)).cast("int").alias("_parts"))
+    splits = broadcast_if_small(splits, MAX_BROADCAST_ROUTES)
+    salted_leads = leads.join(splits, "ContextKey").withColumn(
+        "_part", F.pmod(F.xxhash64("LeadID"), F.col("_parts")).cast("int"))
+    salted_ranks = ranked.join(splits, "ContextKey").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - F.lit(1))))
+    # The leads side is the smaller one per (context, part): hash it and stream the rankings past it,
+    # instead of sorting both sides for a merge.
+    return (
+        salted_leads.drop("_parts").hint("shuffle_hash")
+        .join(salted_ranks.drop("_parts"), ["ContextKey", "_part"]).drop("_part")
+    )
+
+
 def rank_leads_full(spark: SparkSession, base: str) -> DataFrame:
     """For every lead, every roster agent ranked with the full score breakdown.
 
-    Leads are de-duplicated on ``LeadID`` (one shuffle on a unique key, so no
-    skew) and each lead is scored against the broadcast book in place; the
-    ranking window reuses the ``LeadID`` partitioning.
+    Equal contexts rank identically, so agents are ranked once per distinct
+    context and the rankings are joined to the leads on a null-safe context
+    key, with hot contexts split (see ``expand_to_leads``).
     """
     book = score_book(spark, base)
-    leads = distinct_leads(read_leads(spark, base)).select("LeadID", "CustomerName", *CONTEXT_COLUMNS)
-    return rank_requests(leads, ["LeadID"], book).select("LeadID", *RANKING_COLUMNS)
+    leads = distinct_leads(read_leads(spark, base)).select(
+        "LeadID", "CustomerName", *CONTEXT_COLUMNS, json_key(*CONTEXT_COLUMNS).alias("ContextKey"))
+    contexts = leads.select("ContextKey", *CONTEXT_COLUMNS).dropDuplicates(["ContextKey"])
+    ranked = rank_requests(contexts, ["ContextKey"], book).select(
+        "ContextKey", *[c for c in RANKING_COLUMNS if c != "CustomerName"])
+    roster_size = book.agents.count()
+    expanded = expand_to_leads(leads.select("LeadID", "CustomerName", "ContextKey"), ranked, roster_size)
+    return expanded.select("LeadID", *RANKING_COLUMNS)
 
 
 def top_routes(book: ScoreBook, leads: DataFrame, k: int) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from astrorank.functions.columns import CANCELLED, CONFIRMED, status_is
 from astrorank.operators.changes import apply_changes, latest_changes
+from astrorank.operators.materialize import materialize
 from astrorank.operators.stats import overall_stats_from_counters
 from astrorank.session import new_run_id, warehouse_path
 from astrorank.sources import snapshots
@@ -60,7 +61,7 @@ def stream_apply_booking_changes_to(spark: SparkSession, base: str, root: str, c
         incoming = batch.select("ChangeID", "AssignmentID", "BookingStatus", "TotalRevenue", "ChangedAt")
         if applied is not None:
             incoming = incoming.unionByName(applied.select(*incoming.columns))
-        current = latest_changes(incoming).checkpoint(eager=True)
+        current = materialize(latest_changes(incoming))
         snapshots.publish_snapshot(spark, root, {
             "bookings": apply_changes(bookings, current),
             "changes": current.select("ChangeID", "AssignmentID", "BookingStatus", "TotalRevenue", "ChangedAt"),

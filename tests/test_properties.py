@@ -74,7 +74,7 @@ def test_ranking_plans_stay_in_the_jvm(spark, folder):
     for df in (routing.rank_leads_full(spark, folder), routing.top_k_agents_per_lead(spark, folder)):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-        assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_history_scan_reads_only_needed_columns(spark, folder):
