@@ -40,21 +40,16 @@ def score_book(spark: SparkSession, base: str, model: ScoringModel = DEFAULT_MOD
     return score_book_from(spark, History.read(spark, base), model)
 
 
-def lead_request(spark: SparkSession, customer: str | None, method: str | None, source: str | None,
-                 destination: str | None, location: str | None) -> DataFrame:
-    """One request row holding the five values of a lead."""
-    return spark.createDataFrame(
-        [(customer, method, source, destination, location)],
-        "CustomerName string, CommunicationMethod string, LeadSource string, Destination string, "
-        "LaunchLocation string",
-    )
-
-
 def rank_lead(spark: SparkSession, book: ScoreBook, customer: str | None, method: str | None,
               source: str | None, destination: str | None, location: str | None) -> DataFrame:
-    """Every roster agent ranked for one lead, with the five sub-scores and the final score."""
-    request = lead_request(spark, customer, method, source, destination, location)
-    return rank_requests(request, CONTEXT_COLUMNS, book).select(*RANKING_COLUMNS)
+    """Every roster agent ranked for one lead, with the five sub-scores and the final score.
+
+    One lead needs one score row per dimension, so each score table is
+    filtered to the lead's value and joined to the roster on AgentID; the
+    dense per-value vectors that batch ranking builds would cost more here.
+    """
+    values = dict(zip(CONTEXT_COLUMNS, [method, source, destination, location]))
+    return rank_one_lead_by_joins(book, values, customer).select(*RANKING_COLUMNS)
 
 
 def rank_agents_for_lead(spark: SparkSession, base: str, customer: str | None = DEFAULT_LEAD[0],
