@@ -1,20 +1,23 @@
-"""Cut a DataFrame's lineage by writing it to the shared checkpoint folder, computing it once."""
+"""Cut a DataFrame's lineage by storing it once as Parquet in the shared work folder."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from astrorank.session import new_run_id, warehouse_path
+
 
 def materialize(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint of ``df`` that computes it once.
+    """``df`` computed once, written below the shared work folder and read back.
 
-    Writing a checkpoint re-runs an unpersisted plan, so the rows are kept
-    (memory, then disk) while the checkpoint is written, then released.  Later
-    readers, and tasks retried after a lost executor, read the checkpoint files.
+    Later readers, and tasks retried after a lost executor, read the stored
+    files rather than re-running the plan.  Parquet rather than an RDD
+    checkpoint, because several branches of a plan often re-read the same
+    table: each scan then reads only the columns it needs, vectorised, and the
+    planner sees the table's real size.  The write is committed only when every
+    task succeeded, so a reader never sees a partial table.
     """
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    spark = df.sparkSession
+    path = warehouse_path(spark, "materialized", new_run_id())
+    df.write.parquet(path)
+    return spark.read.parquet(path)

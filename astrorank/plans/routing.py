@@ -157,15 +157,20 @@ def top_routes(book: ScoreBook, leads: DataFrame, k: int) -> DataFrame:
 
     Agents are ranked once per distinct context and cut to k inside the window;
     the small (context, rank) table then joins the leads on a null-safe context
-    key, broadcast when its measured size allows.  A context shared by a large
-    share of the leads therefore never lands in one task.
+    key.  It has at most k rows per distinct context, so it is broadcast when
+    the counted contexts times k is within bound; counting the routes
+    themselves would run the ranking twice.  A context shared by a large share
+    of the leads therefore never lands in one task.
     """
-    ranked = rank_requests(lead_context_requests(leads), CONTEXT_COLUMNS, book, top_k=k)
+    contexts = lead_context_requests(leads)
+    ranked = rank_requests(contexts, CONTEXT_COLUMNS, book, top_k=k)
     routes = ranked.select(
         json_key(*CONTEXT_COLUMNS).alias("ContextKey"), "AgentRank", "AgentID", "AgentName", "FinalScore",
     )
+    if contexts.count() * k <= MAX_BROADCAST_ROUTES:
+        routes = F.broadcast(routes)
     keyed = leads.select("LeadID", "CustomerName", json_key(*CONTEXT_COLUMNS).alias("ContextKey"))
-    return keyed.join(broadcast_if_small(routes, MAX_BROADCAST_ROUTES), "ContextKey").drop("ContextKey")
+    return keyed.join(routes, "ContextKey").drop("ContextKey")
 
 
 def top_k_agents_per_lead(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
