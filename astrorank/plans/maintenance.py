@@ -19,7 +19,7 @@ from astrorank.operators.history import booked_outcomes
 from astrorank.operators.ranking import ScoreBook, lead_context_requests, rank_requests
 from astrorank.operators.stats import Counters, stacked_stats
 from astrorank.plans.routing import DEFAULT_LEAD, distinct_leads, score_book_from
-from astrorank.session import warehouse_path, work_root
+from astrorank.session import source_key, warehouse_path, work_root
 from astrorank.sources import snapshots
 from astrorank.sources.schemas import CONTEXT_COLUMNS
 from astrorank.sources.tables import History, read_leads, read_status_changes
@@ -45,9 +45,10 @@ def apply_booking_status_changes(spark: SparkSession, base: str, root: str | Non
 
     The stored bookings start as the source table; each run applies the feed to
     the latest committed version and commits a new one.  Rerunning with the
-    same feed leaves the contents unchanged.
+    same feed leaves the contents unchanged.  By default the versions are kept
+    per source folder, so tables built from other sources never mix in.
     """
-    root = root or warehouse_path(spark, "tables", "bookings_versions")
+    root = root or warehouse_path(spark, "tables", "bookings_versions", source_key(base))
     if snapshots.latest_snapshot_id(spark, root) is None:
         current = History.read(spark, base).bookings
     else:

@@ -7,6 +7,7 @@ executor.  The library never invents a machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -57,6 +58,11 @@ def warehouse_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), "astrorank", *parts])
 
 
+def source_key(base: str) -> str:
+    """A short stable name for a folder of source tables, to keep state built from it apart from others'."""
+    return hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+
+
 def new_run_id() -> str:
     """A sortable, unique id for a run or snapshot."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
