@@ -55,7 +55,7 @@ class ScoreBook:
     @classmethod
     def build(cls, counters: Counters, model: ScoringModel = DEFAULT_MODEL, checkpoint: bool = True,
               with_maps: bool = False) -> "ScoreBook":
-        """Derive scores from (ideally materialised) counters; checkpoint the small book table.
+        """Derive scores from (ideally materialised) counters; store the small book table once.
 
         ``with_maps=True`` adds per agent a map from each value to its
         unrounded sub-score, for features looked up by AgentID; rankings use

@@ -76,7 +76,7 @@ class Counters:
         return cls(agents, history_counters(assignments, bookings, collation))
 
     def materialize(self) -> "Counters":
-        """Checkpoint the counters to the shared checkpoint folder, cutting the lineage to the history."""
+        """Store the counters once in the shared work folder, cutting the lineage to the history."""
         return Counters(self.agents, materialize(self.counters))
 
     def overall(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """Ranking jobs: one lead, every lead context, every lead, top-k and best agent.
 
 A job first materialises the history counters and the score book from one
-snapshot of the tables (both checkpointed to the shared checkpoint folder, so a
-lost executor recomputes from the checkpoint rather than from the history),
+snapshot of the tables (both stored as Parquet in the shared work folder, so a
+lost executor recomputes from those tables rather than from the history),
 then scores requests against the broadcast book.
 """
 
@@ -30,7 +30,7 @@ MAX_BROADCAST_ROUTES = 2_000_000
 
 
 def score_book_from(spark: SparkSession, history: History, model: ScoringModel = DEFAULT_MODEL) -> ScoreBook:
-    """Counters and score book from one snapshot of history, materialised in the checkpoint folder."""
+    """Counters and score book from one snapshot of history, materialised in the shared work folder."""
     work_root(spark)
     counters = Counters.from_history(history.agents, history.assignments, history.bookings).materialize()
     return ScoreBook.build(counters, model)
