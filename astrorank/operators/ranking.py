@@ -190,7 +190,8 @@ def score_requests(requests: DataFrame, book: ScoreBook) -> DataFrame:
     """
     model = book.model
     vectors = book.vectors()
-    default = F.array_repeat(F.lit(model.default_score), vectors.size)
+    # Sized from the roster profile at run time, so the plan holds no roster-length literal.
+    default = F.array_repeat(F.lit(model.default_score), F.size(vectors.profile))
     picked = requests
     for d in model.dimensions:
         table = vectors.checked(d).select(F.col("Value").alias(f"_value_{d.name}"),
