@@ -36,9 +36,10 @@ LAYOUT = ("shard int, segment int, before long, first_id long, wide boolean, "
 # Text between white space, with the white space before it.  A byte-level
 # vocabulary never joins text across the start of such a stretch, so stretches
 # can be encoded on their own, and each distinct one only once.
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-KEPT_STRETCHES = 400_000
+KEPT_STRETCHES = 1_000_000
+JOINED = 200   # new stretches encoded in one call
 
 
 class StretchEncoder:
@@ -51,17 +52,36 @@ class StretchEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True   # strings that name control tokens are ordinary text
         self.type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.tokenizer.model._resize_cache(0)         # every stretch comes here once
+        size = self.tokenizer.get_vocab_size()
+        # A byte-level token is written with one character for each byte.
+        self.width = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, new: list[str]) -> None:
+        """Encode new stretches, those between plain spaces many at a time."""
+        inner = [s for s in new if s[0] == " " and s[-1] not in SPACE and "<|" not in s]
+        for s, e in zip(other := list(set(new).difference(inner)), self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[s] = np.array(e.ids, self.type).tobytes()
+        groups = [inner[at:at + JOINED] for at in range(0, len(inner), JOINED)]
+        for group, e in zip(groups, self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(e.ids, self.type)
+            ends = np.cumsum([len(s.encode()) for s in group])
+            cuts = (np.searchsorted(np.cumsum(self.width[ids]), ends) + 1) * ids.itemsize
+            packed, at = ids.tobytes(), 0
+            for s, cut in zip(group, cuts.tolist()):
+                self.known[s] = packed[at:cut]
+                at = cut
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed integers."""
         split = [STRETCH.findall(t) for t in texts]
-        new = list({s for stretches in split for s in stretches}.difference(self.known))
+        every = set().union(*split)
+        new = list(every.difference(self.known))
         if len(self.known) + len(new) > KEPT_STRETCHES:
             self.known.clear()
-            new = list({s for stretches in split for s in stretches})
-        for s, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[s] = np.array(e.ids, self.type).tobytes()
+            new = list(every)
+        self._learn(new)
         known = self.known
         return [b"".join([known[s] for s in stretches]) for stretches in split]
 
