@@ -29,7 +29,7 @@ from astrorank.sources.tables import table_path
 
 ORDER = 3
 LEAD = b"\n" * ORDER
-ROWS_PER_LANGUAGE = 1500    # labelled documents each language's tree is grown from, at most
+ROWS_PER_LANGUAGE = 1000    # labelled documents each language's tree is grown from, at most
 BYTES_PER_ROW = 1 << 16     # of a very long training document, the bytes that are counted
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
