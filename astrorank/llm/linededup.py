@@ -67,9 +67,10 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     Runs of fewer than ``min_characters`` characters stay everywhere.  A document
     whose lines are all copies keeps an empty text.  Null texts stay null.  Rows
     that are equal in ``key`` and ``text`` count as one document and stay equal;
-    a null key comes before all others.  Other columns pass through unchanged.
+    a null key comes before all others.  Other columns pass through unchanged, but for an
+    earlier ``lines_deleted``, which is replaced.
     """
-    columns = docs.columns
+    columns = [c for c in docs.columns if c != "lines_deleted"]
     doc, version = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))), F.xxhash64(text)
     line_list = F.split(text, "\n", -1)
     lines = (docs.where(F.col(text).isNotNull()).select(doc.alias("doc"), version.alias("version"),

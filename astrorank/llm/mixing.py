@@ -81,7 +81,7 @@ def mix(docs: DataFrame, weights: dict[str, dict[str, float]], levels: list[str]
     each leaf is at most one document over.  Null levels form leaves of their own.
     Texts without a token cost nothing and are used in every full epoch.  Equal
     rows are drawn together.  If all leaves together can't fill the budget, all
-    are used ``max_epochs`` times.
+    are used ``max_epochs`` times.  An earlier column ``epoch`` is replaced.
     """
     leaf = [f"_{i}" for i in range(len(levels))]
     words = F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("double")
@@ -120,7 +120,7 @@ def mix(docs: DataFrame, weights: dict[str, dict[str, float]], levels: list[str]
     same = reduce(lambda x, y: x & y, [F.col(f"_l{a}").eqNullSafe(F.col(a)) for a in leaf])
     uses = F.col("_full") + F.coalesce((F.col("_place") <= F.col("_last")).cast("int"), F.lit(0))
     return (tagged.join(quota, same).withColumn("_uses", uses).where(F.col("_uses") > 0)
-            .select(*[F.col(c) for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("_uses"))).alias("epoch")))
+            .select(*[F.col(c) for c in docs.columns if c != "epoch"], F.explode(F.sequence(F.lit(1), F.col("_uses"))).alias("epoch")))
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:

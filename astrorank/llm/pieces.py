@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -173,6 +174,12 @@ class SuffixMatcher:
         return b"".join([plain[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def matcher_of(model: bytes) -> SuffixMatcher:
+    """The matcher of this Python process: tasks that run in it one after another share what it remembers."""
+    return SuffixMatcher(PieceVocabulary(model))
+
+
 def encoded(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_pieces, ids, restored)`` of every whole text.
 
@@ -183,7 +190,7 @@ def encoded(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "tex
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matcher = SuffixMatcher(PieceVocabulary(shared.value))
+        matcher = matcher_of(shared.value)
         for batch in batches:
             for at in range(0, len(batch), TEXTS):
                 rows = batch.iloc[at:at + TEXTS]

@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -86,6 +87,12 @@ class StretchEncoder:
         return [b"".join([known[s] for s in stretches]) for stretches in split]
 
 
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> StretchEncoder:
+    """The encoder of this Python process: tasks that run in it one after another share what it remembers."""
+    return StretchEncoder(definition)
+
+
 def write_tokens(docs: DataFrame, path: str, definition: str, key: str = "doc_id", text: str = "text",
                  end_id: int = END_ID) -> None:
     """Encode every document and store the ids in rising ``key`` order, each followed by ``end_id``.
@@ -98,7 +105,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, key: str = "doc_id
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = StretchEncoder(shared.value)
+        coder = encoder(shared.value)
         end, width = np.array([end_id], coder.type).tobytes(), coder.type().itemsize
         shard, number, before = TaskContext.get().partitionId(), 0, 0
         keys: list[int] = []
@@ -119,7 +126,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, key: str = "doc_id
                     keys.append(k)
                     parts.append(ids + end)
                     sizes.append(len(ids) // width + 1)
-                    if sum(sizes[-1:]) >= SEGMENT_TOKENS or len(sizes) % 64 == 0 and sum(sizes) >= SEGMENT_TOKENS:
+                    if sizes[-1] >= SEGMENT_TOKENS or len(sizes) % 64 == 0 and sum(sizes) >= SEGMENT_TOKENS:
                         yield segment()
                         number, before = number + 1, before + sum(sizes)
                         keys, parts, sizes = [], [], []
