@@ -28,6 +28,8 @@ START, END = "<|im_start|>", "<|im_end|>"
 OPENING = re.compile(r"<(\\*)\|")
 ESCAPED = re.compile(r"<\\(\\*)\|")
 PROBES = "\ue000", "\ue001"
+WINDOW = 32     # turns rendered as one chat
+CONTEXT = 2     # earlier turns that a window is rendered after
 
 FORMATTED = ("key long, formatted string, turns array<struct<start:long, end:long, text_start:long, text_end:long, "
              "role:string>>, rewritten_at int")
@@ -62,10 +64,13 @@ def _common(a: str, b: str) -> int:
     return len(os.path.commonprefix([a, b]))
 
 
-def render(turns: list[tuple[str, str]], template: Template) -> tuple[str, list[tuple[int, int, int, int]], int | None]:
-    """The formatted chat, each turn's ``(start, end, text start, text end)``, and where history was rewritten."""
-    before, spans, rewritten = template([]) if turns else "", [], None
-    for n in range(1, len(turns) + 1):
+Spans = list[tuple[int, int, int, int]]
+
+
+def _steps(turns: list[tuple[str, str]], template: Template, known: int = 0) -> tuple[str, Spans, int | None]:
+    """Render one more turn at a time, after the first ``known`` ones."""
+    before, spans, rewritten = template(turns[:known]), [], None
+    for n in range(known + 1, len(turns) + 1):
         now = template(turns[:n])
         same = _common(before, now)
         closing = before[same:]
@@ -80,6 +85,32 @@ def render(turns: list[tuple[str, str]], template: Template) -> tuple[str, list[
     return before, spans, rewritten
 
 
+def render(turns: list[tuple[str, str]], template: Template) -> tuple[str, Spans, int | None]:
+    """The formatted chat, each turn's ``(start, end, text start, text end)``, and where history was rewritten.
+
+    A long chat is rendered window by window, each after a few turns of context,
+    so the work grows with its length and not with its square.  That is right if
+    the windows' parts make up the render of the whole chat; if they don't, the
+    template looks further back, and every prefix is rendered whole.
+    """
+    if len(turns) <= WINDOW:
+        return _steps(turns, template)
+    parts, spans, size = [], [], 0
+    for at in range(0, len(turns), WINDOW):
+        lead = min(at, CONTEXT)
+        text, found, rewritten = _steps(turns[at - lead:at + WINDOW], template, lead)
+        if rewritten is not None:
+            return _steps(turns, template)
+        shift = size - found[0][0] if at else 0
+        parts.append(text[found[0][0] if at else 0:found[-1][1]])
+        spans += [tuple(x + shift for x in s) for s in found]
+        size += len(parts[-1])
+    whole = template(turns)
+    if whole != "".join(parts) + text[found[-1][1]:]:
+        return _steps(turns, template)
+    return whole, spans, None
+
+
 def format_chats(rows: DataFrame, template: Template = marked_turns, key: str = "conv_id", turn: str = "turn",
                  role: str = "role", text: str = "text") -> DataFrame:
     """``(key, formatted, turns, rewritten_at)``: one row for each conversation.

@@ -174,3 +174,10 @@ def test_templates_that_rewrite_history_are_reported():
     assert chat.render(turns, only_last_thought)[2] == 1
     whole, spans, rewritten = chat.render(turns, lambda ts: "".join(f"[{r}:{t}]" for r, t in ts) + "#")
     assert rewritten is None and [whole[a:b] for a, b, _, _ in spans] == ["[user:abc]", "[assistant:def]"]
+
+
+def test_long_chats_are_rendered_in_windows_with_the_same_result():
+    turns = [("user" if i % 2 == 0 else "assistant", f"text {i} <|") for i in range(150)]
+    for template in (chat.marked_turns, lambda ts: "<s>" + "".join(f"[{r}:{t}]" for r, t in ts) + "#",
+                     lambda ts: "".join(f"[{i}:{t}]" for i, (_, t) in enumerate(ts))):
+        assert chat.render(turns, template) == chat._steps(turns, template)
