@@ -16,6 +16,7 @@ from astrorank.functions.columns import json_key, round_half_up
 from astrorank.model import DIMENSIONS
 from astrorank.operators.changes import apply_changes, latest_changes
 from astrorank.operators.history import booked_outcomes
+from astrorank.operators.materialize import materialize
 from astrorank.operators.ranking import ScoreBook, lead_context_requests, rank_requests
 from astrorank.operators.stats import Counters, stacked_stats
 from astrorank.plans.routing import DEFAULT_LEAD, distinct_leads, score_book_from
@@ -41,20 +42,24 @@ def applied_bookings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_booking_status_changes(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Upsert the change feed into the stored bookings and return the new stored version.
-
-    The stored bookings start as the source table; each run applies the feed to
-    the latest committed version and commits a new one.  Rerunning with the
-    same feed leaves the contents unchanged.  By default the versions are kept
-    per source folder, so tables built from other sources never mix in.
+    """Apply all booking changes known so far to the source bookings, and return the new stored version.
+
+    Each version holds the bookings and the current change of every assignment.
+    A run adds the feed to the stored changes, keeps the latest by ``ChangedAt``
+    and applies them to the bookings as the source has them now.  So new
+    bookings appear, a change that arrives late never replaces a newer one, and
+    the same feed again changes nothing.  By default the versions are kept per
+    source folder, so tables built from other sources never mix in.
     """
-    root = root or warehouse_path(spark, "tables", "bookings_versions", source_key(base))
-    if snapshots.latest_snapshot_id(spark, root) is None:
-        current = History.read(spark, base).bookings
-    else:
-        current = snapshots.read_snapshot(spark, root)["bookings"]
-    updated = apply_changes(current, latest_changes(read_status_changes(spark, base)))
-    snapshot_id = snapshots.publish_snapshot(spark, root, {"bookings": updated})
+    root = root or warehouse_path(spark, "tables", "changed_bookings", source_key(base))
+    changes = read_status_changes(spark, base)
+    stored = snapshots.latest_snapshot_id(spark, root)
+    if stored is not None:
+        known = snapshots.read_snapshot(spark, root, stored)["changes"]
+        changes = changes.unionByName(known.select(*changes.columns))
+    current = materialize(latest_changes(changes).select(*changes.columns))
+    updated = apply_changes(History.read(spark, base).bookings, current)
+    snapshot_id = snapshots.publish_snapshot(spark, root, {"bookings": updated, "changes": current})
     return snapshots.read_snapshot(spark, root, snapshot_id)["bookings"]
 
 

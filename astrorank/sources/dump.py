@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 _INT = r"(-?\d+)"
 _INT_OR_NULL = r"(-?\d+|NULL)"
-_STR_OR_NULL = r"('(?:[^']|'')*'|NULL)"
+_STR_OR_NULL = r"('(?:[^']|'')*+'|NULL)"  # possessive: matches long strings without a stack of retries
 _TS_OR_NULL = r"('\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}'|NULL)"
 _SEP = r"\s*,\s*"
 # A whole tuple line: six fields in order, then the closing parenthesis and ',' or ';'.
@@ -58,7 +58,7 @@ def parse_dump_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     when the tuple does not parse, ``repeated_key`` when an earlier line of the
     same file already holds a valid tuple with its AssignmentID.
     """
-    text = F.regexp_replace(F.col("Line"), r"\r$", "")
+    text = F.regexp_replace(F.col("Line"), r"\r\z", "")
     tuples = lines.select("DumpFile", "LineNo", "Line", text.alias("_text")).where(
         F.startswith(F.col("_text"), F.lit("(")) & (
             F.endswith(F.col("_text"), F.lit("),")) | F.endswith(F.col("_text"), F.lit(");"))
@@ -95,9 +95,12 @@ def parse_dump_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def merge_into_history(history: DataFrame, archived: DataFrame) -> DataFrame:
     """Upsert archived assignments: one row per AssignmentID, the history's row winning unchanged.
 
+    An id that several dump files hold is taken from the first file and line.
     Rerunning with the same archive leaves the result unchanged, since every
     archived id is then already present in the history side.
     """
     history = history.select(*ASSIGNMENT_FIELDS)
+    first = F.min_by(F.struct(*ASSIGNMENT_FIELDS[1:]), F.struct("DumpFile", "LineNo")).alias("_row")
+    archived = archived.groupBy("AssignmentID").agg(first).select("AssignmentID", "_row.*")
     missing = archived.select(*ASSIGNMENT_FIELDS).join(history.select("AssignmentID"), "AssignmentID", "left_anti")
     return history.unionByName(missing)

@@ -138,3 +138,15 @@ def test_merge_keeps_history_rows_and_is_idempotent(spark, data_dir):
     assert once.count() == twice.count() == once.select("AssignmentID").distinct().count()
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert history.exceptAll(once).count() == 0
+
+
+def test_long_names_double_returns_and_ids_in_two_files(spark):
+    name = "n" * 200_000
+    lines = [("b.sql", 1, f"(1, 7, '{name}', 'Text', 'Bought', NULL),"),
+             ("a.sql", 5, "(1, 8, 'First file', 'Text', 'Bought', NULL);\r"),
+             ("a.sql", 6, "(2, 8, 'Two returns', 'Text', 'Bought', NULL);\r\r")]
+    rows, bad = dump.parse_dump_lines(spark.createDataFrame(lines, DUMP_LINES))
+    assert {(r.DumpFile, len(r.CustomerName)) for r in rows.collect()} == {("b.sql", 200_000), ("a.sql", 10)}
+    assert bad.count() == 0
+    merged = dump.merge_into_history(rows.limit(0), rows).collect()
+    assert [(r.AssignmentID, r.CustomerName) for r in merged] == [(1, "First file")]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 
 from astrorank.plans import maintenance
+from astrorank.sources.schemas import TABLES
 from tests.frames import assert_same_rows
 
 
@@ -25,3 +27,25 @@ def test_reapplying_the_feed_leaves_the_stored_bookings_unchanged(spark, data_di
     once = maintenance.apply_booking_status_changes(spark, folder).toPandas()
     twice = maintenance.apply_booking_status_changes(spark, folder).toPandas()
     assert_same_rows(twice, once)
+
+
+def test_new_bookings_appear_and_late_changes_do_not_win(spark, scratch_dir):
+    agents = spark.createDataFrame([], TABLES["space_travel_agents"][0])
+    history = spark.createDataFrame([], TABLES["assignment_history"][0])
+
+    def folder(name, bookings, changes):
+        base = f"{scratch_dir}/{name}"
+        tables = {"space_travel_agents": agents, "assignment_history": history,
+                  "bookings": spark.createDataFrame(
+                      [dict(AssignmentID=i, BookingStatus="Pending") for i in bookings], TABLES["bookings"][0]),
+                  "booking_status_changes": spark.createDataFrame(
+                      [dict(ChangeID=c, AssignmentID=a, BookingStatus=s, ChangedAt=datetime(2081, 3, day))
+                       for c, a, s, day in changes], TABLES["booking_status_changes"][0])}
+        for table, rows in tables.items():
+            rows.write.parquet(f"{base}/{table}.parquet")
+        return base
+
+    root = f"{scratch_dir}/versions"
+    maintenance.apply_booking_status_changes(spark, folder("a", [1], [(1, 1, "Confirmed", 10)]), root)
+    second = maintenance.apply_booking_status_changes(spark, folder("b", [1, 2], [(2, 1, "Cancelled", 5)]), root)
+    assert {r.AssignmentID: r.BookingStatus for r in second.collect()} == {1: "Confirmed", 2: "Pending"}
