@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from astrorank.sources.tables import table_path
 
 GAP = "\u2581"
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 TEXTS = 1024
 WORD = re.compile(f"{GAP}*[^{GAP}]+|{GAP}+")
 

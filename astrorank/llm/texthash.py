@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 1   # odd, so its powers can be inverted modulo 2**64
 VALUES = np.random.default_rng(20).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 SPACE = np.zeros(256, bool)

@@ -39,7 +39,7 @@ LAYOUT = ("shard int, segment int, before long, first_id long, wide boolean, "
 # can be encoded on their own, and each distinct one only once.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-KEPT_STRETCHES = 1_000_000
+KEPT_STRETCHES = 500_000
 JOINED = 200   # new stretches encoded in one call
 
 
