@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from astrorank.sources.tables import table_path
 
 GAP = "\u2581"
-KEPT_WORDS = 500_000
-TEXTS = 1024
+KEPT_WORDS = 250_000
+TEXTS = 256
+BLOCK_CHARACTERS = 1 << 17   # characters of new words matched at once; a longer word is a block of its own
 WORD = re.compile(f"{GAP}*[^{GAP}]+|{GAP}+")
 
 
@@ -63,6 +64,19 @@ class PieceVocabulary:
         return parts
 
 
+def _blocks(words: list[str]) -> Iterator[list[str]]:
+    """The words in runs of bounded length, so that matching them takes bounded memory."""
+    held, size = [], 0
+    for word in words:
+        if held and size + len(word) > BLOCK_CHARACTERS:
+            yield held
+            held, size = [], 0
+        held.append(word)
+        size += len(word) + 1
+    if held:
+        yield held
+
+
 class SuffixMatcher:
     """Encodes texts with a vocabulary; remembers a bounded number of words and neighbour checks."""
 
@@ -70,6 +84,7 @@ class SuffixMatcher:
         v = self.vocabulary = vocabulary
         self.pieces = np.array(sorted(v.rank))
         self.ids = np.array([v.rank[t][1] for t in self.pieces])
+        self.beyond = np.char.add(self.pieces, chr(0x10FFFF))   # sorts after all that begins with the piece
         self.lengths = np.char.str_len(self.pieces)
         self.longest = int(self.lengths.max())
         self.alphabet = np.array(sorted(ord(t) for t in v.rank if len(t) == 1))
@@ -87,8 +102,7 @@ class SuffixMatcher:
         order = np.argsort(suffixes, kind="stable")
         ranked = suffixes[order]
         first = np.searchsorted(ranked, self.pieces)
-        beyond = np.char.add(self.pieces, chr(0x10FFFF))
-        count = np.searchsorted(ranked, beyond, side="right") - first
+        count = np.searchsorted(ranked, self.beyond, side="right") - first
         which = np.repeat(np.arange(len(self.pieces)), count)
         at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
         start = order[at]
@@ -163,8 +177,8 @@ class SuffixMatcher:
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()
             new = list(every)
-        if new:
-            self.known.update(zip(new, self._segment(new)))
+        for words in _blocks(new):
+            self.known.update(zip(words, self._segment(words)))
         known = self.known
         return [b"".join([known[w] for w in words]) for words in split]
 
