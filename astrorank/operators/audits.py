@@ -156,15 +156,17 @@ def agent_monthly_conversion(agents: DataFrame, assignments: DataFrame, bookings
     )
 
 
-def approx_distinct_customers(assignments: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """Per AgentID (null included): HyperLogLog++ estimate of distinct non-null customer names.
+def approx_distinct_customers(assignments: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Per AgentID (null included): HyperLogLog estimate of distinct non-null customer names.
 
-    A relative error of 0.005 gives 65,536 registers (48 KB of state per agent
-    and task), so even agents with a dozen names rarely see a register
-    collision, which would cost them one name.
+    The sketch lists names one by one while they are few, so the state of a
+    small agent stays small and its estimate near exact; beyond that,
+    2**14 registers keep the standard error below 1 %.  The sketch skips empty
+    strings, so every name is counted with a letter before it.
     """
+    named = F.concat(F.lit("n"), F.col("CustomerName"))
     return assignments.groupBy("AgentID").agg(
-        F.approx_count_distinct("CustomerName", rsd=relative_error).cast("double").alias("EstimatedCustomers")
+        F.hll_sketch_estimate(F.hll_sketch_agg(named, log_registers)).cast("double").alias("EstimatedCustomers")
     )
 
 

@@ -1,7 +1,8 @@
 """Learning from outcomes: conversion propensity and fitted score weights.
 
-Rows are past assignments of roster agents, labelled 1 when one of their
-booking rows is exactly 'Confirmed'.  Features for a row come only from
+Rows are past booked assignments of roster agents, labelled 1 when one of their
+booking rows is exactly 'Confirmed'.  Unbooked ones have no known destination, so
+a missing place would give their label away; they are left out.  Features for a row come only from
 history before the row's window starts (a time split), so no row's own outcome
 leaks into its features.  Features are looked up from the score book, which is
 one row per roster agent and joins on AgentID; models are Spark ML logistic
@@ -15,6 +16,7 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def labelled_assignments(agents: DataFrame, assignments: DataFrame, bookings: Da
     """Roster agents' assignments made in [start, end) with their context and a conversion label.
 
     The context takes method and source from the assignment and destination
-    and location from its first booking row (null when unbooked).
+    and location from its first booking row, one without a time coming last.
     """
     ts = F.col("AssignedDateTime")
     window = ts >= F.lit(start)
@@ -40,12 +42,12 @@ def labelled_assignments(agents: DataFrame, assignments: DataFrame, bookings: Da
     rows = assignments.where(window).join(agents.select("AgentID"), "AgentID", "left_semi")
     outcome = bookings.groupBy("AssignmentID").agg(
         F.max(status_is("BookingStatus", CONFIRMED).cast("int")).alias("Label"),
-        F.min_by(F.struct("Destination", "LaunchLocation"), F.col("BookedDateTime")).alias("_place"),
+        F.min_by(F.struct("Destination", "LaunchLocation"), F.struct(F.col("BookedDateTime").isNull(), "BookedDateTime")).alias("_place"),
     )
-    return rows.join(outcome, "AssignmentID", "left").select(
+    return rows.join(outcome, "AssignmentID").select(
         "AssignmentID", "AgentID", "CommunicationMethod", "LeadSource",
         F.col("_place.Destination").alias("Destination"), F.col("_place.LaunchLocation").alias("LaunchLocation"),
-        F.coalesce(F.col("Label"), F.lit(0)).cast("double").alias("Label"),
+        F.col("Label").cast("double").alias("Label"),
     )
 
 
@@ -57,16 +59,21 @@ def book_before(agents: DataFrame, assignments: DataFrame, bookings: DataFrame,
 
 
 def with_score_features(rows: DataFrame, book: ScoreBook) -> DataFrame:
-    """Attach per-dimension unrounded sub-scores (null without history), history flags and the baseline."""
+    """Attach per-dimension unrounded sub-scores (null without history), history flags and the baseline.
+
+    Agents without a rating or tenure stay: what they lack counts 0 and is flagged.
+    """
     joined = rows.join(broadcast_if_small(book.agents, MAX_BOOK_ROWS), "AgentID", "inner")
     features = []
     for d in DIMENSIONS:
         raw = F.try_element_at(F.col(_map_column(d)), F.col(d.column))
         features += [raw.alias(f"raw_{d.name}"), raw.isNull().cast("double").alias(f"missing_{d.name}")]
     return joined.select(
-        *rows.columns, *features, F.col("BaselineRaw").alias("raw_baseline"),
-        F.col("AverageCustomerServiceRating").alias("rating"), F.col("YearsOfService").cast("double").alias("years"),
-    ).where(F.col("raw_baseline").isNotNull())
+        *rows.columns, *features, F.coalesce("BaselineRaw", F.lit(0.0)).alias("raw_baseline"),
+        F.col("BaselineRaw").isNull().cast("double").alias("missing_baseline"),
+        F.coalesce("AverageCustomerServiceRating", F.lit(0.0)).alias("rating"),
+        F.coalesce(F.col("YearsOfService").cast("double"), F.lit(0.0)).alias("years"),
+    )
 
 
 def scored_with_default(df: DataFrame, default: float) -> DataFrame:
@@ -76,16 +83,23 @@ def scored_with_default(df: DataFrame, default: float) -> DataFrame:
     ])
 
 
+# A lower bound that no coefficient reaches; an infinite one fails for features that never vary.
+FREE = -1e9
+
 PROPENSITY_FEATURES = (
     [f"score_{d.name}" for d in DIMENSIONS] + [f"missing_{d.name}" for d in DIMENSIONS]
-    + ["raw_baseline", "rating", "years"]
+    + ["raw_baseline", "missing_baseline", "rating", "years"]
 )
 
 
-def fit_logistic(train: DataFrame, features: list[str], reg: float = 0.0):
+def fit_logistic(train: DataFrame, features: list[str], reg: float = 0.0, not_negative: tuple[str, ...] = ()):
+    """Assembler and fitted regression; the coefficients of ``not_negative`` features are 0 or more."""
     assembler = VectorAssembler(inputCols=features, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="Label", regParam=reg, maxIter=100,
                             standardization=True)
+    if not_negative:
+        lowest = [0.0 if f in not_negative else FREE for f in features]
+        lr = lr.setLowerBoundsOnCoefficients(Matrices.dense(1, len(features), lowest))
     return assembler, lr.fit(assembler.transform(train))
 
 
@@ -118,20 +132,22 @@ def fitted_weights(train: DataFrame, test: DataFrame, model: ScoringModel = DEFA
     default standing in for missing history.  A logistic regression on the
     sub-scores (default filled in) plus one missing-history flag per dimension
     gives a weight per sub-score and, per dimension, the score a missing value
-    is worth: default + flag coefficient / weight.  Weights are reported
+    is worth: default + flag coefficient / weight.  No weight is negative, so a
+    better sub-score never lowers an agent.  Weights are reported
     normalised to sum to 1 (as in the fixed model), the default as the
     weight-averaged implied default, with held-out AUC of both score functions.
     """
-    features = [f"score_{d.name}" for d in DIMENSIONS] + [f"missing_{d.name}" for d in DIMENSIONS] + ["raw_baseline"]
+    scores = [f"score_{d.name}" for d in DIMENSIONS]
+    features = scores + [f"missing_{d.name}" for d in DIMENSIONS] + ["raw_baseline", "missing_baseline"]
     train_s, test_s = scored_with_default(train, model.default_score), scored_with_default(test, model.default_score)
-    assembler, fit = fit_logistic(train_s, features)
+    assembler, fit = fit_logistic(train_s, features, not_negative=(*scores, "raw_baseline"))
     coef = [float(c) for c in fit.coefficients]
     weights = coef[:4] + [coef[8]]
     flags = coef[4:8]
     total = sum(weights)
     implied = [model.default_score + (f / w if w else 0.0) for f, w in zip(flags, weights[:4])]
-    positive = [max(w, 0.0) for w in weights[:4]]
-    default = (sum(i * p for i, p in zip(implied, positive)) / sum(positive)) if sum(positive) > 0 else model.default_score
+    contextual = sum(weights[:4])
+    default = sum(i * w for i, w in zip(implied, weights)) / contextual if contextual > 0 else model.default_score
     learned_auc = area_under_roc(fit.transform(assembler.transform(test_s)))
     fixed = sum((F.lit(d.weight) * F.col(f"score_{d.name}") for d in DIMENSIONS), F.lit(0.0)) \
         + F.lit(model.baseline_weight) * F.col("raw_baseline")

@@ -240,22 +240,43 @@ def rank_requests(requests: DataFrame, key: list[str], book: ScoreBook, top_k: i
     keyed compactly; the ranking window reuses that partitioning, and with
     ``top_k`` the cut to the best k agents happens inside the window operator.
     """
-    model = book.model
     if book.vectors().size == 0:
+        model = book.model
         return requests.select(*requests.columns, *[F.lit(None).cast(t).alias(n) for n, t in [
             ("AgentID", "bigint"), ("AgentName", "string"), ("AverageCustomerServiceRating", "double"),
             ("YearsOfService", "int")]], *[F.lit(None).cast("double").alias(d.score) for d in model.dimensions],
             F.lit(None).cast("double").alias("BaselineQualityScore"), F.lit(None).cast("double").alias("FinalScore"),
             F.lit(None).cast("bigint").alias("AgentRank"),
         ).where(F.lit(False))
-    keyed, partition_key = request_id(requests, key)
-    spread = spread_requests(keyed, [partition_key], book)
-    scored = score_requests(spread, book)
+    scored, partition_key = _scored_by_key(requests, key, book)
     rank = F.row_number().over(Window.partitionBy(partition_key).orderBy(*ranking_order())).cast("long")
     ranked = scored.withColumn("AgentRank", rank)
     if top_k is not None:
         ranked = ranked.where(F.col("AgentRank") <= top_k)
-    return ranked.select(*requests.columns, *[c for c in ranked.columns if c not in keyed.columns])
+    return ranked.select(*requests.columns, *[c for c in ranked.columns if c not in (*requests.columns, partition_key)])
+
+
+def _scored_by_key(requests: DataFrame, key: list[str], book: ScoreBook) -> tuple[DataFrame, str]:
+    """Scored (request, agent) rows, already partitioned by the returned compact key."""
+    keyed, partition_key = request_id(requests, key)
+    return score_requests(spread_requests(keyed, [partition_key], book), book), partition_key
+
+
+def rank_tied_best(requests: DataFrame, key: list[str], book: ScoreBook) -> DataFrame:
+    """For every request, the agents tied at the top on the rounded final score, with their ranks and number.
+
+    The cut to the best score is a window group limit, so only tied agents are
+    numbered.  Where no agent has a final score, every roster agent is tied.
+    """
+    if book.vectors().size == 0:
+        return rank_requests(requests, key, book).withColumn("TiedAgents", F.lit(None).cast("bigint"))
+    scored, partition_key = _scored_by_key(requests, key, book)
+    by_request = Window.partitionBy(partition_key)
+    best = scored.withColumn("_place", F.rank().over(by_request.orderBy(F.col("FinalScore").desc_nulls_last())))
+    return best.where(F.col("_place") == 1).withColumns({
+        "AgentRank": F.row_number().over(by_request.orderBy(*ranking_order())).cast("long"),
+        "TiedAgents": F.count(F.lit(1)).over(by_request),
+    }).drop("_place", *({partition_key} - set(requests.columns)))
 
 
 def spread_requests(requests: DataFrame, key: list[str], book: ScoreBook,
@@ -271,13 +292,13 @@ def spread_requests(requests: DataFrame, key: list[str], book: ScoreBook,
     n_requests = requests.count()
     per_request = rows_per_request if rows_per_request is not None else book.vectors().size
     wanted = -(-n_requests * max(per_request, 1) // rows_per_task)
-    partitions = max(spark.sparkContext.defaultParallelism, min(wanted, 100_000), 1)
+    partitions = max(spark.sparkContext.defaultParallelism, wanted, 1)
     return requests.repartition(partitions, *key)
 
 
 def lead_context_requests(leads: DataFrame) -> DataFrame:
-    """Distinct contexts of the leads; exact spellings, null a value of its own."""
-    return leads.select(*[d.column for d in DIMENSIONS]).distinct()
+    """Distinct contexts of the leads, stored once; exact spellings, null a value of its own."""
+    return materialize(leads.select(*[d.column for d in DIMENSIONS]).distinct())
 
 
 def rank_one_lead_by_joins(book: ScoreBook, values: dict[str, str | None], customer: str | None) -> DataFrame:

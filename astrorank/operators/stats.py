@@ -1,10 +1,10 @@
 """Agent statistics: one pass over the history into additive counters, then five roll-ups.
 
 ``history_counters`` joins assignments to their booking rows once and groups by
-agent, booked flag and the four dimension values into additive counters (rows,
-confirmed, cancelled, confirmed revenue sum and count).  The grouping keys have
-a small number of distinct combinations, so partial aggregation collapses the
-history map-side; a hot agent costs one partial row per task, not one row per
+agent, booked flag and the dimension values asked for into additive counters
+(rows, confirmed, cancelled, confirmed revenue sum and count).  A job that needs
+one statistics table groups by that table's keys alone, so partial aggregation
+collapses the history map-side; a hot agent costs one partial row per task, not one row per
 assignment.  The five statistics tables are small roll-ups of the counters, so
 a job that needs several of them materialises the counters once
 (``Counters.materialize``) instead of re-running the history join per table.
@@ -12,6 +12,7 @@ a job that needs several of them materialises the counters once
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,8 +24,6 @@ from astrorank.functions.columns import (
 from astrorank.model import DIMENSIONS, Dimension
 from astrorank.operators.materialize import materialize
 
-DIMENSION_COLUMNS = [d.column for d in DIMENSIONS]
-
 OVERALL_COLUMNS = [
     "AgentID", "FirstName", "LastName", "AverageCustomerServiceRating", "YearsOfService",
     "TotalAssignments", "ConfirmedBookings", "CancelledBookings", "ConversionRate", "AvgRevenuePerBooking",
@@ -35,17 +34,19 @@ def _collated(c: str, collation: str | None):
     return F.collate(F.col(c), collation).alias(c) if collation else F.col(c)
 
 
-def history_counters(assignments: DataFrame, bookings: DataFrame, collation: str | None = None) -> DataFrame:
-    """Additive counters per (AgentID, Booked, CommunicationMethod, LeadSource, Destination, LaunchLocation).
+def history_counters(assignments: DataFrame, bookings: DataFrame, collation: str | None = None,
+                     dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """Additive counters per (AgentID, Booked, value of each of ``dimensions``).
 
     ``Booked`` is false for an assignment without any booking row.  With a
     ``collation`` (for example ``UNICODE_CI_AI_RTRIM``) the dimension values and
     the status tests compare under it, so spelling variants fall into one group.
     """
-    a = assignments.select("AssignmentID", "AgentID", "CommunicationMethod", "LeadSource")
+    columns = [d.column for d in dimensions]
+    a = assignments.select("AssignmentID", "AgentID", *[c for c in columns if c in assignments.columns])
     b = bookings.select(
-        "AssignmentID", "BookingStatus", "Destination", "LaunchLocation", "TotalRevenue",
-        F.lit(True).alias("Booked"),
+        "AssignmentID", "BookingStatus", "TotalRevenue", F.lit(True).alias("Booked"),
+        *[c for c in columns if c not in assignments.columns],
     )
     joined = a.join(b, "AssignmentID", "left")
     confirmed = status_is("BookingStatus", CONFIRMED, collation)
@@ -53,7 +54,7 @@ def history_counters(assignments: DataFrame, bookings: DataFrame, collation: str
     return joined.groupBy(
         "AgentID",
         F.coalesce(F.col("Booked"), F.lit(False)).alias("Booked"),
-        *[_collated(c, collation) for c in DIMENSION_COLUMNS],
+        *[_collated(c, collation) for c in columns],
     ).agg(
         F.count(F.lit(1)).alias("Rows"),
         F.count_if(confirmed).alias("Confirmed"),
@@ -72,8 +73,8 @@ class Counters:
 
     @classmethod
     def from_history(cls, agents: DataFrame, assignments: DataFrame, bookings: DataFrame,
-                     collation: str | None = None) -> "Counters":
-        return cls(agents, history_counters(assignments, bookings, collation))
+                     collation: str | None = None, dimensions: Sequence[Dimension] = DIMENSIONS) -> "Counters":
+        return cls(agents, history_counters(assignments, bookings, collation, dimensions))
 
     def materialize(self) -> "Counters":
         """Store the counters once in the shared work folder, cutting the lineage to the history."""

@@ -72,6 +72,9 @@ JOBS: dict[str, Job] = {
     "stats_as_of": maintenance.stats_as_of,
     "rank_change_after_updates": maintenance.rank_change_after_updates,
     "routing_backtest": maintenance.routing_backtest,
+    "best_agent_per_context_with_ties": routing.best_agent_per_context_with_ties,
+    "stats_snapshot_diff": maintenance.stats_snapshot_diff,
+    "conversion_by_model_rank": maintenance.conversion_by_model_rank,
     "explain_lead_ranking": maintenance.explain_lead_ranking,
     "dedupe_lead_stream": streamed_leads.dedupe_lead_stream,
     "route_leads_stream": streamed_leads.route_leads_stream,

@@ -12,19 +12,21 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrorank.functions.columns import json_key, round_half_up
+from astrorank.functions.columns import half_up_percent, json_key, mean_from_sum, round_half_up
 from astrorank.model import DIMENSIONS
 from astrorank.operators.changes import apply_changes, latest_changes
 from astrorank.operators.history import booked_outcomes
 from astrorank.operators.materialize import materialize
 from astrorank.operators.ranking import ScoreBook, lead_context_requests, rank_requests
 from astrorank.operators.stats import Counters, stacked_stats
-from astrorank.plans.routing import DEFAULT_LEAD, distinct_leads, score_book_from
+from astrorank.plans.routing import DEFAULT_LEAD, score_book_from, stats_root
 from astrorank.session import source_key, warehouse_path, work_root
 from astrorank.sources import snapshots
 from astrorank.sources.schemas import CONTEXT_COLUMNS
 from astrorank.sources.tables import History, read_leads, read_status_changes
 
+# Name under which a session sees a published statistics table.
+STATS_VIEW = "agent_{}_stats"
 # Moment of the as-of statistics and the split of the routing backtest.
 STATS_AS_OF = datetime(2081, 7, 1, tzinfo=timezone.utc)
 BACKTEST_CUTOFF = datetime(2081, 12, 1, tzinfo=timezone.utc)
@@ -71,31 +73,72 @@ def _five_tables(counters: Counters) -> dict[str, DataFrame]:
 
 
 def publish_stats(spark: SparkSession, history: History, root: str) -> DataFrame:
-    """Compute the five statistics from one materialised snapshot of history and publish them together."""
+    """Compute the five statistics from one materialised snapshot of history and publish them together.
+
+    The session's views ``agent_overall_stats``, ``agent_destination_stats`` and so
+    on then show the new tables.  Earlier ones stay for readers still using them.
+    """
     work_root(spark)
     counters = Counters.from_history(history.agents, history.assignments, history.bookings).materialize()
     tables = _five_tables(counters)
     snapshot_id = snapshots.publish_snapshot(spark, root, tables)
     stored = snapshots.read_snapshot(spark, root, snapshot_id)
+    for name, table in stored.items():
+        table.createOrReplaceTempView(STATS_VIEW.format(name))
     return stacked_stats(stored["overall"], {d.name: stored[d.name] for d in DIMENSIONS})
 
 
 def publish_scoring_views(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The five statistics tables stored as one snapshot, returned stacked in one long table."""
-    return publish_stats(spark, History.read(spark, base), root or warehouse_path(spark, "snapshots", "stats"))
+    return publish_stats(spark, History.read(spark, base), root or stats_root(spark, base))
 
 
 def refresh_stats_snapshot(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The five statistics recomputed over bookings with the change feed applied, published as a new snapshot."""
     history = History.read(spark, base).with_bookings(applied_bookings(spark, base))
-    return publish_stats(spark, history, root or warehouse_path(spark, "snapshots", "stats"))
+    return publish_stats(spark, history, root or stats_root(spark, base))
+
+
+def stats_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of two stacked statistics tables that are new, gone or changed, side by side.
+
+    Mean revenues count as equal within the rounding of floating-point numbers.
+    """
+    keys, figures = ["StatsName", "AgentID", "DimensionValue"], ["TotalAttempts", "ConfirmedCount", "ConversionRate", "AvgRevenue"]
+    b = before.select(json_key(*keys).alias("_key"), F.struct(*keys, *figures).alias("b"))
+    a = after.select(json_key(*keys).alias("_key"), F.struct(*keys, *figures).alias("a"))
+    same_mean = F.coalesce(
+        F.abs(F.col("b.AvgRevenue") - F.col("a.AvgRevenue")) <= 1e-13 * F.abs(F.col("b.AvgRevenue")),
+        F.col("b.AvgRevenue").eqNullSafe(F.col("a.AvgRevenue")))
+    same = same_mean & F.col("a").isNotNull() & F.col("b").isNotNull()
+    for c in figures[:-1]:
+        same = same & F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}"))
+    return b.join(a, "_key", "full").where(~same).select(
+        *[F.when(F.col("b").isNotNull(), F.col(f"b.{k}")).otherwise(F.col(f"a.{k}")).alias(k) for k in keys],
+        *[F.col(f"{side}.{c}").alias(f"{name}{c}") for c in figures for side, name in (("b", "Before"), ("a", "After"))])
+
+
+def stats_snapshot_diff(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """What applying the booking changes alters in the published statistics.
+
+    The comparison is stored before the refreshed statistics become the latest,
+    so a refresh that moves many agents can be seen before routing uses it.
+    """
+    root = root or stats_root(spark, base)
+    before = publish_scoring_views(spark, base, root)
+    history = History.read(spark, base).with_bookings(applied_bookings(spark, base))
+    counters = Counters.from_history(history.agents, history.assignments, history.bookings).materialize()
+    tables = {name: materialize(table) for name, table in _five_tables(counters).items()}
+    changes = materialize(stats_changes(before, stacked_stats(tables["overall"], tables)))
+    snapshots.publish_snapshot(spark, root, tables)
+    return changes
 
 
 def stats_as_of(spark: SparkSession, base: str, cutoff: datetime = STATS_AS_OF) -> DataFrame:
     """Overall statistics counting only assignments made strictly before ``cutoff``."""
     h = History.read(spark, base)
     before = h.assignments.where(F.col("AssignedDateTime") < F.lit(cutoff))
-    return Counters.from_history(h.agents, before, h.bookings).overall()
+    return Counters.from_history(h.agents, before, h.bookings, dimensions=()).overall()
 
 
 def _best_per_context(book: ScoreBook, contexts: DataFrame, prefix: str) -> DataFrame:
@@ -141,9 +184,9 @@ def routing_backtest(spark: SparkSession, base: str, cutoff: datetime = BACKTEST
         .select("AssignmentID", "AgentID", "CommunicationMethod", "LeadSource")
         .join(single, "AssignmentID")
     )
-    contexts = tests.select(*CONTEXT_COLUMNS).distinct()
-    ranked = rank_requests(contexts, CONTEXT_COLUMNS, book).select(
-        json_key(*CONTEXT_COLUMNS).alias("ContextKey"), "AgentID", "AgentRank")
+    tests = materialize(tests)
+    ranked = materialize(rank_requests(lead_context_requests(tests), CONTEXT_COLUMNS, book).select(
+        json_key(*CONTEXT_COLUMNS).alias("ContextKey"), "AgentID", "AgentRank"))
     top = ranked.where(F.col("AgentRank") == 1).select("ContextKey", F.col("AgentID").alias("TopAgentID"))
     keyed = tests.select("AssignmentID", "AgentID", "BookingStatus", json_key(*CONTEXT_COLUMNS).alias("ContextKey"))
     return (
@@ -155,6 +198,20 @@ def routing_backtest(spark: SparkSession, base: str, cutoff: datetime = BACKTEST
     )
 
 
+def conversion_by_model_rank(spark: SparkSession, base: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """Conversion and mean revenue of past assignments by the tenth of the roster their agent ranked in."""
+    history = History.read(spark, base)
+    agents = history.agents.select(F.count(F.lit(1))).scalar()
+    tenth = (F.floor(10 * (F.col("ActualRank") - 1) / agents) + 1).cast("long")
+    revenue = history.bookings.select("AssignmentID", "TotalRevenue")   # tested assignments have one booking row
+    paid = F.when(F.col("IsConfirmed"), F.col("TotalRevenue"))
+    return routing_backtest(spark, base, cutoff).join(revenue, "AssignmentID").groupBy(tenth.alias("RankTenth")).agg(
+        F.count(F.lit(1)).alias("Assignments"), F.count_if("IsConfirmed").alias("Confirmed"),
+        F.sum(paid).alias("_sum"), F.count(paid).alias("_n"),
+    ).select("RankTenth", "Assignments", "Confirmed", half_up_percent("Confirmed", "Assignments").alias("ConversionRate"),
+             mean_from_sum("_sum", "_n").alias("AvgRevenue"))
+
+
 def explain_lead_ranking(spark: SparkSession, base: str, customer: str | None = DEFAULT_LEAD[0],
                          method: str | None = DEFAULT_LEAD[1], source: str | None = DEFAULT_LEAD[2],
                          destination: str | None = DEFAULT_LEAD[3], location: str | None = DEFAULT_LEAD[4]) -> DataFrame:

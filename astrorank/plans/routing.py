@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from astrorank.functions.columns import agent_name, json_key
 from astrorank.model import DEFAULT_MODEL, DIMENSIONS, RANKING_COLUMNS, ScoringModel
-from astrorank.operators.broadcast import broadcast_if_small
 from astrorank.operators.history import booked_outcomes
-from astrorank.operators.ranking import ScoreBook, lead_context_requests, rank_one_lead_by_joins, rank_requests
+from astrorank.operators.materialize import materialize
+from astrorank.operators.ranking import (
+    ScoreBook, lead_context_requests, rank_one_lead_by_joins, rank_requests, rank_tied_best,
+)
 from astrorank.operators.stats import Counters
-from astrorank.session import warehouse_path, work_root
+from astrorank.session import source_key, warehouse_path, work_root
+from astrorank.sources import snapshots
 from astrorank.sources.schemas import CONTEXT_COLUMNS
-from astrorank.sources.tables import History, read_leads, replace_table
+from astrorank.sources.tables import History, read_agents, read_leads, replace_table
 
 # The lead ranked when no other is given.
 DEFAULT_LEAD = ("Jane Doe", "Phone Call", "Organic", "Mars", "Cinder Flats Launch Complex")
@@ -40,6 +43,17 @@ def score_book(spark: SparkSession, base: str, model: ScoringModel = DEFAULT_MOD
     return score_book_from(spark, History.read(spark, base), model)
 
 
+def stats_root(spark: SparkSession, base: str) -> str:
+    """Where the statistics published from a folder of tables lie."""
+    return warehouse_path(spark, "snapshots", "stats", source_key(base))
+
+
+def published_score_book(spark: SparkSession, base: str, model: ScoringModel = DEFAULT_MODEL) -> ScoreBook:
+    """Score book from the latest published statistics; reads the roster but no history."""
+    tables = snapshots.read_snapshot(spark, stats_root(spark, base))
+    return ScoreBook.from_stats(read_agents(spark, base), tables.pop("overall"), tables, model)
+
+
 def rank_lead(spark: SparkSession, book: ScoreBook, customer: str | None, method: str | None,
               source: str | None, destination: str | None, location: str | None) -> DataFrame:
     """Every roster agent ranked for one lead, with the five sub-scores and the final score.
@@ -55,9 +69,14 @@ def rank_lead(spark: SparkSession, book: ScoreBook, customer: str | None, method
 def rank_agents_for_lead(spark: SparkSession, base: str, customer: str | None = DEFAULT_LEAD[0],
                          method: str | None = DEFAULT_LEAD[1], source: str | None = DEFAULT_LEAD[2],
                          destination: str | None = DEFAULT_LEAD[3],
-                         location: str | None = DEFAULT_LEAD[4]) -> DataFrame:
-    """Rank every roster agent for one lead given by its five values."""
-    return rank_lead(spark, score_book(spark, base), customer, method, source, destination, location)
+                         location: str | None = DEFAULT_LEAD[4], published: bool = False) -> DataFrame:
+    """Rank every roster agent for one lead given by its five values.
+
+    With ``published``, scores come from the statistics that
+    ``publish_scoring_views`` stored last, and the history is not read.
+    """
+    book = published_score_book(spark, base) if published else score_book(spark, base)
+    return rank_lead(spark, book, customer, method, source, destination, location)
 
 
 def rank_agents_unseen_context(spark: SparkSession, base: str) -> DataFrame:
@@ -98,6 +117,16 @@ def rank_contexts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def best_agent_per_context_with_ties(spark: SparkSession, base: str) -> DataFrame:
+    """For every lead context, all agents that share the best rounded final score.
+
+    Contexts with more than one row are those where only the tie-break decides.
+    """
+    tied = rank_tied_best(lead_context_requests(read_leads(spark, base)), CONTEXT_COLUMNS, score_book(spark, base))
+    return tied.select(*CONTEXT_COLUMNS, "AgentID", "AgentRank", "FinalScore", "AverageCustomerServiceRating",
+                       "YearsOfService", "TiedAgents")
+
+
 def distinct_leads(leads: DataFrame) -> DataFrame:
     """One row per LeadID; re-delivered copies are identical rows."""
     return leads.dropDuplicates(["LeadID"])
@@ -116,16 +145,18 @@ def expand_to_leads(leads: DataFrame, ranked: DataFrame, roster_size: int,
     parts: its leads take a part from a hash of LeadID, its ranking is repeated
     once per part, and the join runs on (ContextKey, part).  So even a context
     holding a third of all leads spreads over many tasks, while ordinary
-    contexts keep one part and are not repeated.
+    contexts keep one part and are not repeated.  Only split contexts are
+    broadcast: there are at most leads / (rows_per_split / roster) of them.
     """
     per_split = max(1, rows_per_split // max(roster_size, 1))
     splits = leads.groupBy("ContextKey").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(per_split)).cast("int").alias("_parts"))
-    splits = broadcast_if_small(splits, MAX_BROADCAST_ROUTES)
-    salted_leads = leads.join(splits, "ContextKey").withColumn(
-        "_part", F.pmod(F.xxhash64("LeadID"), F.col("_parts")).cast("int"))
-    salted_ranks = ranked.join(splits, "ContextKey").withColumn(
-        "_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - F.lit(1))))
+    splits = F.broadcast(materialize(splits.where(F.col("_parts") > 1)))
+    parts = F.coalesce(F.col("_parts"), F.lit(1))
+    salted_leads = leads.join(splits, "ContextKey", "left").withColumn(
+        "_part", F.pmod(F.xxhash64("LeadID"), parts).cast("int"))
+    salted_ranks = ranked.join(splits, "ContextKey", "left").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), parts - F.lit(1))))
     # The leads side is the smaller one per (context, part): hash it and stream the rankings past it,
     # instead of sorting both sides for a merge.
     return (
@@ -144,7 +175,7 @@ def rank_leads_full(spark: SparkSession, base: str) -> DataFrame:
     book = score_book(spark, base)
     leads = distinct_leads(read_leads(spark, base)).select(
         "LeadID", "CustomerName", *CONTEXT_COLUMNS, json_key(*CONTEXT_COLUMNS).alias("ContextKey"))
-    contexts = leads.select("ContextKey", *CONTEXT_COLUMNS).dropDuplicates(["ContextKey"])
+    contexts = materialize(leads.select("ContextKey", *CONTEXT_COLUMNS).dropDuplicates(["ContextKey"]))
     ranked = rank_requests(contexts, ["ContextKey"], book).select(
         "ContextKey", *[c for c in RANKING_COLUMNS if c != "CustomerName"])
     roster_size = book.agents.count()
@@ -152,25 +183,25 @@ def rank_leads_full(spark: SparkSession, base: str) -> DataFrame:
     return expanded.select("LeadID", *RANKING_COLUMNS)
 
 
-def top_routes(book: ScoreBook, leads: DataFrame, k: int) -> DataFrame:
+def top_routes(book: ScoreBook, leads: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_ROUTES) -> DataFrame:
     """Best k agents of every distinct lead.
 
     Agents are ranked once per distinct context and cut to k inside the window;
     the small (context, rank) table then joins the leads on a null-safe context
     key.  It has at most k rows per distinct context, so it is broadcast when
     the counted contexts times k is within bound; counting the routes
-    themselves would run the ranking twice.  A context shared by a large share
-    of the leads therefore never lands in one task.
+    themselves would run the ranking twice.  Beyond the bound, contexts with many
+    leads are split.  Either way, a hot context never lands in one task.
     """
     contexts = lead_context_requests(leads)
     ranked = rank_requests(contexts, CONTEXT_COLUMNS, book, top_k=k)
     routes = ranked.select(
         json_key(*CONTEXT_COLUMNS).alias("ContextKey"), "AgentRank", "AgentID", "AgentName", "FinalScore",
     )
-    if contexts.count() * k <= MAX_BROADCAST_ROUTES:
-        routes = F.broadcast(routes)
     keyed = leads.select("LeadID", "CustomerName", json_key(*CONTEXT_COLUMNS).alias("ContextKey"))
-    return keyed.join(routes, "ContextKey").drop("ContextKey")
+    if contexts.count() * k <= max_broadcast:
+        return keyed.join(F.broadcast(routes), "ContextKey").drop("ContextKey")
+    return expand_to_leads(keyed, routes, k).drop("ContextKey")
 
 
 def top_k_agents_per_lead(spark: SparkSession, base: str, k: int = 3) -> DataFrame:

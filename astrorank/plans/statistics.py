@@ -1,8 +1,9 @@
 """Jobs that compute the agent statistics, maxima and sub-scores from the stored tables.
 
 Each job takes the session and the folder holding the tables and returns a
-DataFrame.  Jobs that need only one statistics table stay lazy; Catalyst prunes
-the counters to what that table reads.
+DataFrame.  Each groups the history only by the keys of the table it needs.  A
+job that takes maxima from a statistics table and then scales by them stores that
+small table first, so the history is read and joined once.
 """
 
 from __future__ import annotations
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 
 from astrorank.model import COMMUNICATION, DESTINATION, LEAD_SOURCE, LOCATION, Dimension
 from astrorank.operators import history as hist
+from astrorank.operators.materialize import materialize
 from astrorank.operators.scores import baseline_maxima, baseline_scores, dimension_maxima, dimension_scores
 from astrorank.operators.stats import Counters
 from astrorank.sources.tables import History
 
 
-def counters_of(spark: SparkSession, base: str) -> Counters:
+def counters_of(spark: SparkSession, base: str, *dimensions: Dimension) -> Counters:
+    """Counters by agent and the given dimensions; overall statistics need none."""
     h = History.read(spark, base)
-    return Counters.from_history(h.agents, h.assignments, h.bookings)
+    return Counters.from_history(h.agents, h.assignments, h.bookings, dimensions=dimensions)
 
 
 def agent_history_outcomes(spark: SparkSession, base: str) -> DataFrame:
@@ -40,7 +43,7 @@ def overall_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _dimension_stats(spark: SparkSession, base: str, dimension: Dimension) -> DataFrame:
-    return counters_of(spark, base).dimension(dimension)
+    return counters_of(spark, base, dimension).dimension(dimension)
 
 
 def destination_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -69,7 +72,7 @@ def baseline_maxima_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _maxima(spark: SparkSession, base: str, dimension: Dimension) -> DataFrame:
-    return dimension_maxima(counters_of(spark, base).dimension(dimension), dimension)
+    return dimension_maxima(_dimension_stats(spark, base, dimension), dimension)
 
 
 def destination_maxima(spark: SparkSession, base: str) -> DataFrame:
@@ -93,8 +96,8 @@ def location_maxima(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, base: str, dimension: Dimension) -> DataFrame:
-    counters = counters_of(spark, base)
-    stats = counters.dimension(dimension)
+    counters = counters_of(spark, base, dimension)
+    stats = materialize(counters.dimension(dimension))
     return dimension_scores(counters.agents, stats, dimension_maxima(stats, dimension), dimension)
 
 
@@ -120,7 +123,7 @@ def location_score(spark: SparkSession, base: str) -> DataFrame:
 
 def baseline_score(spark: SparkSession, base: str) -> DataFrame:
     """Baseline quality sub-score per roster agent from rating, tenure, conversion and revenue."""
-    return baseline_scores(counters_of(spark, base).overall())
+    return baseline_scores(materialize(counters_of(spark, base).overall()))
 
 
 def cold_start_agents(spark: SparkSession, base: str) -> DataFrame:
