@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -40,51 +41,44 @@ LAYOUT = ("shard int, segment int, before long, first_id long, wide boolean, "
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 KEPT_STRETCHES = 500_000
-JOINED = 200   # new stretches encoded in one call
 
+# A line feed, a word of Latin letters and the punctuation after it.  The tokenizer
+# always cuts between the three, so its vocabulary can be asked for each directly.
+PLAIN = re.compile("(\n?)( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\\[-`{-~]*)")
 
-class StretchEncoder:
-    """Encodes texts with a byte-level tokenizer, remembering a bounded number of stretches."""
+
+class StretchEncoder(dict):
+    """The packed ids of each stretch asked for, worked out once; remembers a bounded number of them."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True   # strings that name control tokens are ordinary text
+        self.vocabulary = self.tokenizer.model
         self.type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.tokenizer.model._resize_cache(0)         # every stretch comes here once
-        size = self.tokenizer.get_vocab_size()
-        # A byte-level token is written with one character for each byte.
-        self.width = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, new: list[str]) -> None:
-        """Encode new stretches, those between plain spaces many at a time."""
-        inner = [s for s in new if s[0] == " " and s[-1] not in SPACE and "<|" not in s]
-        for s, e in zip(other := list(set(new).difference(inner)), self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.known[s] = np.array(e.ids, self.type).tobytes()
-        groups = [inner[at:at + JOINED] for at in range(0, len(inner), JOINED)]
-        for group, e in zip(groups, self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(e.ids, self.type)
-            ends = np.cumsum([len(s.encode()) for s in group])
-            cuts = (np.searchsorted(np.cumsum(self.width[ids]), ends) + 1) * ids.itemsize
-            packed, at = ids.tobytes(), 0
-            for s, cut in zip(group, cuts.tolist()):
-                self.known[s] = packed[at:cut]
-                at = cut
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as packed integers."""
-        split = [STRETCH.findall(t) for t in texts]
-        every = set().union(*split)
-        new = list(every.difference(self.known))
-        if len(self.known) + len(new) > KEPT_STRETCHES:
-            self.known.clear()
-            new = list(every)
-        self._learn(new)
-        known = self.known
-        return [b"".join([known[s] for s in stretches]) for stretches in split]
+        self.code = "H" if self.type is np.uint16 else "I"
+        # The vocabulary writes each byte as one printable character.
+        level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.written = {i: level.pre_tokenize_str(chr(i))[0][0] for i in range(0x250)}
+
+    def __missing__(self, stretch: str) -> bytes:
+        plain = PLAIN.fullmatch(stretch)
+        if plain:
+            ids = [t.id for part in plain.groups() if part for t in self.vocabulary.tokenize(part.translate(self.written))]
+        else:
+            ids = self.tokenizer.encode(stretch, add_special_tokens=False).ids
+        if len(self) >= KEPT_STRETCHES:
+            self.clear()
+        packed = self[stretch] = array(self.code, ids).tobytes()
+        return packed
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a whole text as packed integers."""
+        return b"".join(map(self.__getitem__, STRETCH.findall(text)))
 
 
 @lru_cache(maxsize=1)
@@ -120,16 +114,15 @@ def write_tokens(docs: DataFrame, path: str, definition: str, key: str = "doc_id
                 "ends": [EliasFano.encode(np.cumsum(sizes)).to_bytes()], "tokens": [b"".join(parts)]})
 
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.iloc[at:at + 256]
-                for k, ids in zip(rows["key"], coder.encode(rows["text"].tolist())):
-                    keys.append(k)
-                    parts.append(ids + end)
-                    sizes.append(len(ids) // width + 1)
-                    if sizes[-1] >= SEGMENT_TOKENS or len(sizes) % 64 == 0 and sum(sizes) >= SEGMENT_TOKENS:
-                        yield segment()
-                        number, before = number + 1, before + sum(sizes)
-                        keys, parts, sizes = [], [], []
+            for k, text in zip(batch["key"], batch["text"]):
+                ids = coder.encode(text)
+                keys.append(k)
+                parts.append(ids + end)
+                sizes.append(len(ids) // width + 1)
+                if sizes[-1] >= SEGMENT_TOKENS or len(sizes) % 64 == 0 and sum(sizes) >= SEGMENT_TOKENS:
+                    yield segment()
+                    number, before = number + 1, before + sum(sizes)
+                    keys, parts, sizes = [], [], []
         if keys:
             yield segment()
 

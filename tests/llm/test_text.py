@@ -50,6 +50,18 @@ def test_token_file_gives_back_every_document(spark, scratch_dir):
         start += len(ids)
 
 
+def test_stretch_encoder_equals_the_plain_tokenizer():
+    from tokenizers import Tokenizer
+
+    definition = open(vocabulary("byte_bpe_50k.json"), encoding="utf-8").read()
+    coder, plain, rng = tokenfile.StretchEncoder(definition), Tokenizer.from_str(definition), np.random.default_rng(5)
+    plain.encode_special_tokens = True
+    signs = list(" \n\tabS's,.<|>1\u00b2\u00e9\u00d7\u024f\u0250\u00df\u0130\u3000\u65e5_-`\u00aa\u0301")
+    for size in rng.integers(0, 15, 3000):
+        text = "".join(rng.choice(signs, size))   # random characters, made up for the test
+        assert np.frombuffer(coder.encode(text), coder.type).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_equal_the_reference_encoder_and_decode_exactly(spark):
     from sentencepiece import SentencePieceProcessor
 
