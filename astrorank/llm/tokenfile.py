@@ -40,7 +40,7 @@ LAYOUT = ("shard int, segment int, before long, first_id long, wide boolean, "
 # can be encoded on their own, and each distinct one only once.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-KEPT_STRETCHES = 500_000
+KEPT_STRETCHES = 1_000_000
 
 # A line feed, a word of Latin letters and the punctuation after it.  The tokenizer
 # always cuts between the three, so its vocabulary can be asked for each directly.
@@ -66,14 +66,16 @@ class StretchEncoder(dict):
         self.written = {i: level.pre_tokenize_str(chr(i))[0][0] for i in range(0x250)}
 
     def __missing__(self, stretch: str) -> bytes:
-        plain = PLAIN.fullmatch(stretch)
-        if plain:
-            ids = [t.id for part in plain.groups() if part for t in self.vocabulary.tokenize(part.translate(self.written))]
-        else:
-            ids = self.tokenizer.encode(stretch, add_special_tokens=False).ids
         if len(self) >= KEPT_STRETCHES:
             self.clear()
-        packed = self[stretch] = array(self.code, ids).tobytes()
+        plain = PLAIN.fullmatch(stretch)
+        if not plain:
+            packed = array(self.code, self.tokenizer.encode(stretch, add_special_tokens=False).ids).tobytes()
+        elif stretch in plain.groups():
+            packed = array(self.code, [t.id for t in self.vocabulary.tokenize(stretch.translate(self.written))]).tobytes()
+        else:
+            packed = b"".join([self[part] for part in plain.groups() if part])
+        self[stretch] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
