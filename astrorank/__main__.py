@@ -1,16 +1,18 @@
 """Run one named job from the command line.
 
-    python -m astrorank JOB TABLES [--out FOLDER] [--master URL] [--conf KEY=VALUE ...]
+    python -m astrorank JOB TABLES [--out FOLDER] [--run FOLDER] [--master URL] [--conf KEY=VALUE ...]
 
 ``TABLES`` is the folder holding ``<table>.parquet`` for each input table.  With
 ``--out`` the result is written there as Parquet (replacing earlier contents);
-without it the first rows are shown.  ``python -m astrorank --list`` names every
+without it the first rows are shown.  Streaming jobs keep their progress in the
+``--run`` folder, and a later call with the same one resumes.  ``python -m astrorank --list`` names every
 job.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from astrorank.plans.catalog import JOBS
@@ -22,6 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name; see --list")
     parser.add_argument("tables", nargs="?", help="folder holding <table>.parquet per input table")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--run", help="folder where a streaming job keeps its progress, to resume later")
     parser.add_argument("--master", help="Spark master URL; the cluster's default when omitted")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="extra Spark setting")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
@@ -32,10 +35,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.tables:
         parser.error(f"give a job name and a tables folder; jobs: {', '.join(sorted(JOBS))}")
+    if args.run and "run" not in inspect.signature(JOBS[args.job]).parameters:
+        parser.error(f"{args.job} is not a streaming job and takes no --run folder")
+    options = {"run": args.run} if args.run else {}
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(f"astrorank-{args.job}", master=args.master, **conf)
     try:
-        result = JOBS[args.job](spark, args.tables)
+        result = JOBS[args.job](spark, args.tables, **options)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:

@@ -37,17 +37,14 @@ def build_session(app_name: str = "astrorank", master: str | None = None, **conf
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
-    It is ``spark.checkpoint.dir`` when the cluster names one.  When that is
-    unset the job falls back to a folder below the session's table warehouse
-    (``spark.sql.warehouse.dir``), the other location a session declares as
-    shared, and registers it as the checkpoint folder.
+    It is ``spark.checkpoint.dir``, which a cluster must name.  A local session
+    without it uses a folder below its table warehouse (``spark.sql.warehouse.dir``).
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = f"{warehouse.rstrip('/')}/astrorank-work"
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/astrorank-work"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/checkpoints")
     return root.rstrip("/")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from astrorank.operators.materialize import materialize
 from astrorank.sources import schemas
 
 
@@ -94,8 +95,8 @@ def require_unique_key(df: DataFrame, key: str, table: str) -> None:
 def replace_table(df: DataFrame, path: str) -> None:
     """Store ``df`` at ``path`` as Parquet, replacing earlier contents.
 
-    Spark's file commit protocol writes task output to a staging folder and
-    moves it into place only when every task succeeded, so a lost executor
-    leads to a retried task, never to a half-written table.
+    An overwrite removes the old table before it runs the plan.  So the new
+    rows are first stored completely in the work folder: if computing them
+    fails, the old table stays, and ``df`` may read the table it replaces.
     """
-    df.write.mode("overwrite").parquet(path)
+    materialize(df).write.mode("overwrite").parquet(path)

@@ -1,10 +1,10 @@
 """Streaming upkeep of stored tables: booking change upserts and incremental agent statistics.
 
-Both write through ``foreachBatch`` into versioned snapshots whose id is the
-micro-batch id.  A batch first checks the newest committed version: if its id
-is already committed (a replay after a restart), it does nothing, so every
-batch takes effect exactly once.  A version is complete before it is
-committed, so readers never see a partial table.
+Both write through ``foreachBatch`` under the micro-batch id, so every batch
+takes effect exactly once.  Booking changes are stored batch by batch and merged
+when read; a replayed batch replaces its own folder.  Statistics are versioned
+snapshots: a batch whose id is already committed does nothing, and a version is
+complete before it is committed, so readers never see a partial table.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from astrorank.functions.columns import CANCELLED, CONFIRMED, status_is
 from astrorank.operators.changes import apply_changes, latest_changes
-from astrorank.operators.materialize import materialize
 from astrorank.operators.stats import overall_stats_from_counters
 from astrorank.session import new_run_id, warehouse_path
 from astrorank.sources import snapshots
+from astrorank.sources.schemas import TABLES
 from astrorank.sources.tables import read_agents, read_bookings
 from astrorank.streaming.sources import read_stream, run_until_drained
 
@@ -37,50 +37,35 @@ def _committed(spark: SparkSession, root: str) -> str | None:
 def stream_apply_booking_changes_to(spark: SparkSession, base: str, root: str, checkpoint: str,
                                     max_files_per_trigger: int | None = None,
                                     landing: str | None = None) -> DataFrame:
-    """Apply the change feed to the stored bookings as it arrives; returns the stored bookings.
+    """Store the change feed as it arrives; returns the bookings of ``base`` with the stored changes applied.
 
-    The store keeps, beside the bookings, the current change per assignment, so
-    a change that arrives after a newer one for the same assignment (later
-    ChangedAt, or equal and higher ChangeID) never overrides it, and a re-sent
-    change has no further effect.  The initial bookings come from ``base``;
-    changes arrive in ``landing`` (default ``base``).
+    A micro-batch stores only the newest change of each assignment it holds, in
+    a folder of its own that a replay replaces, so its cost follows the changes
+    and not the bookings.  Readers merge: the latest ChangedAt wins (ties to the
+    higher ChangeID), so a late or re-sent change never overrides a newer one.
+    Changes arrive in ``landing`` (default ``base``).
     """
-    initial = read_bookings(spark, base)
+    schema, _ = TABLES["booking_status_changes"]
+    columns = schema.fieldNames()
+    # Readers find a table even when no change has arrived yet.
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{root}/batch=start")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        version = _batch_version(batch_id)
-        committed = _committed(spark, root)
-        if committed is not None and committed >= version:
-            return  # replayed batch, already applied
-        if committed is None:
-            bookings = initial
-            applied = None
-        else:
-            stored = snapshots.read_snapshot(spark, root, committed)
-            bookings, applied = stored["bookings"], stored["changes"]
-        incoming = batch.select("ChangeID", "AssignmentID", "BookingStatus", "TotalRevenue", "ChangedAt")
-        if applied is not None:
-            incoming = incoming.unionByName(applied.select(*incoming.columns))
-        current = materialize(latest_changes(incoming))
-        snapshots.publish_snapshot(spark, root, {
-            "bookings": apply_changes(bookings, current),
-            "changes": current.select("ChangeID", "AssignmentID", "BookingStatus", "TotalRevenue", "ChangedAt"),
-        }, snapshot_id=version)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        latest_changes(batch).select(*columns).write.mode("overwrite").parquet(f"{root}/batch={_batch_version(batch_id)}")
 
     query = (
         read_stream(spark, landing or base, "booking_status_changes", max_files_per_trigger)
-        .writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+        .writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     run_until_drained(query)
-    if _committed(spark, root) is None:
-        return initial
-    return snapshots.read_snapshot(spark, root)["bookings"]
+    stored = spark.read.schema(schema).parquet(root).select(*columns)
+    return apply_changes(read_bookings(spark, base), latest_changes(stored))
 
 
-def stream_apply_booking_changes(spark: SparkSession, base: str) -> DataFrame:
-    """Stored bookings after the whole change feed was applied as a stream."""
-    run = warehouse_path(spark, "streams", "booking_changes", new_run_id())
+def stream_apply_booking_changes(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    """Bookings after the whole change feed was applied as a stream; a call with an earlier ``run`` folder resumes it."""
+    run = run or warehouse_path(spark, "streams", "booking_changes", new_run_id())
     return stream_apply_booking_changes_to(spark, base, f"{run}/store", f"{run}/checkpoint")
 
 
@@ -199,7 +184,7 @@ def overall_from_agent_counters(spark: SparkSession, agents: DataFrame, root: st
     return overall_stats_from_counters(agents, as_counters)
 
 
-def incremental_overall_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Overall agent statistics maintained from the assignment and booking streams."""
-    run = warehouse_path(spark, "streams", "overall_stats", new_run_id())
+def incremental_overall_stats(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    """Overall agent statistics kept from the assignment and booking streams; an earlier ``run`` folder resumes."""
+    run = run or warehouse_path(spark, "streams", "overall_stats", new_run_id())
     return incremental_overall_stats_to(spark, base, f"{run}/store", f"{run}/checkpoint")

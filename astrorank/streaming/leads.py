@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from astrorank.operators.materialize import materialize
 from astrorank.operators.ranking import ScoreBook
 from astrorank.plans.maintenance import publish_stats
 from astrorank.plans.routing import top_routes
@@ -48,9 +49,9 @@ def dedupe_lead_stream_to(spark: SparkSession, landing: str, out: str, checkpoin
     return spark.read.schema(LEADS).parquet(out)
 
 
-def dedupe_lead_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Each incoming lead once, streamed into a sink with its state in the checkpoint."""
-    run = warehouse_path(spark, "streams", "unique_leads", new_run_id())
+def dedupe_lead_stream(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    """Each incoming lead once, streamed into a sink; a call with an earlier ``run`` folder resumes it."""
+    run = run or warehouse_path(spark, "streams", "unique_leads", new_run_id())
     return dedupe_lead_stream_to(spark, base, f"{run}/sink", f"{run}/checkpoint")
 
 
@@ -91,7 +92,8 @@ def route_leads_stream_to(spark: SparkSession, base: str, stats_root: str, out:
     latest = _LatestBook(spark, read_agents(spark, base), stats_root)
 
     def route_batch(batch: DataFrame, batch_id: int) -> None:
-        routes = top_routes(latest.get(), batch, k).select(*ROUTE_COLUMNS)
+        # Routing reads the leads several times; stored once, they pass the stateful de-duplication once.
+        routes = top_routes(latest.get(), materialize(batch), k).select(*ROUTE_COLUMNS)
         routes.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id:012d}")
 
     stream = unique_leads(read_stream(spark, landing or base, "leads", max_files_per_trigger))
@@ -109,8 +111,11 @@ def read_routes(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out).select(*ROUTE_COLUMNS)
 
 
-def route_leads_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Publish statistics from the history, then route the lead stream to each lead's best three agents."""
-    run = warehouse_path(spark, "streams", "routes", new_run_id())
+def route_leads_stream(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
+    """Publish statistics from the history, then route the lead stream to each lead's best three agents.
+
+    A call with an earlier ``run`` folder routes only the leads that are new since.
+    """
+    run = run or warehouse_path(spark, "streams", "routes", new_run_id())
     publish_stats(spark, History.read(spark, base), f"{run}/stats")
     return route_leads_stream_to(spark, base, f"{run}/stats", f"{run}/sink", f"{run}/checkpoint")

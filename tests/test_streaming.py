@@ -95,3 +95,22 @@ def test_incremental_stats_with_bookings_before_assignments(spark, small, scratc
     release(a_files[2:], scratch_dir, "assignment_history")
     result = streamed_bookings.incremental_overall_stats_to(spark, small, root, ck, 1, landing=scratch_dir)
     assert same(result, statistics.overall_stats(spark, small))
+
+
+def test_jobs_resume_from_their_run_folder(spark, small, scratch_dir):
+    run = f"{scratch_dir}/run"
+    first = streamed_bookings.stream_apply_booking_changes(spark, small, run).collect()
+    stored = set(os.listdir(f"{run}/store"))
+    again = streamed_bookings.stream_apply_booking_changes(spark, small, run).collect()
+    assert len(stored) > 1 and set(os.listdir(f"{run}/store")) == stored   # nothing is read a second time
+    assert sorted(map(str, again)) == sorted(map(str, first))
+
+
+def test_failed_replacement_keeps_the_old_table(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    t.replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="made to fail"):
+        t.replace_table(spark.range(5).where(F.raise_error(F.lit("made to fail")).isNull()), path)
+    assert spark.read.parquet(path).count() == 3
+    t.replace_table(spark.read.parquet(path).where("id > 0"), path)
+    assert spark.read.parquet(path).count() == 2
