@@ -1,15 +1,12 @@
-"""Text quality by the perplexity of an interpolated modified Kneser-Ney model.
+"""Text quality by perplexity under two interpolated modified Kneser-Ney models.
 
-The model predicts each character of a text from the ``WIDTH - 1`` before it and
-is trained on trusted documents only.  Characters are folded into 64 classes
-(each ASCII letter by case, digits, common punctuation, other symbols, and
-groups of the bytes of other letters), so the number of different n-grams is
-bounded by ``64 ** WIDTH`` however much text is counted.
-
-Counts of all trusted text are gathered by n-gram, joined with the counts of
-their contexts and of their shorter n-grams, and turned into one probability for
-each n-gram.  That table is small enough for every executor, so the join of the
-documents' n-grams with it needs no shuffle.
+Both are trained on trusted documents only, and a text has to be ordinary under
+both.  The word model (``wordmodel``) knows every word n-gram of all trusted text
+and tells unusual words and phrases.  The character model predicts each character
+from the ``WIDTH - 1`` before it and tells unusual spelling, also of words that no
+trusted text has.  Its characters are folded into 64 classes (each ASCII letter by
+case, digits, common punctuation, other symbols, and groups of the bytes of other
+letters), so it has at most ``64 ** WIDTH`` n-grams and fits every executor.
 
 What counts as ordinary perplexity differs by language and, as any average does,
 varies more in short texts.  A text's *deviation* is therefore its distance from
@@ -30,6 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from astrorank.llm import wordmodel
 from astrorank.llm.bytetext import own_positions, pieces, summed, windows
 from astrorank.operators.broadcast import broadcast_if_small
 from astrorank.operators.materialize import materialize
@@ -148,40 +146,51 @@ def bits_per_character(spark: SparkSession, model: CharacterModel, text: Column)
     return score(text)
 
 
+def _deviations(scores: DataFrame, known: DataFrame, bits: str) -> tuple[DataFrame, Column]:
+    """``scores`` with the deviation of ``bits`` as ``<bits>_deviation``, and whether it is inside the bounds drawn from ``known``."""
+    name, bounds = f"{bits}_deviation", f"{bits}_bounds"
+    middle = known.groupBy("_lang").agg(F.percentile_approx(bits, 0.5, 10000).alias("median"))
+    overall = known.agg(F.percentile_approx(bits, 0.5, 10000).alias("all_median"))
+
+    def deviation(rows: DataFrame) -> DataFrame:
+        median = F.coalesce("median", overall.select("all_median").scalar())
+        return rows.join(middle, "_lang", "left").withColumn(name, (F.col(bits) - median) * F.sqrt("_size")).drop("median")
+
+    measured = deviation(known)
+    limits = F.percentile_approx(name, list(QUANTILES), 10000)
+    own, every = measured.groupBy("_lang").agg(limits.alias(bounds)), measured.agg(limits.alias(bounds))
+    limits = F.coalesce(bounds, every.select(bounds).scalar())
+    inside = F.coalesce(F.col(name).between(limits[0], limits[1]), F.col(name).isNull())
+    return deviation(scores).join(own, "_lang", "left"), inside
+
+
 def classify(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",
              lang: str = "lang") -> DataFrame:
-    """One row ``(key, lang, bits, perplexity, deviation, keep)`` for each document.
+    """One row ``(key, lang, bits, perplexity, deviation, word_bits, word_deviation, keep)`` for each document.
 
-    ``trusted`` holds the ``key`` of the documents known to be good; the model
-    and the bounds are drawn from all of them.  ``keep`` is false outside the
-    bounds of the document's language, and for null and empty texts.  A language
+    ``trusted`` holds the ``key`` of the documents known to be good; the models
+    and the bounds are drawn from all of them.  ``keep`` is false outside either
+    model's bounds of the document's language, and for null and empty texts.  A language
     without trusted documents (null counts as a language) has the bounds of all
     trusted documents together; without any, every text is kept.
     """
     spark = docs.sparkSession
     good = trusted.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
-    model = train(docs.join(broadcast_if_small(good), key, "left_semi"), text)
+    texts = docs.select(key, F.xxhash64(key, text).alias("doc"), F.col(text).alias("text"))
+    known = texts.join(broadcast_if_small(good), key, "left_semi")
+    model = train(known)
+    words = wordmodel.measured(texts, known)
     scores = materialize(docs.select(
         key, F.coalesce(F.col(lang), F.lit("")).alias("_lang"), F.col(lang).alias("lang"),
-        F.length(text).alias("_size"), bits_per_character(spark, model, F.col(text)).alias("bits")))
+        F.length(text).alias("_size"), bits_per_character(spark, model, F.col(text)).alias("bits"),
+        F.xxhash64(key, text).alias("doc")).join(words, "doc", "left").drop("doc"))
     known = scores.join(good, key, "left_semi").where(F.col("bits").isNotNull())
-    # Grouping by (language) and by () gives each language's figures and those of all together.
-    middle = known.groupBy("_lang").agg(F.percentile_approx("bits", 0.5, 10000).alias("median"))
-    overall = known.agg(F.percentile_approx("bits", 0.5, 10000).alias("all_median"))
-
-    def deviation(rows: DataFrame) -> DataFrame:
-        median = F.coalesce("median", overall.select("all_median").scalar())
-        return rows.join(middle, "_lang", "left").withColumn(
-            "deviation", (F.col("bits") - median) * F.sqrt("_size"))
-
-    measured = deviation(known)
-    bounds = F.percentile_approx("deviation", list(QUANTILES), 10000)
-    own, every = measured.groupBy("_lang").agg(bounds.alias("bounds")), measured.agg(bounds.alias("bounds"))
-    limits = F.coalesce("bounds", every.select("bounds").scalar())
-    inside = F.coalesce(F.col("deviation").between(limits[0], limits[1]), F.col("deviation").isNull())
-    return deviation(scores).join(own, "_lang", "left").select(
-        key, "lang", "bits", F.pow(F.lit(2.0), "bits").alias("perplexity"), "deviation",
-        (F.col("bits").isNotNull() & inside).alias("keep"))
+    scores, usual_spelling = _deviations(scores, known, "bits")
+    scores, usual_words = _deviations(scores, known, "word_bits")
+    return scores.select(
+        key, "lang", "bits", F.pow(F.lit(2.0), "bits").alias("perplexity"), F.col("bits_deviation").alias("deviation"),
+        "word_bits", F.col("word_bits_deviation").alias("word_deviation"),
+        (F.col("bits").isNotNull() & usual_spelling & usual_words).alias("keep"))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
