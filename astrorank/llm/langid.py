@@ -16,7 +16,7 @@ scoring a text is a table lookup per byte.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +30,6 @@ from astrorank.sources.tables import table_path
 ORDER = 3
 LEAD = b"\n" * ORDER
 ROWS_PER_LANGUAGE = 1000    # labelled documents each language's tree is grown from, at most
-BYTES_PER_ROW = 1 << 16     # of a very long training document, the bytes that are counted
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -47,7 +46,7 @@ class ContextTree:
     counts: list[np.ndarray]
 
     @classmethod
-    def grow(cls, texts: list[bytes]) -> "ContextTree":
+    def grow(cls, texts: Iterable[bytes]) -> "ContextTree":
         found = []
         for data, starts, _ in pieces(texts, LEAD):
             w = windows(data, ORDER + 1, 8)[own_positions(len(data), starts, ORDER)]
@@ -132,16 +131,16 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     """Grow one context tree for each value of ``lang`` from a bounded sample of labelled rows.
 
     At most ``rows_per_language`` documents a language, picked by a hash of
-    ``key``; null languages and null texts are left out.
+    ``key``, are counted whole; null languages and null texts are left out.
     """
     pick = Window.partitionBy("lang").orderBy("_h", "_k")
     rows = (labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
             .select(F.col(lang).alias("lang"), F.xxhash64(key).alias("_h"), F.col(key).alias("_k"),
-                    F.substring(text, 1, BYTES_PER_ROW).alias("text"))
+                    F.col(text).alias("text"))
             .withColumn("_n", F.row_number().over(pick)).where(F.col("_n") <= rows_per_language))
 
     def grow(part: pd.DataFrame) -> pd.DataFrame:
-        tree = ContextTree.grow([_bytes(t) for t in part["text"]])
+        tree = ContextTree.grow(map(_bytes, part["text"]))
         return pd.DataFrame({"lang": part["lang"].iloc[0], "depth": range(ORDER + 1),
                              "seen": [k.tobytes() for k in tree.seen],
                              "counts": [c.astype(np.float64).tobytes() for c in tree.counts]})

@@ -141,6 +141,12 @@ def test_language_of_held_out_texts(spark):
     assert langid.train(train.limit(0)).predict(pd.Series(["text"]))["lang_pred"].tolist() == ["und"]
 
 
+def test_language_is_learned_from_the_end_of_long_texts_too(spark):
+    rows = [(0, "ab ba " * 12000, "xx"), (1, "ab ba " * 12000 + "qu uq " * 12000, "yy")]
+    model = langid.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict(pd.Series(["qu uq qu uq"]))["lang_pred"].tolist() == ["yy"]
+
+
 def test_context_tree_lengths_are_those_of_a_distribution():
     tree = langid.ContextTree.grow([b"abracadabra abracadabra"])
     after = np.uint32(int.from_bytes(b"abr", "big") << 8) + np.arange(256, dtype=np.uint32)
