@@ -160,7 +160,8 @@ def search(queries: DataFrame, candidates: DataFrame, k: int = 10, sample_rows:
 
     Both inputs hold ``(vec_id, vector)`` with complete vectors.  The router is
     fitted on at most ``sample_rows`` candidates of the most common vector
-    length; every candidate is indexed.  A query never finds its own id, equal
+    length, and every candidate of that length is indexed.  Vectors of other lengths
+    take no part, neither as queries nor as candidates.  A query never finds its own id, equal
     distances go to the smaller id, and repeated vectors are all found.  With
     few candidates there is one part and the search is exact.  Empty inputs
     give an empty result.
