@@ -15,13 +15,12 @@ scoring a text is a table lookup per byte.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from astrorank.llm.bytetext import own_positions, pieces, summed, windows
@@ -29,15 +28,24 @@ from astrorank.sources.tables import table_path
 
 ORDER = 3
 LEAD = b"\n" * ORDER
-ROWS_PER_LANGUAGE = 1000    # labelled documents each language's tree is grown from, at most
+ROWS_PER_LANGUAGE = 1000    # labelled documents each language's tree is grown from, on average over samples
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _bytes(text: str | None) -> bytes:
     return text.lower().encode("utf-8", "replace") if text else b""
 
 
+def window_counts(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows of ``ORDER + 1`` bytes in some texts and how often each occurs."""
+    found = [(np.empty(0, np.uint32), np.empty(0, np.int64))]
+    for data, starts, _ in pieces(texts, LEAD):
+        w = windows(data, ORDER + 1, 8)[own_positions(len(data), starts, ORDER)]
+        found.append(np.unique(w, return_counts=True))
+    keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class ContextTree:
     """One language's counts: for each order, the windows seen and how often, sorted."""
@@ -46,13 +54,8 @@ class ContextTree:
     counts: list[np.ndarray]
 
     @classmethod
-    def grow(cls, texts: Iterable[bytes]) -> "ContextTree":
-        found = []
-        for data, starts, _ in pieces(texts, LEAD):
-            w = windows(data, ORDER + 1, 8)[own_positions(len(data), starts, ORDER)]
-            found.append(np.unique(w, return_counts=True))
-        keys = np.concatenate([k for k, _ in found])
-        times = np.concatenate([n for _, n in found])
+    def of(cls, keys: np.ndarray, times: np.ndarray) -> "ContextTree":
+        """From the distinct windows of ``ORDER + 1`` bytes and how often each was seen."""
         seen, counts = [], []
         for order in range(ORDER + 1):
             part = keys & np.uint32((1 << 8 * (order + 1)) - 1)
@@ -61,6 +64,10 @@ class ContextTree:
             counts.append(np.bincount(place, times))
         return cls(seen, counts)
 
+    @classmethod
+    def grow(cls, texts: Iterable[bytes]) -> "ContextTree":
+        return cls.of(*window_counts(texts))
+
     def code_lengths(self, w: np.ndarray) -> np.ndarray:
         """Bits to code the last byte of each window after the bytes before it."""
         bits, open_ = np.zeros(len(w)), np.ones(len(w), bool)
@@ -111,7 +118,7 @@ class LanguageModel:
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """``lang_pred`` and ``score`` (the winner's posterior probability) for each text."""
-        readable = np.array([bool(t) and LETTER.search(t) is not None for t in texts], bool)
+        readable = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
         if not self.languages or not readable.any():
             return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": np.zeros(len(texts))})
         total = np.zeros((len(texts), len(self.languages)))
@@ -130,31 +137,34 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
           rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Grow one context tree for each value of ``lang`` from a bounded sample of labelled rows.
 
-    At most ``rows_per_language`` documents a language, picked by a hash of
-    ``key``, are counted whole; null languages and null texts are left out.
+    About ``rows_per_language`` documents a language are counted whole, all of them where there are
+    fewer.  A hash of ``key`` and text picks them, so the sample doesn't depend on the order of rows.
+    Null languages and null texts are left out.  Tasks count the byte windows of
+    their own documents; only counts are sent on, never texts.
     """
-    pick = Window.partitionBy("lang").orderBy("_h", "_k")
-    rows = (labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
-            .select(F.col(lang).alias("lang"), F.xxhash64(key).alias("_h"), F.col(key).alias("_k"),
-                    F.col(text).alias("text"))
-            .withColumn("_n", F.row_number().over(pick)).where(F.col("_n") <= rows_per_language))
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(key).alias("key"), F.col(text).alias("text")).where("lang is not null")
+    shares = {r["lang"]: min(1.0, rows_per_language / r["count"]) for r in rows.groupBy("lang").count().collect()}
+    if not shares:
+        return LanguageModel.of({})
+    share = F.create_map(*[F.lit(v) for pair in shares.items() for v in pair])[F.col("lang")]
+    picked = rows.where((F.length("text") > 0) & (F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)) < share * (1 << 30)))
 
-    def grow(part: pd.DataFrame) -> pd.DataFrame:
-        tree = ContextTree.grow(map(_bytes, part["text"]))
-        return pd.DataFrame({"lang": part["lang"].iloc[0], "depth": range(ORDER + 1),
-                             "seen": [k.tobytes() for k in tree.seen],
-                             "counts": [c.astype(np.float64).tobytes() for c in tree.counts]})
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, texts in batch.groupby("lang")["text"]:
+                keys, times = window_counts(map(_bytes, texts))
+                yield pd.DataFrame({"lang": name, "window": keys.astype(np.int64), "times": times})
 
-    levels: dict[str, list] = {}
-    grown = rows.select("lang", "text").groupBy("lang").applyInPandas(grow, "lang string, depth int, seen binary, counts binary")
-    for r in sorted(grown.collect(), key=lambda r: (r["lang"], r["depth"])):
-        levels.setdefault(r["lang"], []).append((np.frombuffer(r["seen"], np.uint32), np.frombuffer(r["counts"], np.float64)))
-    return LanguageModel.of({n: ContextTree([k for k, _ in v], [c for _, c in v]) for n, v in levels.items()})
+    found = (picked.select("lang", "text").mapInPandas(count, "lang string, window long, times long")
+             .groupBy("lang", "window").agg(F.sum("times").alias("times")).toArrow().to_pandas())
+    return LanguageModel.of({name: ContextTree.of(part["window"].to_numpy().astype(np.uint32), part["times"].to_numpy(np.float64))
+                             for name, part in found.groupby("lang")})
 
 
 def predicted(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """A struct column ``(lang_pred, score)``: the language of each whole text.
 
+    Of languages with equally short codes, the first in the alphabet wins.
     A text that is null or has no letter gets ``und`` and score 0; so does every
     text when nothing was learned.
     """

@@ -52,6 +52,31 @@ class PieceVocabulary:
         raw = {i: bytes([b]) for b, i in self.bytes.items()}
         self.plain = [raw.get(i, b"" if special[i] else t.replace(GAP, " ").encode()) for i, t in enumerate(self.text)]
 
+        self._tabulate_splits()
+
+    def _tabulate_splits(self) -> None:
+        """For each pair of pieces whose joined text is a piece, its merge order; and each piece's last merge."""
+        order = {t: n + 1 if len(t) > 1 else 0 for n, (t, _) in enumerate(sorted(self.rank.items(), key=lambda item: item[1]))}
+        pairs, joined = [], []
+        # Which two pieces a piece is merged from: the split whose parts can stand side by side until then.
+        self.order = np.zeros(self.size + 1, np.int64)
+        self.halves = np.full((self.size + 1, 2), -1)
+        for text, (_, i) in self.rank.items():
+            self.order[i] = order[text]
+            for cut in range(1, len(text)):
+                a, b = self.rank.get(text[:cut]), self.rank.get(text[cut:])
+                if a and b:
+                    pairs.append(a[1] * (self.size + 1) + b[1])
+                    joined.append(order[text])
+        by_pair = np.argsort(pairs, kind="stable")
+        self.pairs, self.joined = np.array(pairs, np.int64)[by_pair], np.array(joined, np.int64)[by_pair]
+        self.whole = np.zeros(self.size + 1, bool)       # pieces that merging their own text arrives at
+        for text, (_, i) in sorted(self.rank.items(), key=lambda item: len(item[0])):
+            parts = self.merged(text)
+            self.whole[i] = len(parts) == 1
+            if len(text) > 1 and self.whole[i]:
+                self.halves[i] = [self.rank[p][1] for p in self.last_merge]
+
     def merged(self, text: str) -> list[str]:
         """The pieces that merging the best-ranked neighbours, leftmost first, leaves of a short text."""
         parts = list(text)
@@ -60,9 +85,42 @@ class PieceVocabulary:
             if not joined:
                 break
             _, i = min(joined)
+            self.last_merge = parts[i:i + 2]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging the joined text of two pieces leaves just these two, for many pairs at once.
+
+        Undoes the merges of both pieces from the last one back.  If at some moment the
+        two parts that touch would have merged before the next merge of either, they don't stay apart.
+        Where equal parts touch, as in a run of one sign, what merges depends on what stands further
+        left; these few pairs are merged from their characters.
+        """
+        good = self.whole[left] & self.whole[right]
+        at = np.flatnonzero(good)
+        a, b = left[at], right[at]
+        until = np.full(len(at), np.iinfo(np.int64).max)     # merges from this one on come too late to join the two
+        equal = [np.empty(0, np.int64)]
+        while len(at):
+            equal.append(at[a == b])
+            code = a * (self.size + 1) + b
+            place = np.minimum(np.searchsorted(self.pairs, code), len(self.pairs) - 1)
+            joins = (self.pairs[place] == code) & (self.joined[place] < until)
+            good[at[joins]] = False
+            # Of equal merges the left one comes first, so the right one is undone first.
+            first, second = self.order[a], self.order[b]
+            go = ~joins & ((first > 0) | (second > 0))
+            at, a, b, first, second = at[go], a[go], b[go], first[go], second[go]
+            undo = first > second
+            # The touching pair stands to the right of the left piece's merges and to the left of the right one's.
+            until = np.where(undo, first, second + 1)
+            a, b = np.where(undo, self.halves[a, 1], a), np.where(undo, b, self.halves[b, 0])
+        for i in np.unique(np.concatenate(equal)).tolist():
+            pair = [self.text[left[i]], self.text[right[i]]]
+            good[i] = self.merged("".join(pair)) == pair
+        return good
+
 
 def _blocks(words: list[str]) -> Iterator[list[str]]:
     """The words in runs of bounded length, so that matching them takes bounded memory."""
@@ -117,11 +175,9 @@ class SuffixMatcher:
         new = code[(place == len(self.pairs)) | (self.pairs[np.minimum(place, len(self.pairs) - 1)] != code)] \
             if len(self.pairs) else code
         if len(new):
-            v, found = self.vocabulary, np.ones(len(new), bool)
-            for i, (a, b) in enumerate(zip(*divmod(new, self.free + 1))):
-                if b != self.free:
-                    want = [v.text[b]] if a == self.free else [v.text[a], v.text[b]]
-                    found[i] = v.merged("".join(want)) == want
+            v, (a, b) = self.vocabulary, divmod(new, self.free + 1)
+            found, both = (b == self.free) | v.whole[b], (a != self.free) & (b != self.free)
+            found[both] = v.stay_apart(a[both], b[both])
             order = np.argsort(np.concatenate([self.pairs, new]), kind="stable")
             self.pairs = np.concatenate([self.pairs, new])[order]
             self.allowed = np.concatenate([self.allowed, found])[order]
@@ -155,18 +211,23 @@ class SuffixMatcher:
 
     def _paths(self, codes: np.ndarray, begin: np.ndarray, size: np.ndarray, reached: np.ndarray,
                came: np.ndarray) -> list[bytes]:
-        v, out = self.vocabulary, []
-        for b, n in zip(begin.tolist(), size.tolist()):
-            at, path = b + n, []
-            while at > b:
-                p, s = int(reached[at]), int(came[at])
-                if p == self.free:
-                    raw = chr(codes[s]).encode("utf-8", "replace")
-                    path.extend([v.bytes[x] for x in reversed(raw)] if v.bytes else [v.unknown])
-                else:
-                    path.append(p)
-                at = s
-            out.append(np.array(path[::-1], "<u4").tobytes())
+        v, ends = self.vocabulary, begin + size
+        at, stop, visited = ends, begin, [np.empty(0, np.int64)]
+        while len(at := at[more := at > stop]):
+            visited.append(at)
+            at, stop = came[at], stop[more]
+        on_path = np.sort(np.concatenate(visited))
+        found = reached[on_path]
+        packed = found.astype("<u4").tobytes()
+        first, last = np.searchsorted(on_path, begin, side="right"), np.searchsorted(on_path, ends, side="right")
+        out = [packed[4 * a:4 * b] for a, b in zip(first.tolist(), last.tolist())]
+        # Words with characters that have no piece: these characters are written as bytes.
+        bare = on_path[found == self.free] - 1
+        for w in np.unique(np.searchsorted(begin, bare, side="right") - 1).tolist():
+            ids = []
+            for end, p in zip(on_path[first[w]:last[w]].tolist(), found[first[w]:last[w]].tolist()):
+                ids += [p] if p != self.free else [v.bytes[x] for x in chr(codes[end - 1]).encode("utf-8", "replace")] if v.bytes else [v.unknown]
+            out[w] = np.array(ids, "<u4").tobytes()
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -212,6 +273,7 @@ def encoded(docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "tex
                 ids = matcher.encode(texts)
                 yield pd.DataFrame({"key": rows["key"], "n_pieces": [len(i) // 4 for i in ids], "ids": ids,
                                     "restored": [matcher.decode(i) == t for i, t in zip(ids, texts)]})
+        matcher.known.clear()   # other tasks of this process need the memory
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(

@@ -57,7 +57,6 @@ class StretchEncoder(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True   # strings that name control tokens are ordinary text
         self.vocabulary = self.tokenizer.model
         self.type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.code = "H" if self.type is np.uint16 else "I"
@@ -93,7 +92,8 @@ def write_tokens(docs: DataFrame, path: str, definition: str, key: str = "doc_id
                  end_id: int = END_ID) -> None:
     """Encode every document and store the ids in rising ``key`` order, each followed by ``end_id``.
 
-    ``definition`` is the tokenizer's JSON text.  A null text counts as empty
+    ``definition`` is the tokenizer's JSON text.  A string that names a control token
+    gets that token's id, as in the tokenizer's plain call.  A null text counts as empty
     and leaves just the end id.  Rows without a key cannot be addressed and are
     left out; rows that share a key are all stored.  Without rows, the stored
     corpus is empty.

@@ -1,5 +1,6 @@
 """Text operators against brute force, exact round trips and held-out accuracy."""
 
+import itertools
 import os
 import re
 import zlib
@@ -41,7 +42,6 @@ def test_token_file_gives_back_every_document(spark, scratch_dir):
     path, definition = f"{scratch_dir}/tokens", open(vocabulary("byte_bpe_50k.json"), encoding="utf-8").read()
     tokenfile.write_tokens(docs(spark, ODD).repartition(3), path, definition)
     plain, start = Tokenizer.from_str(definition), 0
-    plain.encode_special_tokens = True
     got = tokenfile.read_tokens(spark, path).withColumn("crc", F.crc32("ids")).orderBy("doc_id").collect()
     assert len(got) == len(ODD)
     for row, text in zip(got, ODD):
@@ -55,7 +55,6 @@ def test_stretch_encoder_equals_the_plain_tokenizer():
 
     definition = open(vocabulary("byte_bpe_50k.json"), encoding="utf-8").read()
     coder, plain, rng = tokenfile.StretchEncoder(definition), Tokenizer.from_str(definition), np.random.default_rng(5)
-    plain.encode_special_tokens = True
     signs = list(" \n\tabS's,.<|>1\u00b2\u00e9\u00d7\u024f\u0250\u00df\u0130\u3000\u65e5_-`\u00aa\u0301")
     for size in rng.integers(0, 15, 3000):
         text = "".join(rng.choice(signs, size))   # random characters, made up for the test
@@ -73,6 +72,17 @@ def test_pieces_equal_the_reference_encoder_and_decode_exactly(spark):
         assert np.frombuffer(row.ids, "<u4").tolist() == plain.encode(text) and row.restored
 
 
+def test_pieces_that_stay_apart_are_those_that_merging_leaves():
+    v, rng = pieces.PieceVocabulary(pieces.model_bytes()), np.random.default_rng(6)
+    ids = np.array([i for _, i in v.rank.values()])
+    short = ids[[len(v.text[i]) < 4 for i in ids]]
+    left, right = np.append(rng.choice(ids, 5000), rng.choice(short, 15000)), np.append(rng.choice(ids, 5000), rng.choice(short, 15000))
+    inner = [pair for t in list(v.rank)[::5] for pair in itertools.pairwise(v.merged(t + t[:2]))]
+    left, right = np.append(left, [v.rank[a][1] for a, b in inner if a in v.rank and b in v.rank]), np.append(right, [v.rank[b][1] for a, b in inner if a in v.rank and b in v.rank])
+    want = [v.merged(v.text[a] + v.text[b]) == [v.text[a], v.text[b]] for a, b in zip(left, right)]
+    assert v.stay_apart(left, right).tolist() == want
+
+
 def components_by_brute_force(texts, width, percent):
     def shingles(t):
         w = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -108,6 +118,32 @@ def test_later_copies_of_line_runs_go(spark):
     assert got == {0: (texts[0], 0), 1: ("new text here\nends", 3), 2: (texts[2], 0), 3: (None, 0), 4: ("", 0), 5: ("", 3), 6: ("", 2)}
 
 
+def kept_lines(texts, least):
+    """Each text without its lines that lie in a run of ``least`` characters or more found earlier, by comparing all runs."""
+    seen, out = set(), []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(lines[a:b])
+                if sum(map(len, run)) + len(run) >= least and run in seen:
+                    gone.update(range(a, b))
+                seen.add(run)
+        out.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+    return out
+
+
+def test_maximal_repeated_runs_go_as_by_comparing_all_runs(spark):
+    rng = np.random.default_rng(11)
+    lines = ["", "a", "bb", "nine char", "nine more", "a line of nineteen", "a line of twenty two ch"]     # made up for the test
+    texts = ["\n".join(rng.choice(lines, n)) for n in rng.integers(1, 9, 60)]
+    texts += ["first nine\nsecond 9\nthird 9 c", "new\nfirst nine\nsecond 9\nthird 9 c\nend", "quite a long line here\nx\ny", "other\nquite a long line here\nx\ny\nz"]
+    table = docs(spark, texts).withColumns({"_cuts": F.lit(1), "cuts": F.lit(2), "doc": F.lit(3)})
+    got = {r.doc_id: r.text for r in linededup.without_repeated_lines(table).collect()}
+    assert [got[i] for i in range(len(texts))] == kept_lines(texts, linededup.MIN_CHARACTERS)
+    assert linededup.without_repeated_lines(table.limit(0)).count() == 0
+
+
 def test_mix_moves_shortages_to_siblings_first(spark):
     rows = [(i, "w " * 10, lang, source, None) for i, (lang, source) in enumerate(
         [("en", "a")] * 300 + [("en", "b")] * 20 + [("de", "c")] * 300 + [(None, None)] * 5)]
@@ -135,8 +171,8 @@ def test_language_of_held_out_texts(spark):
                                   + [(99, None, "xx", "s", 1), (98, "text", None, "s", 1)], DOCS)
     model = langid.train(train)
     tests = [written(lang, 5, 100 + i) for lang in LANGUAGES for i in range(10)]
-    got = model.predict(pd.Series([*tests, None, "", "12 34 !?"]))
-    assert got["lang_pred"].tolist() == ["xx"] * 10 + ["yy"] * 10 + ["und"] * 3
+    got = model.predict(pd.Series([*tests, None, "", "12 34 !?", "\u00bd \u00b2"]))
+    assert got["lang_pred"].tolist() == ["xx"] * 10 + ["yy"] * 10 + ["und"] * 4
     assert got["score"].between(0, 1).all()
     assert langid.train(train.limit(0)).predict(pd.Series(["text"]))["lang_pred"].tolist() == ["und"]
 
