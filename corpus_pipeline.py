@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, folder of tables)`` and returns the documents it
 keeps; all but the last keep the columns of ``documents``.  ``run`` stores each
 stage's result as Parquet and hands the stored table to the next one.
+
+Repeated rows are treated alike until near-duplicates are dropped, where one of them stays.
+An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -38,10 +41,17 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id stays."""
-    groups = jaccard.similar_documents(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near-duplicates, the document with the smallest id stays.
+
+    Where ids are null or repeated, rows are numbered instead, and one row of each group
+    stays.  So a row goes only for its own text, and of identical rows one stays.
+    """
+    columns, key = docs.columns, "doc_id"
+    if docs.groupBy(key).count().where("count > 1 or doc_id is null").take(1):
+        docs, key = materialize(docs.distinct().withColumn("row_number", F.monotonically_increasing_id())), "row_number"
+    groups = jaccard.similar_documents(docs, key=key)
+    copies = groups.where(F.col(key) != F.col("component_id")).select(key)
+    return docs.join(copies, key, "left_anti").select(*columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
