@@ -175,7 +175,8 @@ def predicted(spark: SparkSession, model: LanguageModel, text: Column) -> Column
         for texts in batches:
             yield shared.value.predict(texts)
 
-    return predict(text)
+    # Otherwise a filter on the result would have it worked out a second time.
+    return predict.asNondeterministic()(text)
 
 
 def language_of_documents(spark: SparkSession, base: str) -> DataFrame:
