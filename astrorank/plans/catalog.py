@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from astrorank.plans import learning, loading, maintenance, quality, routing, statistics
 from astrorank.streaming import bookings as streamed_bookings
 from astrorank.streaming import leads as streamed_leads
+from astrorank.streaming import statistics as streamed_statistics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -79,7 +80,9 @@ JOBS: dict[str, Job] = {
     "dedupe_lead_stream": streamed_leads.dedupe_lead_stream,
     "route_leads_stream": streamed_leads.route_leads_stream,
     "stream_apply_booking_changes": streamed_bookings.stream_apply_booking_changes,
-    "incremental_overall_stats": streamed_bookings.incremental_overall_stats,
+    "stream_scoring_stats": streamed_statistics.stream_scoring_stats,
+    "assign_leads_within_capacity": routing.assign_leads_within_capacity,
+    "incremental_overall_stats": streamed_statistics.incremental_overall_stats,
     "conversion_propensity_model": learning.conversion_propensity_model,
     "learn_score_weights": learning.learn_score_weights,
 }

@@ -81,11 +81,16 @@ def publish_stats(spark: SparkSession, history: History, root: str) -> DataFrame
     work_root(spark)
     counters = Counters.from_history(history.agents, history.assignments, history.bookings).materialize()
     tables = _five_tables(counters)
-    snapshot_id = snapshots.publish_snapshot(spark, root, tables)
-    stored = snapshots.read_snapshot(spark, root, snapshot_id)
+    snapshots.publish_snapshot(spark, root, tables)
+    return show_stats(spark, root)
+
+
+def show_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Let this session's views show the latest statistics published below ``root``; returns them stacked."""
+    stored = snapshots.read_snapshot(spark, root)
     for name, table in stored.items():
         table.createOrReplaceTempView(STATS_VIEW.format(name))
-    return stacked_stats(stored["overall"], {d.name: stored[d.name] for d in DIMENSIONS})
+    return stacked_stats(stored["overall"], stored)
 
 
 def publish_scoring_views(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -118,19 +123,26 @@ def stats_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         *[F.col(f"{side}.{c}").alias(f"{name}{c}") for c in figures for side, name in (("b", "Before"), ("a", "After"))])
 
 
-def stats_snapshot_diff(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """What applying the booking changes alters in the published statistics.
+def stats_snapshot_diff(spark: SparkSession, base: str, root: str | None = None, before_id: str | None = None,
+                        after_id: str | None = None) -> DataFrame:
+    """What differs between two published snapshots, or what applying the booking changes alters in the statistics.
+
+    With ``before_id`` and ``after_id``, these two snapshots are compared and nothing is published.
 
     The comparison is stored before the refreshed statistics become the latest,
     so a refresh that moves many agents can be seen before routing uses it.
     """
     root = root or stats_root(spark, base)
+    if before_id and after_id:
+        before, after = (snapshots.read_snapshot(spark, root, i) for i in (before_id, after_id))
+        return stats_changes(stacked_stats(before["overall"], before), stacked_stats(after["overall"], after))
     before = publish_scoring_views(spark, base, root)
     history = History.read(spark, base).with_bookings(applied_bookings(spark, base))
     counters = Counters.from_history(history.agents, history.assignments, history.bookings).materialize()
     tables = {name: materialize(table) for name, table in _five_tables(counters).items()}
     changes = materialize(stats_changes(before, stacked_stats(tables["overall"], tables)))
     snapshots.publish_snapshot(spark, root, tables)
+    show_stats(spark, root)
     return changes
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from astrorank.operators import audits
 from astrorank.operators.history import booked_outcomes
+from astrorank.operators.materialize import materialize
+from astrorank.session import stored_table_path
 from astrorank.sources import tables as t
 
 
@@ -89,13 +91,9 @@ def dimension_value_audit(spark: SparkSession, base: str) -> DataFrame:
 def lead_intake(spark: SparkSession, base: str, valid_out: str | None = None,
                 quarantine_out: str | None = None) -> DataFrame:
     """Each lead once, with a verdict; valid leads and the quarantine are stored as two tables."""
-    from astrorank.session import warehouse_path
-
-    from astrorank.operators.materialize import materialize
-
     verdicts = materialize(audits.lead_verdicts(t.read_leads(spark, base)))
-    valid_out = valid_out or warehouse_path(spark, "tables", "leads_valid")
-    quarantine_out = quarantine_out or warehouse_path(spark, "tables", "leads_quarantine")
+    valid_out = valid_out or stored_table_path(spark, base, "leads_valid")
+    quarantine_out = quarantine_out or stored_table_path(spark, base, "leads_quarantine")
     t.replace_table(verdicts.where("IsValid").drop("IsValid", "Problem"), valid_out)
     t.replace_table(verdicts.where("NOT IsValid"), quarantine_out)
     return verdicts

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from astrorank.functions.columns import agent_name, json_key
 from astrorank.model import DEFAULT_MODEL, DIMENSIONS, RANKING_COLUMNS, ScoringModel
+from astrorank.operators.capacity import assign_within_capacity
 from astrorank.operators.history import booked_outcomes
 from astrorank.operators.materialize import materialize
 from astrorank.operators.ranking import (
     ScoreBook, lead_context_requests, rank_one_lead_by_joins, rank_requests, rank_tied_best,
 )
 from astrorank.operators.stats import Counters
-from astrorank.session import source_key, warehouse_path, work_root
+from astrorank.session import source_key, stored_table_path, warehouse_path, work_root
 from astrorank.sources import snapshots
 from astrorank.sources.schemas import CONTEXT_COLUMNS
 from astrorank.sources.tables import History, read_agents, read_leads, replace_table
@@ -173,18 +174,18 @@ def rank_leads_full(spark: SparkSession, base: str) -> DataFrame:
     key, with hot contexts split (see ``expand_to_leads``).
     """
     book = score_book(spark, base)
-    leads = distinct_leads(read_leads(spark, base)).select(
-        "LeadID", "CustomerName", *CONTEXT_COLUMNS, json_key(*CONTEXT_COLUMNS).alias("ContextKey"))
-    contexts = materialize(leads.select("ContextKey", *CONTEXT_COLUMNS).dropDuplicates(["ContextKey"]))
+    every = read_leads(spark, base).withColumn("ContextKey", json_key(*CONTEXT_COLUMNS))
+    leads = materialize(distinct_leads(every.select("LeadID", "CustomerName", "ContextKey")))
+    contexts = materialize(every.select("ContextKey", *CONTEXT_COLUMNS).distinct())   # copies of a lead share its context
     ranked = rank_requests(contexts, ["ContextKey"], book).select(
         "ContextKey", *[c for c in RANKING_COLUMNS if c != "CustomerName"])
     roster_size = book.agents.count()
-    expanded = expand_to_leads(leads.select("LeadID", "CustomerName", "ContextKey"), ranked, roster_size)
+    expanded = expand_to_leads(leads, ranked, roster_size)
     return expanded.select("LeadID", *RANKING_COLUMNS)
 
 
 def top_routes(book: ScoreBook, leads: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_ROUTES) -> DataFrame:
-    """Best k agents of every distinct lead.
+    """Best k agents of every lead; re-delivered copies of a lead count once.
 
     Agents are ranked once per distinct context and cut to k inside the window;
     the small (context, rank) table then joins the leads on a null-safe context
@@ -198,31 +199,47 @@ def top_routes(book: ScoreBook, leads: DataFrame, k: int, max_broadcast: int = M
     routes = ranked.select(
         json_key(*CONTEXT_COLUMNS).alias("ContextKey"), "AgentRank", "AgentID", "AgentName", "FinalScore",
     )
-    keyed = leads.select("LeadID", "CustomerName", json_key(*CONTEXT_COLUMNS).alias("ContextKey"))
+    keyed = distinct_leads(leads).select("LeadID", "CustomerName", json_key(*CONTEXT_COLUMNS).alias("ContextKey"))
     if contexts.count() * k <= max_broadcast:
         return keyed.join(F.broadcast(routes), "ContextKey").drop("ContextKey")
-    return expand_to_leads(keyed, routes, k).drop("ContextKey")
+    return expand_to_leads(materialize(keyed), routes, k).drop("ContextKey")
 
 
 def top_k_agents_per_lead(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """The best k agents (default 3) of every lead, in rank order."""
     book = score_book(spark, base)
-    leads = distinct_leads(read_leads(spark, base))
-    return top_routes(book, leads, k).select("LeadID", "AgentRank", "AgentID", "AgentName", "FinalScore")
+    return top_routes(book, read_leads(spark, base), k).select("LeadID", "AgentRank", "AgentID", "AgentName", "FinalScore")
 
 
 def best_agent_per_lead(spark: SparkSession, base: str) -> DataFrame:
     """Every lead routed to its single best agent."""
     book = score_book(spark, base)
-    leads = distinct_leads(read_leads(spark, base))
-    return top_routes(book, leads, 1).select("LeadID", "CustomerName", "AgentID", "AgentName", "FinalScore")
+    return top_routes(book, read_leads(spark, base), 1).select("LeadID", "CustomerName", "AgentID", "AgentName", "FinalScore")
+
+
+def assign_leads_within_capacity(spark: SparkSession, base: str, capacity: int | None = None) -> DataFrame:
+    """Every lead with the best agent who has taken fewer than ``capacity`` leads that day.
+
+    So leads don't all go to the same few agents.  By default an agent takes up to
+    twice an even share of the day's leads.
+    """
+    book = score_book(spark, base)
+    leads = materialize(distinct_leads(read_leads(spark, base)).select(
+        "LeadID", "ReceivedAt", json_key(*CONTEXT_COLUMNS).alias("ContextKey"), *CONTEXT_COLUMNS))
+    contexts = materialize(leads.select("ContextKey", *CONTEXT_COLUMNS).distinct().withColumn("ContextId", F.monotonically_increasing_id()))
+    ranked = rank_requests(contexts.drop("ContextKey"), ["ContextId"], book)
+    in_order = F.array_sort(F.collect_list(F.struct("AgentRank", "AgentID", "FinalScore")))
+    rankings = materialize(ranked.groupBy("ContextId").agg(in_order.alias("r")).select(
+        "ContextId", F.col("r.AgentID").alias("Agents"), F.col("r.FinalScore").alias("Scores")))
+    waiting = leads.join(contexts.select("ContextKey", "ContextId"), "ContextKey").select("LeadID", "ReceivedAt", "ContextId")
+    return assign_within_capacity(waiting, rankings, book.vectors().size, capacity)
 
 
 def routing_load_by_agent(spark: SparkSession, base: str) -> DataFrame:
     """How many leads each agent receives when every lead goes to its best agent, and the share."""
-    best = best_agent_per_lead(spark, base)
-    total = distinct_leads(read_leads(spark, base)).select(F.count(F.lit(1))).scalar()
-    return best.groupBy("AgentID").agg(F.count(F.lit(1)).alias("LeadsRouted")).select(
+    loads = materialize(best_agent_per_lead(spark, base).groupBy("AgentID").agg(F.count(F.lit(1)).alias("LeadsRouted")))
+    total = loads.select(F.sum("LeadsRouted")).scalar()
+    return loads.select(
         "AgentID", F.col("LeadsRouted").cast("long").alias("LeadsRouted"),
         (F.col("LeadsRouted").cast("double") / total.cast("double")).alias("Share"),
     )
@@ -232,14 +249,14 @@ def routing_table_for_history_contexts(spark: SparkSession, base: str, out: str
     """Best agent for every complete context in booked history, stored as a lookup table."""
     history = History.read(spark, base)
     book = score_book_from(spark, history)
-    contexts = (
+    contexts = materialize(
         booked_outcomes(history.assignments, history.bookings)
         .select(*CONTEXT_COLUMNS)
         .where(F.greatest(*[F.col(c).isNull() for c in CONTEXT_COLUMNS]) == F.lit(False))
         .distinct()
     )
     table = rank_requests(contexts, CONTEXT_COLUMNS, book, top_k=1).select(*CONTEXT_COLUMNS, "AgentID", "FinalScore")
-    out = out or warehouse_path(spark, "tables", "routing_table")
+    out = out or stored_table_path(spark, base, "routing_table")
     replace_table(table, out)
     return spark.read.parquet(out)
 

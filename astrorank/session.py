@@ -60,6 +60,11 @@ def source_key(base: str) -> str:
     return hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
 
 
+def stored_table_path(spark: SparkSession, base: str, name: str) -> str:
+    """Where a table made from the source folder ``base`` is stored; tables of other sources lie elsewhere."""
+    return warehouse_path(spark, "tables", source_key(base), name)
+
+
 def new_run_id() -> str:
     """A sortable, unique id for a run or snapshot."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

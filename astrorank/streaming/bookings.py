@@ -1,37 +1,18 @@
-"""Streaming upkeep of stored tables: booking change upserts and incremental agent statistics.
+"""Streaming upkeep of the stored bookings.
 
-Both write through ``foreachBatch`` under the micro-batch id, so every batch
-takes effect exactly once.  Booking changes are stored batch by batch and merged
-when read; a replayed batch replaces its own folder.  Statistics are versioned
-snapshots: a batch whose id is already committed does nothing, and a version is
-complete before it is committed, so readers never see a partial table.
+Changes are stored micro-batch by micro-batch and merged when read; a replayed
+batch replaces its own folder, so every batch takes effect exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from astrorank.functions.columns import CANCELLED, CONFIRMED, status_is
 from astrorank.operators.changes import apply_changes, latest_changes
-from astrorank.operators.stats import overall_stats_from_counters
 from astrorank.session import new_run_id, warehouse_path
-from astrorank.sources import snapshots
 from astrorank.sources.schemas import TABLES
-from astrorank.sources.tables import read_agents, read_bookings
-from astrorank.streaming.sources import read_stream, run_until_drained
-
-
-def _batch_version(batch_id: int) -> str:
-    return f"{batch_id:012d}"
-
-
-def _committed(spark: SparkSession, root: str) -> str | None:
-    return snapshots.latest_snapshot_id(spark, root)
+from astrorank.sources.tables import read_bookings
+from astrorank.streaming.sources import batch_version, read_stream, run_until_drained
 
 
 def stream_apply_booking_changes_to(spark: SparkSession, base: str, root: str, checkpoint: str,
@@ -51,7 +32,7 @@ def stream_apply_booking_changes_to(spark: SparkSession, base: str, root: str, c
     spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{root}/batch=start")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        latest_changes(batch).select(*columns).write.mode("overwrite").parquet(f"{root}/batch={_batch_version(batch_id)}")
+        latest_changes(batch).select(*columns).write.mode("overwrite").parquet(f"{root}/batch={batch_version(batch_id)}")
 
     query = (
         read_stream(spark, landing or base, "booking_status_changes", max_files_per_trigger)
@@ -67,124 +48,3 @@ def stream_apply_booking_changes(spark: SparkSession, base: str, run: str | None
     """Bookings after the whole change feed was applied as a stream; a call with an earlier ``run`` folder resumes it."""
     run = run or warehouse_path(spark, "streams", "booking_changes", new_run_id())
     return stream_apply_booking_changes_to(spark, base, f"{run}/store", f"{run}/checkpoint")
-
-
-# Per-assignment state kept by the statistics stream: the agent (once the
-# assignment arrived) and the counters of the booking rows seen so far.
-_STATE_SCHEMA = (
-    "AgentID bigint, HasAssignment boolean, BookingRows bigint, Confirmed bigint, Cancelled bigint, "
-    "RevenueCents bigint, RevenueRows bigint"
-)
-_DELTA_SCHEMA = (
-    "AgentID bigint, Rows bigint, Confirmed bigint, Cancelled bigint, RevenueCents bigint, RevenueRows bigint"
-)
-_COUNTERS = ["BookingRows", "Confirmed", "Cancelled", "RevenueCents", "RevenueRows"]
-
-
-def _contribution(state: dict) -> tuple[int, int, int, int, int]:
-    """What one assignment adds to its agent's overall counters: k rows for k bookings, one if unbooked."""
-    if not state["HasAssignment"]:
-        return (0, 0, 0, 0, 0)
-    rows = state["BookingRows"] if state["BookingRows"] > 0 else 1
-    return (rows, state["Confirmed"], state["Cancelled"], state["RevenueCents"], state["RevenueRows"])
-
-
-def _assignment_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one assignment's new events into its state and emit the change of its agent's counters."""
-    if state.exists:
-        values = state.get
-        old = dict(zip(["AgentID", "HasAssignment", *_COUNTERS], values))
-    else:
-        old = {"AgentID": None, "HasAssignment": False, **{c: 0 for c in _COUNTERS}}
-    new = dict(old)
-    for pdf in batches:
-        assignments = pdf[pdf["Kind"] == "a"]
-        if len(assignments):
-            new["HasAssignment"] = True
-            agent = assignments["AgentID"].iloc[0]
-            new["AgentID"] = None if pd.isna(agent) else int(agent)
-        bookings = pdf[pdf["Kind"] == "b"]
-        for c in _COUNTERS:
-            new[c] = int(new[c] + bookings[c].sum())
-    state.update(tuple(new[c] for c in ["AgentID", "HasAssignment", *_COUNTERS]))
-    before, after = _contribution(old), _contribution(new)
-    rows = []
-    if old["HasAssignment"] and old["AgentID"] is not None:
-        rows.append((old["AgentID"], *[-v for v in before]))
-    if new["HasAssignment"] and new["AgentID"] is not None:
-        rows.append((new["AgentID"], *after))
-    yield pd.DataFrame(rows, columns=["AgentID", "Rows", "Confirmed", "Cancelled", "RevenueCents", "RevenueRows"])
-
-
-def incremental_overall_stats_to(spark: SparkSession, base: str, root: str, checkpoint: str,
-                                 max_files_per_trigger: int | None = None,
-                                 landing: str | None = None) -> DataFrame:
-    """Keep per-agent overall statistics current while assignments and bookings stream in.
-
-    Both streams are tagged and unioned, then grouped by AssignmentID with a
-    per-assignment state in the checkpoint (a booking may arrive before or
-    after its assignment).  Each group emits the change of its agent's
-    counters; each micro-batch adds the summed changes to the stored per-agent
-    counters, and the statistics are derived from them with the batch rules.
-    The roster is read from ``base``; the two streams arrive in ``landing``
-    (default ``base``).
-    """
-    confirmed = status_is("BookingStatus", CONFIRMED)
-    cents = (F.col("TotalRevenue") * F.lit(100)).cast("long")
-    source = landing or base
-    assignments = read_stream(spark, source, "assignment_history", max_files_per_trigger).select(
-        "AssignmentID", "AgentID", F.lit("a").alias("Kind"),
-        *[F.lit(0).cast("long").alias(c) for c in _COUNTERS],
-    )
-    bookings = read_stream(spark, source, "bookings", max_files_per_trigger).select(
-        "AssignmentID", F.lit(None).cast("long").alias("AgentID"), F.lit("b").alias("Kind"),
-        F.lit(1).cast("long").alias("BookingRows"),
-        confirmed.cast("long").alias("Confirmed"),
-        status_is("BookingStatus", CANCELLED).cast("long").alias("Cancelled"),
-        F.when(confirmed & F.col("TotalRevenue").isNotNull(), cents).otherwise(F.lit(0)).cast("long")
-        .alias("RevenueCents"),
-        (confirmed & F.col("TotalRevenue").isNotNull()).cast("long").alias("RevenueRows"),
-    )
-    deltas = assignments.unionByName(bookings).groupBy("AssignmentID").applyInPandasWithState(
-        _assignment_deltas, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout,
-    )
-
-    def add_deltas(batch: DataFrame, batch_id: int) -> None:
-        version = _batch_version(batch_id)
-        committed = _committed(spark, root)
-        if committed is not None and committed >= version:
-            return  # replayed batch, already counted
-        change = batch.groupBy("AgentID").agg(*[F.sum(c).alias(c) for c in
-                                               ["Rows", "Confirmed", "Cancelled", "RevenueCents", "RevenueRows"]])
-        if committed is not None:
-            change = change.unionByName(snapshots.read_snapshot(spark, root, committed)["agent_counters"])
-            change = change.groupBy("AgentID").agg(*[F.sum(c).alias(c) for c in
-                                                   ["Rows", "Confirmed", "Cancelled", "RevenueCents", "RevenueRows"]])
-        snapshots.publish_snapshot(spark, root, {"agent_counters": change}, snapshot_id=version)
-
-    query = (
-        deltas.writeStream.foreachBatch(add_deltas).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-    run_until_drained(query)
-    return overall_from_agent_counters(spark, read_agents(spark, base), root)
-
-
-def overall_from_agent_counters(spark: SparkSession, agents: DataFrame, root: str) -> DataFrame:
-    """Overall statistics from the newest committed per-agent counters."""
-    if _committed(spark, root) is None:
-        counters = spark.createDataFrame([], _DELTA_SCHEMA)
-    else:
-        counters = snapshots.read_snapshot(spark, root)["agent_counters"]
-    as_counters = counters.select(
-        "AgentID", F.col("Rows"), F.col("Confirmed"), F.col("Cancelled"),
-        (F.col("RevenueCents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)").alias("RevenueSum"),
-        F.col("RevenueRows"),
-    )
-    return overall_stats_from_counters(agents, as_counters)
-
-
-def incremental_overall_stats(spark: SparkSession, base: str, run: str | None = None) -> DataFrame:
-    """Overall agent statistics kept from the assignment and booking streams; an earlier ``run`` folder resumes."""
-    run = run or warehouse_path(spark, "streams", "overall_stats", new_run_id())
-    return incremental_overall_stats_to(spark, base, f"{run}/store", f"{run}/checkpoint")

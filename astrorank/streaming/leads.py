@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrorank.operators.materialize import materialize
+from astrorank.operators.materialize import intermediate_tables, materialize
 from astrorank.operators.ranking import ScoreBook
 from astrorank.plans.maintenance import publish_stats
 from astrorank.plans.routing import top_routes
@@ -92,9 +92,12 @@ def route_leads_stream_to(spark: SparkSession, base: str, stats_root: str, out:
     latest = _LatestBook(spark, read_agents(spark, base), stats_root)
 
     def route_batch(batch: DataFrame, batch_id: int) -> None:
-        # Routing reads the leads several times; stored once, they pass the stateful de-duplication once.
-        routes = top_routes(latest.get(), materialize(batch), k).select(*ROUTE_COLUMNS)
-        routes.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id:012d}")
+        book = latest.get()
+        book.vectors()   # stored once for all batches, so before the block that deletes what a batch stored
+        with intermediate_tables(spark):
+            # Routing reads the leads several times; stored once, they pass the stateful de-duplication once.
+            routes = top_routes(book, materialize(batch), k).select(*ROUTE_COLUMNS)
+            routes.write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={batch_id:012d}")
 
     stream = unique_leads(read_stream(spark, landing or base, "leads", max_files_per_trigger))
     query = (

@@ -27,3 +27,8 @@ def run_until_drained(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def batch_version(batch_id: int) -> str:
+    """A micro-batch id as a name that sorts in order."""
+    return f"{batch_id:012d}"

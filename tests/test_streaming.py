@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from astrorank.operators.changes import apply_changes, latest_changes
 from astrorank.plans import routing, statistics
-from astrorank.plans.maintenance import publish_stats
+from astrorank.plans.maintenance import publish_stats, refresh_stats_snapshot
 from astrorank.sources import tables as t
 from astrorank.streaming import bookings as streamed_bookings
 from astrorank.streaming import leads as streamed_leads
+from astrorank.streaming import statistics as streamed_statistics
 
 
 def deliver(df, landing: str, name: str, parts: list[int], order_by: str) -> list[str]:
@@ -91,12 +92,30 @@ def test_incremental_stats_with_bookings_before_assignments(spark, small, scratc
     root, ck = f"{scratch_dir}/store", f"{scratch_dir}/ck"
     release(b_files, scratch_dir, "bookings")
     release(a_files[:2], scratch_dir, "assignment_history")
-    streamed_bookings.incremental_overall_stats_to(spark, small, root, ck, 1, landing=scratch_dir)
+    streamed_statistics.incremental_overall_stats_to(spark, small, root, ck, 1, landing=scratch_dir)
     release(a_files[2:], scratch_dir, "assignment_history")
-    result = streamed_bookings.incremental_overall_stats_to(spark, small, root, ck, 1, landing=scratch_dir)
+    result = streamed_statistics.incremental_overall_stats_to(spark, small, root, ck, 1, landing=scratch_dir)
     assert same(result, statistics.overall_stats(spark, small))
 
 
+def test_all_statistics_follow_three_streams_in_any_order(spark, small, scratch_dir):
+    # Changes come before their bookings and bookings before their assignments.
+    tables = {"booking_status_changes": "ChangeID", "bookings": "AssignmentID", "assignment_history": "AssignmentID"}
+    root, ck, later = f"{scratch_dir}/store", f"{scratch_dir}/ck", []
+    for name, key in tables.items():
+        files = deliver(t.read_table(spark, small, name), scratch_dir, name, [3], key)
+        release(files[:2] if name != "assignment_history" else files[2:], scratch_dir, name)
+        later.append((name, files[2:] if name != "assignment_history" else files[:2]))
+    streamed_statistics.stream_scoring_stats_to(spark, small, root, ck, 1, landing=scratch_dir)
+    for name, files in later:
+        release(files, scratch_dir, name)
+    result = streamed_statistics.stream_scoring_stats_to(spark, small, root, ck, 2, landing=scratch_dir)
+    expected = refresh_stats_snapshot(spark, small, f"{scratch_dir}/batch")
+    assert same(result.select(expected.columns), expected)
+    top = result.groupBy("StatsName", "DimensionValue").agg(F.max("ConversionRate").alias("top"), F.count_distinct("MaxConversionRate").alias("n"), F.max("MaxConversionRate").alias("shown"))
+    assert top.where("n > 1 or not (top <=> shown)").count() == 0
+
+
 def test_jobs_resume_from_their_run_folder(spark, small, scratch_dir):
     run = f"{scratch_dir}/run"
     first = streamed_bookings.stream_apply_booking_changes(spark, small, run).collect()
