@@ -35,14 +35,14 @@ def _collated(c: str, collation: str | None):
 
 
 def history_counters(assignments: DataFrame, bookings: DataFrame, collation: str | None = None,
-                     dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
-    """Additive counters per (AgentID, Booked, value of each of ``dimensions``).
+                     dimensions: Sequence[Dimension] = DIMENSIONS, also: Sequence[str] = ()) -> DataFrame:
+    """Additive counters per (AgentID, Booked, value of each of ``dimensions``) and assignment columns ``also``.
 
     ``Booked`` is false for an assignment without any booking row.  With a
     ``collation`` (for example ``UNICODE_CI_AI_RTRIM``) the dimension values and
     the status tests compare under it, so spelling variants fall into one group.
     """
-    columns = [d.column for d in dimensions]
+    columns = [*[d.column for d in dimensions], *also]
     a = assignments.select("AssignmentID", "AgentID", *[c for c in columns if c in assignments.columns])
     b = bookings.select(
         "AssignmentID", "BookingStatus", "TotalRevenue", F.lit(True).alias("Booked"),
@@ -54,7 +54,7 @@ def history_counters(assignments: DataFrame, bookings: DataFrame, collation: str
     return joined.groupBy(
         "AgentID",
         F.coalesce(F.col("Booked"), F.lit(False)).alias("Booked"),
-        *[_collated(c, collation) for c in columns],
+        *[_collated(c, None if c in also else collation) for c in columns],
     ).agg(
         F.count(F.lit(1)).alias("Rows"),
         F.count_if(confirmed).alias("Confirmed"),

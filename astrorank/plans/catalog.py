@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from astrorank.plans import learning, loading, maintenance, quality, routing, statistics
+from astrorank.plans import assignment, learning, loading, maintenance, quality, routing, statistics
 from astrorank.streaming import bookings as streamed_bookings
 from astrorank.streaming import leads as streamed_leads
 from astrorank.streaming import statistics as streamed_statistics
@@ -82,6 +82,8 @@ JOBS: dict[str, Job] = {
     "stream_apply_booking_changes": streamed_bookings.stream_apply_booking_changes,
     "stream_scoring_stats": streamed_statistics.stream_scoring_stats,
     "assign_leads_within_capacity": routing.assign_leads_within_capacity,
+    "lead_assignment_run": assignment.lead_assignment_run,
+    "routing_backtest_summary": maintenance.routing_backtest_summary,
     "incremental_overall_stats": streamed_statistics.incremental_overall_stats,
     "conversion_propensity_model": learning.conversion_propensity_model,
     "learn_score_weights": learning.learn_score_weights,

@@ -18,7 +18,7 @@ from astrorank.operators.changes import apply_changes, latest_changes
 from astrorank.operators.history import booked_outcomes
 from astrorank.operators.materialize import materialize
 from astrorank.operators.ranking import ScoreBook, lead_context_requests, rank_requests
-from astrorank.operators.stats import Counters, stacked_stats
+from astrorank.operators.stats import Counters, history_counters, stacked_stats
 from astrorank.plans.routing import DEFAULT_LEAD, score_book_from, stats_root
 from astrorank.session import source_key, warehouse_path, work_root
 from astrorank.sources import snapshots
@@ -174,6 +174,15 @@ def rank_change_after_updates(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _test_cases(history: History, assignments: DataFrame) -> DataFrame:
+    """Assignments of roster agents with exactly one booking row, with that row's outcome and context."""
+    single = history.bookings.groupBy("AssignmentID").agg(
+        F.count(F.lit(1)).alias("_rows"), F.first("BookingStatus").alias("BookingStatus"),
+        F.first("Destination").alias("Destination"), F.first("LaunchLocation").alias("LaunchLocation"),
+    ).where(F.col("_rows") == 1).drop("_rows")
+    return assignments.join(history.agents.select("AgentID"), "AgentID", "left_semi").join(single, "AssignmentID")
+
+
 def routing_backtest(spark: SparkSession, base: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
     """Rank of each recent assignment's actual agent under a model trained on older history only.
 
@@ -186,17 +195,7 @@ def routing_backtest(spark: SparkSession, base: str, cutoff: datetime = BACKTEST
     ts = F.col("AssignedDateTime")
     train = history.assignments.where(ts < F.lit(cutoff))
     book = score_book_from(spark, History(history.agents, train, history.bookings))
-    single = history.bookings.groupBy("AssignmentID").agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("BookingStatus").alias("BookingStatus"),
-        F.first("Destination").alias("Destination"), F.first("LaunchLocation").alias("LaunchLocation"),
-    ).where(F.col("_rows") == 1).drop("_rows")
-    tests = (
-        history.assignments.where(ts >= F.lit(cutoff))
-        .join(history.agents.select("AgentID"), "AgentID", "left_semi")
-        .select("AssignmentID", "AgentID", "CommunicationMethod", "LeadSource")
-        .join(single, "AssignmentID")
-    )
-    tests = materialize(tests)
+    tests = materialize(_test_cases(history, history.assignments.where(ts >= F.lit(cutoff))))
     ranked = materialize(rank_requests(lead_context_requests(tests), CONTEXT_COLUMNS, book).select(
         json_key(*CONTEXT_COLUMNS).alias("ContextKey"), "AgentID", "AgentRank"))
     top = ranked.where(F.col("AgentRank") == 1).select("ContextKey", F.col("AgentID").alias("TopAgentID"))
@@ -210,6 +209,31 @@ def routing_backtest(spark: SparkSession, base: str, cutoff: datetime = BACKTEST
     )
 
 
+def routing_backtest_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per month and agent ranked first for its assignments, how many were confirmed, and how many by that agent.
+
+    Each month is ranked by what was known when it began.  History is read once, into
+    counters by month; a month's statistics and maxima are roll-ups of the months before it.
+    """
+    history = History.read(spark, base)
+    dated = history.assignments.where(F.col("AssignedDateTime").isNotNull()).withColumn(
+        "Month", F.trunc("AssignedDateTime", "month"))
+    counters = materialize(history_counters(dated, history.bookings, also=["Month"]))
+    tests = materialize(_test_cases(history, dated).select(
+        "Month", "AgentID", *CONTEXT_COLUMNS, json_key(*CONTEXT_COLUMNS).alias("ContextKey"),
+        F.coalesce(F.col("BookingStatus") == F.lit("Confirmed"), F.lit(False)).alias("IsConfirmed")))
+    first = spark.createDataFrame([], "Month date, ContextKey string, TopAgentID bigint")
+    for month in sorted(r.Month for r in tests.select("Month").distinct().collect()):
+        book = ScoreBook.build(Counters(history.agents, counters.where(F.col("Month") < F.lit(month))))
+        best = rank_requests(lead_context_requests(tests.where(F.col("Month") == F.lit(month))), CONTEXT_COLUMNS, book, top_k=1)
+        first = first.unionByName(best.select(F.lit(month).alias("Month"), json_key(*CONTEXT_COLUMNS).alias("ContextKey"),
+                                              F.col("AgentID").alias("TopAgentID")))
+    return tests.join(first, ["Month", "ContextKey"]).groupBy("Month", F.col("TopAgentID").alias("AgentID")).agg(
+        F.count(F.lit(1)).alias("RankedFirst"), F.count_if("IsConfirmed").alias("Confirmed"),
+        F.count_if(F.col("IsConfirmed") & (tests["AgentID"] == F.col("TopAgentID"))).alias("ConfirmedByAgent"),
+    ).withColumn("HitRate", F.col("ConfirmedByAgent") / F.col("RankedFirst"))
+
+
 def conversion_by_model_rank(spark: SparkSession, base: str, cutoff: datetime = BACKTEST_CUTOFF) -> DataFrame:
     """Conversion and mean revenue of past assignments by the tenth of the roster their agent ranked in."""
     history = History.read(spark, base)

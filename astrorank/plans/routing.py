@@ -49,9 +49,10 @@ def stats_root(spark: SparkSession, base: str) -> str:
     return warehouse_path(spark, "snapshots", "stats", source_key(base))
 
 
-def published_score_book(spark: SparkSession, base: str, model: ScoringModel = DEFAULT_MODEL) -> ScoreBook:
-    """Score book from the latest published statistics; reads the roster but no history."""
-    tables = snapshots.read_snapshot(spark, stats_root(spark, base))
+def published_score_book(spark: SparkSession, base: str, model: ScoringModel = DEFAULT_MODEL,
+                         snapshot_id: str | None = None) -> ScoreBook:
+    """Score book from published statistics, the latest by default; reads the roster but no history."""
+    tables = snapshots.read_snapshot(spark, stats_root(spark, base), snapshot_id)
     return ScoreBook.from_stats(read_agents(spark, base), tables.pop("overall"), tables, model)
 
 
