@@ -141,6 +141,14 @@ def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Dat
         yield pd.concat(held) if len(held) > 1 else held[0]
 
 
+def _shingled(batches: Iterator[pd.DataFrame], width: int) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """Rows in small groups, with the shingle set of each row's text."""
+    for batch in batches:
+        for at in range(0, len(batch), 512):
+            rows = batch.iloc[at:at + 512]
+            yield rows, shingle_sets(rows["text"].tolist(), width)
+
+
 def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, key: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """``(key, n_shingles, component_id)``: the group of each document under links of similarity.
@@ -155,23 +163,23 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, key: s
     magnitude = 10 ** len(str(total))   # what the allocation knows of the number of sets
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                rows = batch.iloc[at:at + 512]
-                sets = shingle_sets(rows["text"].tolist(), width)
-                yield pd.DataFrame({
-                    "key": rows["key"], "n": [len(s) for s in sets],
-                    "mark": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                    "signatures": [signatures(s, percent, magnitude) for s in sets]})
+        for rows, sets in _shingled(batches, width):
+            yield pd.DataFrame({"key": rows["key"], "n": [len(s) for s in sets],
+                                "mark": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]})
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, sets in _shingled(batches, width):
+            yield pd.DataFrame({"key": rows["key"], "signatures": [signatures(s, percent, magnitude) for s in sets]})
 
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    sets = materialize(texts.mapInPandas(describe, "key long, n long, mark long, signatures array<long>"))
+    sets = materialize(texts.mapInPandas(describe, "key long, n long, mark long"))
 
     # Equal sets are one node: the document with the smallest key stands for all of them.
     nodes = materialize(sets.where((F.col("n") > 0) & F.col("key").isNotNull())
                         .groupBy("n", "mark").agg(F.min("key").alias("node")))
-    indexed = sets.select("key", "signatures").join(
-        nodes.select(F.col("node").alias("key")), "key", "left_semi").select("key", F.explode("signatures").alias("signature"))
+    # Signatures outweigh the texts they come from, so they are worked out where they are sent from, and never stored.
+    indexed = (texts.join(broadcast_if_small(nodes.select(F.col("node").alias("key"))), "key", "left_semi")
+               .mapInPandas(sign, "key long, signatures array<long>").select("key", F.explode("signatures").alias("signature")))
     first = Window.partitionBy("signature").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     meetings = materialize(indexed.select("key", F.first("key").over(first).alias("pivot"))
                            .where(F.col("pivot") < F.col("key")).distinct())
@@ -189,11 +197,8 @@ def _compare(texts: DataFrame, meetings: DataFrame, percent: int, width: int) ->
     members = meetings.union(meetings.select("pivot", "pivot").distinct())
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                rows = batch.iloc[at:at + 512]
-                sets = shingle_sets(rows["text"].tolist(), width)
-                yield pd.DataFrame({"key": rows["key"], "n": [len(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
+        for rows, sets in _shingled(batches, width):
+            yield pd.DataFrame({"key": rows["key"], "n": [len(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
     wanted = broadcast_if_small(members.select("key").distinct())
     sets = materialize(texts.join(wanted, "key", "left_semi").mapInPandas(shingled, "key long, n long, shingles binary"))
@@ -201,7 +206,7 @@ def _compare(texts: DataFrame, meetings: DataFrame, percent: int, width: int) ->
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("chunks"))
     # A large group is cut into chunks, and every two chunks meet in a block of their own.
     chunk = F.pmod(F.xxhash64("key"), F.col("chunks")).cast("int")
-    dealt = (members.join(sizes, "pivot").withColumn("own", chunk)
+    dealt = materialize(members.join(sizes, "pivot").withColumn("own", chunk)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
              .select("key", "pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
@@ -212,7 +217,8 @@ def _compare(texts: DataFrame, meetings: DataFrame, percent: int, width: int) ->
             joined = np.flatnonzero(label != np.arange(len(keys)))
             yield pd.DataFrame({"a": keys[joined], "b": keys[label[joined]]})
 
-    blocks = dealt.join(sets, "key").repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j")
+    # Where the list of meetings is small, the shingles are sent only once, to their blocks.
+    blocks = sets.join(broadcast_if_small(dealt), "key").repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j")
     return blocks.select("pivot", "i", "j", "key", "n", "shingles").mapInPandas(compare, "a long, b long")
 
 
