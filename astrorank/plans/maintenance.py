@@ -16,7 +16,7 @@ from astrorank.functions.columns import half_up_percent, json_key, mean_from_sum
 from astrorank.model import DIMENSIONS
 from astrorank.operators.changes import apply_changes, latest_changes
 from astrorank.operators.history import booked_outcomes
-from astrorank.operators.materialize import materialize
+from astrorank.operators.materialize import leaves_only_result, materialize
 from astrorank.operators.ranking import ScoreBook, lead_context_requests, rank_requests
 from astrorank.operators.stats import Counters, history_counters, stacked_stats
 from astrorank.plans.routing import DEFAULT_LEAD, score_book_from, stats_root
@@ -209,6 +209,7 @@ def routing_backtest(spark: SparkSession, base: str, cutoff: datetime = BACKTEST
     )
 
 
+@leaves_only_result
 def routing_backtest_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per month and agent ranked first for its assignments, how many were confirmed, and how many by that agent.
 
