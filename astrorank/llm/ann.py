@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -155,33 +156,56 @@ def _nearest(k: int):
     return scorer
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def _search_alike(queries: DataFrame, candidates: DataFrame, total: int, k: int, sample_rows: int) -> DataFrame:
+    """``search`` among the ``total`` candidates of one vector length."""
+    sample = candidates.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toPandas()
+    router = fit_router(stacked(sample["vector"]))
+    index = materialize(pack_by_cell(_routed(candidates, router, 1), max(1, math.ceil(total / BLOCK_ROWS))))
+    asked = queries.count()
+
+    def visit(asking: DataFrame, parts: int) -> DataFrame:
+        tasks = max(1, math.ceil(asked * parts / QUERY_ROWS / 8))
+        return _ranked(score_blocks(pack_by_cell(_routed(asking, router, parts), tasks, QUERY_ROWS), index, _nearest(k)), k)
+
+    found, parts = materialize(visit(queries, router.probes)), router.parts
+    if router.probes == parts:
+        return found
+    # A query whose parts hold too few candidates goes on to all parts.
+    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = materialize(queries.join(served, "vec_id", "left_anti").select("vec_id", "vector"))
+    if not short.take(1):
+        return found
+    return found.join(served.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(visit(short, parts))
+
+
 def search(queries: DataFrame, candidates: DataFrame, k: int = 10, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Each query's ``k`` nearest candidates found, by Euclidean distance: ``(query_id, rank, vec_id, score)``.
 
-    Both inputs hold ``(vec_id, vector)`` with complete vectors.  The router is
-    fitted on at most ``sample_rows`` candidates of the most common vector
-    length, and every candidate of that length is indexed.  Vectors of other lengths
-    take no part, neither as queries nor as candidates.  A query never finds its own id, equal
-    distances go to the smaller id, and repeated vectors are all found.  With
-    few candidates there is one part and the search is exact.  Empty inputs
-    give an empty result.
+    Both inputs hold ``(vec_id, vector)`` with complete vectors.  Vectors are
+    compared with those of their own length.  For each length with more than ``sample_rows``
+    candidates, and for the most common one, a router is fitted on at most so many of them and all are
+    indexed; the other lengths are searched exactly.  A query gets fewer than ``k`` rows only if there are
+    fewer candidates of its length.  It never finds its own id, equal distances go to the smaller
+    id, and repeated vectors are all found.  Empty inputs give an empty result.
     """
-    spark = candidates.sparkSession
-    total = candidates.count()
-    lengths = candidates.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").take(1)
-    if not lengths:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    alike = F.size("vector") == lengths[0]["n"]
-    sample = candidates.where(alike).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toPandas()
-    router = fit_router(stacked(sample["vector"]))
-    index = materialize(pack_by_cell(_routed(candidates.where(alike), router, 1), max(1, math.ceil(total / BLOCK_ROWS))))
-    asked = queries.where(alike)
-    asked_tasks = max(1, math.ceil(asked.count() * router.probes / QUERY_ROWS / 8))
-    wanted = pack_by_cell(_routed(asked, router, router.probes), asked_tasks, QUERY_ROWS)
-    found = score_blocks(wanted, index, _nearest(k))
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    length = F.size("vector")
+    counts = {r.n: r["count"] for r in candidates.groupBy(length.alias("n")).count().orderBy(F.desc("count"), "n").collect()}
+    if not counts:
+        return candidates.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    routed = [n for i, (n, rows) in enumerate(counts.items()) if i == 0 or rows > sample_rows]
+    found = [_search_alike(queries.where(length == n), candidates.where(length == n), counts[n], k, sample_rows) for n in routed]
+    if rest := sum(rows for n, rows in counts.items() if n not in routed):
+        tasks = max(1, math.ceil(rest / BLOCK_ROWS))
+        few = [pack_by_cell(rows.where(~length.isin(routed)).select(F.lit(0).cast("long").alias("cell"), "vec_id", "vector"), tasks, size)
+               for rows, size in ((queries, QUERY_ROWS), (candidates, BLOCK_ROWS))]
+        found.append(_ranked(score_blocks(*few, _nearest(k)), k))
+    return reduce(DataFrame.unionByName, found)
 
 
 def nearest_embeddings(spark: SparkSession, base: str, every: int = 100, k: int = 10) -> DataFrame:

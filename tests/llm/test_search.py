@@ -63,6 +63,21 @@ def test_learned_partitions_reach_the_recall_asked_for(spark):
     assert len(found) == 50 and hits / total >= 0.9
 
 
+def test_outliers_and_vectors_of_other_lengths_find_all_they_can(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(806, 8)) + 40 * np.eye(8)[rng.integers(0, 8, 806)]
+    x[800:] = 1000 + rng.normal(size=(6, 8))       # far from all others, and fewer than ten
+    short = rng.normal(size=(5, 3))
+    rows = usable_vectors(frame(spark, x, [(5000 + i, [float(v) for v in row], 0) for i, row in enumerate(short)]), allow_zero=False)
+    got = {}
+    for r in ann.search(rows, rows, 10).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.vec_id))
+    assert all(len(got[i]) == 10 for i in range(806)) and all(sorted(r for r, _ in got[i]) == list(range(1, 11)) for i in range(806))
+    for i in range(5):
+        nearest = sorted((j for j in range(5) if j != i), key=lambda j: np.sqrt(((short[i] - short[j].astype(np.float32)) ** 2).sum()))
+        assert [v for _, v in sorted(got[5000 + i])] == [5000 + j for j in nearest]
+
+
 def test_parts_are_balanced():
     x = np.random.default_rng(1).normal(size=(900, 6))
     label = ann.balanced_parts(x, ann.neighbour_graph(x, 8), 6)
