@@ -18,7 +18,7 @@ top-k cut plans as a window group limit.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +51,19 @@ class ScoreBook:
     dimension_stats: dict[str, DataFrame]
     dimension_maxima: dict[str, DataFrame]
     model: ScoringModel = DEFAULT_MODEL
+    defaults: DataFrame | None = None       # Dimension, Value, DefaultScore where learned ones replace the fixed default
+
+    def with_defaults(self, defaults: DataFrame | None) -> "ScoreBook":
+        """The book with a default sub-score for each dimension value; values without one keep the fixed default."""
+        return replace(self, defaults=defaults)
+
+    def default_for(self, dimension, value: str | None) -> Column:
+        """Sub-score of an agent without a score for ``value``."""
+        fixed = F.lit(self.model.default_score)
+        if self.defaults is None:
+            return fixed
+        own = (F.col("Dimension") == F.lit(dimension.column)) & (F.col("Value") == F.lit(value))
+        return F.coalesce(self.defaults.where(own).select("DefaultScore").scalar(), fixed)
 
     @classmethod
     def build(cls, counters: Counters, model: ScoringModel = DEFAULT_MODEL, checkpoint: bool = True,
@@ -138,25 +151,31 @@ class ScoreVectors:
         sparse = None
         for d in model.dimensions:
             part = book.dimension_scores[d.name].select(
-                F.lit(d.name).alias("Dimension"), F.col(d.column).alias("Value"), "AgentID", "RawScore")
+                F.lit(d.column).alias("Dimension"), F.col(d.column).alias("Value"), "AgentID", "RawScore")
             sparse = part if sparse is None else sparse.unionByName(part)
         sparse = sparse.join(ids, "AgentID").drop("AgentID")
-        grid = sparse.select("Dimension", "Value").distinct().select(
+        values, score = sparse.select("Dimension", "Value"), F.coalesce("RawScore", F.lit(model.default_score))
+        if book.defaults is not None:   # also of values that no roster agent has history for
+            values = values.union(book.defaults.select("Dimension", "Value"))
+            score = F.coalesce("RawScore", "DefaultScore", F.lit(model.default_score))
+        grid = values.distinct().select(
             "Dimension", "Value", F.explode(F.sequence(F.lit(0), F.lit(max(size - 1, 0)))).alias("AgentIndex"))
-        dense = grid.join(sparse, ["Dimension", "Value", "AgentIndex"], "left").select(
-            "Dimension", "Value", "AgentIndex", F.coalesce("RawScore", F.lit(model.default_score)).alias("Score"))
+        dense = grid.join(sparse, ["Dimension", "Value", "AgentIndex"], "left")
+        if book.defaults is not None:
+            dense = dense.join(book.defaults.select("Dimension", "Value", "DefaultScore"), ["Dimension", "Value"], "left")
+        dense = dense.select("Dimension", "Value", "AgentIndex", score.alias("Score"))
         stacked = materialize(dense.groupBy("Dimension", "Value").agg(
             F.array_sort(F.collect_list(F.struct("AgentIndex", "Score"))).alias("_entries")
         ).select("Dimension", "Value", F.transform("_entries", lambda e: e["Score"]).alias("Vector")))
         counts = {r["Dimension"]: r["n"] for r in stacked.groupBy("Dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
-        by_value = {d.name: stacked.where(F.col("Dimension") == F.lit(d.name)).select("Value", "Vector")
+        by_value = {d.name: stacked.where(F.col("Dimension") == F.lit(d.column)).select("Value", "Vector")
                     for d in model.dimensions}
         profile = indexed.agg(
             F.array_sort(F.collect_list(F.struct(
                 "AgentIndex", "BaselineRaw", "AverageCustomerServiceRating", "YearsOfService", "AgentID",
             ))).alias("v")
         ).scalar()
-        sizes = {d.name: counts.get(d.name, 0) for d in model.dimensions}
+        sizes = {d.name: counts.get(d.column, 0) for d in model.dimensions}
         return cls(indexed.drop("BaselineRaw"), by_value, profile, size, sizes)
 
     def checked(self, dimension) -> DataFrame:
@@ -315,7 +334,7 @@ def rank_one_lead_by_joins(book: ScoreBook, values: dict[str, str | None], custo
         picked = book.dimension_scores[d.name].where(F.col(d.column) == F.lit(value)).select(
             "AgentID", F.col("RawScore").alias(f"_raw_{d.name}"), F.lit(True).alias(f"_has_{d.name}"))
         rows = rows.join(picked, "AgentID", "left")
-    raws = {d.name: F.coalesce(F.col(f"_raw_{d.name}"), F.lit(model.default_score)) for d in model.dimensions}
+    raws = {d.name: F.coalesce(F.col(f"_raw_{d.name}"), book.default_for(d, values[d.column])) for d in model.dimensions}
     final = None
     for d in model.dimensions:
         term = F.lit(model.weight_of(d)) * raws[d.name]

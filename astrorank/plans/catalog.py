@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from astrorank.plans import assignment, learning, loading, maintenance, quality, routing, statistics
+from astrorank.plans import assignment, learning, loading, maintenance, quality, routing, standing, statistics
 from astrorank.streaming import bookings as streamed_bookings
 from astrorank.streaming import leads as streamed_leads
 from astrorank.streaming import statistics as streamed_statistics
@@ -87,6 +87,10 @@ JOBS: dict[str, Job] = {
     "incremental_overall_stats": streamed_statistics.incremental_overall_stats,
     "conversion_propensity_model": learning.conversion_propensity_model,
     "learn_score_weights": learning.learn_score_weights,
+    "matured_conversion_rates": standing.matured_conversion_rates,
+    "learned_default_scores": standing.learned_default_scores,
+    "agent_upsell_index": standing.agent_upsell_index,
+    "agent_conversion_changes": standing.agent_conversion_changes,
 }
 
 SQL_DIR = Path(__file__).with_name("sql")

@@ -40,8 +40,10 @@ def score_book_from(spark: SparkSession, history: History, model: ScoringModel =
     return ScoreBook.build(counters, model)
 
 
-def score_book(spark: SparkSession, base: str, model: ScoringModel = DEFAULT_MODEL) -> ScoreBook:
-    return score_book_from(spark, History.read(spark, base), model)
+def score_book(spark: SparkSession, base: str, model: ScoringModel = DEFAULT_MODEL,
+               defaults: DataFrame | None = None) -> ScoreBook:
+    """Score book of a folder of tables; ``defaults`` (see ``learned_default_scores``) replace the fixed default."""
+    return score_book_from(spark, History.read(spark, base), model).with_defaults(defaults)
 
 
 def stats_root(spark: SparkSession, base: str) -> str:
@@ -71,14 +73,16 @@ def rank_lead(spark: SparkSession, book: ScoreBook, customer: str | None, method
 def rank_agents_for_lead(spark: SparkSession, base: str, customer: str | None = DEFAULT_LEAD[0],
                          method: str | None = DEFAULT_LEAD[1], source: str | None = DEFAULT_LEAD[2],
                          destination: str | None = DEFAULT_LEAD[3],
-                         location: str | None = DEFAULT_LEAD[4], published: bool = False) -> DataFrame:
+                         location: str | None = DEFAULT_LEAD[4], published: bool = False,
+                         defaults: DataFrame | None = None) -> DataFrame:
     """Rank every roster agent for one lead given by its five values.
 
     With ``published``, scores come from the statistics that
     ``publish_scoring_views`` stored last, and the history is not read.
+    ``defaults`` replace the fixed default score of agents without history.
     """
     book = published_score_book(spark, base) if published else score_book(spark, base)
-    return rank_lead(spark, book, customer, method, source, destination, location)
+    return rank_lead(spark, book.with_defaults(defaults), customer, method, source, destination, location)
 
 
 def rank_agents_unseen_context(spark: SparkSession, base: str) -> DataFrame:
@@ -109,9 +113,9 @@ def rank_agents_collated(spark: SparkSession, base: str, customer: str | None =
     return rank_one_lead_by_joins(book, values, customer).select(*RANKING_COLUMNS)
 
 
-def rank_contexts(spark: SparkSession, base: str) -> DataFrame:
+def rank_contexts(spark: SparkSession, base: str, defaults: DataFrame | None = None) -> DataFrame:
     """Every roster agent ranked once for each distinct lead context."""
-    book = score_book(spark, base)
+    book = score_book(spark, base, defaults=defaults)
     contexts = lead_context_requests(read_leads(spark, base))
     return rank_requests(contexts, CONTEXT_COLUMNS, book).select(
         *CONTEXT_COLUMNS, "AgentID", *[d.score for d in DIMENSIONS], "BaselineQualityScore", "FinalScore",
@@ -167,14 +171,14 @@ def expand_to_leads(leads: DataFrame, ranked: DataFrame, roster_size: int,
     )
 
 
-def rank_leads_full(spark: SparkSession, base: str) -> DataFrame:
+def rank_leads_full(spark: SparkSession, base: str, defaults: DataFrame | None = None) -> DataFrame:
     """For every lead, every roster agent ranked with the full score breakdown.
 
     Equal contexts rank identically, so agents are ranked once per distinct
     context and the rankings are joined to the leads on a null-safe context
     key, with hot contexts split (see ``expand_to_leads``).
     """
-    book = score_book(spark, base)
+    book = score_book(spark, base, defaults=defaults)
     every = read_leads(spark, base).withColumn("ContextKey", json_key(*CONTEXT_COLUMNS))
     leads = materialize(distinct_leads(every.select("LeadID", "CustomerName", "ContextKey")))
     contexts = materialize(every.select("ContextKey", *CONTEXT_COLUMNS).distinct())   # copies of a lead share its context
@@ -206,15 +210,15 @@ def top_routes(book: ScoreBook, leads: DataFrame, k: int, max_broadcast: int = M
     return expand_to_leads(materialize(keyed), routes, k).drop("ContextKey")
 
 
-def top_k_agents_per_lead(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+def top_k_agents_per_lead(spark: SparkSession, base: str, k: int = 3, defaults: DataFrame | None = None) -> DataFrame:
     """The best k agents (default 3) of every lead, in rank order."""
-    book = score_book(spark, base)
+    book = score_book(spark, base, defaults=defaults)
     return top_routes(book, read_leads(spark, base), k).select("LeadID", "AgentRank", "AgentID", "AgentName", "FinalScore")
 
 
-def best_agent_per_lead(spark: SparkSession, base: str) -> DataFrame:
+def best_agent_per_lead(spark: SparkSession, base: str, defaults: DataFrame | None = None) -> DataFrame:
     """Every lead routed to its single best agent."""
-    book = score_book(spark, base)
+    book = score_book(spark, base, defaults=defaults)
     return top_routes(book, read_leads(spark, base), 1).select("LeadID", "CustomerName", "AgentID", "AgentName", "FinalScore")
 
 
