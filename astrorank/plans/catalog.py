@@ -85,6 +85,7 @@ JOBS: dict[str, Job] = {
     "lead_assignment_run": assignment.lead_assignment_run,
     "routing_backtest_summary": maintenance.routing_backtest_summary,
     "incremental_overall_stats": streamed_statistics.incremental_overall_stats,
+    "recency_weighted_stats": streamed_statistics.recency_weighted_stats,
     "conversion_propensity_model": learning.conversion_propensity_model,
     "learn_score_weights": learning.learn_score_weights,
     "matured_conversion_rates": standing.matured_conversion_rates,

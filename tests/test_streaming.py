@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from astrorank.operators.changes import apply_changes, latest_changes
+from astrorank.operators.decay import FIXED_MOMENT
 from astrorank.plans import routing, statistics
 from astrorank.plans.maintenance import publish_stats, refresh_stats_snapshot
 from astrorank.sources import tables as t
 from astrorank.streaming import bookings as streamed_bookings
 from astrorank.streaming import leads as streamed_leads
 from astrorank.streaming import statistics as streamed_statistics
+from tests.frames import assert_same_rows
 
 
 def deliver(df, landing: str, name: str, parts: list[int], order_by: str) -> list[str]:
@@ -116,6 +119,32 @@ def test_all_statistics_follow_three_streams_in_any_order(spark, small, scratch_
     assert top.where("n > 1 or not (top <=> shown)").count() == 0
 
 
+def test_recent_history_weighs_more_also_when_it_arrives_in_stages(spark, small, scratch_dir):
+    early, late = datetime(2081, 7, 1, tzinfo=timezone.utc), datetime(2081, 12, 1, tzinfo=timezone.utc)
+    a_files = deliver(t.read_assignments(spark, small), scratch_dir, "assignment_history", [3], "AssignmentID")
+    b_files = deliver(t.read_bookings(spark, small), scratch_dir, "bookings", [3], "AssignmentID")
+    root, ck = f"{scratch_dir}/store", f"{scratch_dir}/ck"
+    # Some assignments come after the first moment, some bookings before or after their assignments.
+    release(a_files[1:], scratch_dir, "assignment_history")
+    release(b_files[:2], scratch_dir, "bookings")
+    streamed_statistics.recency_weighted_stats_to(spark, small, root, ck, early, 30, 2, landing=scratch_dir)
+    release(a_files[:1], scratch_dir, "assignment_history")
+    release(b_files[2:], scratch_dir, "bookings")
+    staged = streamed_statistics.recency_weighted_stats_to(spark, small, root, ck, late, 30, 2, landing=scratch_dir).toPandas()
+    at_once = streamed_statistics.recency_weighted_stats(spark, small, late, 30).toPandas()
+    assert_same_rows(staged, at_once)
+    with pytest.raises(ValueError, match="another half-life or a later moment"):
+        streamed_statistics.recency_weighted_stats_to(spark, small, root, ck, early, 30, landing=scratch_dir)
+
+
+def test_time_alone_fades_all_weights_alike(spark, small, scratch_dir):
+    run = f"{scratch_dir}/run"
+    now, later = [streamed_statistics.recency_weighted_stats(spark, small, FIXED_MOMENT + timedelta(days=d), 90, run).toPandas() for d in (0, 90)]
+    sums = ["WeightedAttempts", "WeightedConfirmed"]
+    now[sums] /= 2
+    assert_same_rows(later, now)
+
+
 def test_jobs_resume_from_their_run_folder(spark, small, scratch_dir):
     run = f"{scratch_dir}/run"
     first = streamed_bookings.stream_apply_booking_changes(spark, small, run).collect()
