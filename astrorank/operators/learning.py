@@ -11,6 +11,7 @@ regressions, trained on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -108,15 +109,21 @@ def area_under_roc(predictions: DataFrame, score: str = "rawPrediction") -> floa
     return float(evaluator.evaluate(predictions))
 
 
+def conversion_model(train: DataFrame, default: float = DEFAULT_MODEL.default_score) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that adds, under a given name, the chance that a row's agent converts its context."""
+    assembler, model = fit_logistic(scored_with_default(train, default), PROPENSITY_FEATURES)
+
+    def rated(rows: DataFrame, name: str) -> DataFrame:
+        found = model.transform(assembler.transform(scored_with_default(rows, default)))
+        return found.select(*rows.columns, _probability()[1].alias(name))
+
+    return rated
+
+
 def propensity(train: DataFrame, test: DataFrame, default: float = DEFAULT_MODEL.default_score) -> DataFrame:
     """Probability that the agent converts the assignment's context, fitted on ``train`` and applied to ``test``."""
-    assembler, model = fit_logistic(scored_with_default(train, default), PROPENSITY_FEATURES)
-    scored = model.transform(assembler.transform(scored_with_default(test, default)))
-    return scored.select(
-        "AssignmentID", "AgentID", *CONTEXT_COLUMNS,
-        _probability()[1].alias("Probability"),
-        (F.col("Label") > 0).alias("IsConfirmed"),
-    )
+    return conversion_model(train, default)(test, "Probability").select(
+        "AssignmentID", "AgentID", *CONTEXT_COLUMNS, "Probability", (F.col("Label") > 0).alias("IsConfirmed"))
 
 
 def _probability():

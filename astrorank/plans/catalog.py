@@ -88,6 +88,7 @@ JOBS: dict[str, Job] = {
     "recency_weighted_stats": streamed_statistics.recency_weighted_stats,
     "conversion_propensity_model": learning.conversion_propensity_model,
     "learn_score_weights": learning.learn_score_weights,
+    "ranking_policy_value": learning.ranking_policy_value,
     "matured_conversion_rates": standing.matured_conversion_rates,
     "learned_default_scores": standing.learned_default_scores,
     "agent_upsell_index": standing.agent_upsell_index,
