@@ -28,6 +28,7 @@ from astrorank.operators.materialize import materialize
 from astrorank.sources.tables import table_path
 
 SLICES = 2
+LANES = 32      # groups of candidate blocks; every query is sent once to each
 EXACT_DOUBLE = 2.0 ** 53
 
 
@@ -115,14 +116,16 @@ def top_k_inner_product(queries: DataFrame, candidates: DataFrame, k: int = 5) -
     blocks = materialize(pack(candidates.withColumn("cell", F.lit(0)).coalesce(
         max(1, math.ceil(candidates.count() / BLOCK_ROWS))), BLOCK_ROWS)
         .withColumn("cell", F.monotonically_increasing_id()))
-    cells = blocks.select("cell")
+    # So the copies of the queries that are sent don't multiply with the blocks.
+    numbers = blocks.agg(F.sort_array(F.collect_list("cell")).alias("cells")).select("cells").scalar()
+    blocks = blocks.withColumn("cell", ((F.array_position(numbers, F.col("cell")) - 1) % LANES).cast("long"))
     wanted = materialize(queries.select(F.lit(0).cast("long").alias("cell"), "vec_id", "vector"))
     groups = max(1, math.ceil(wanted.count() / QUERY_ROWS))
 
     def everywhere(packed: DataFrame) -> DataFrame:
-        # Each block of queries is sent to every block of candidates: a stated query set against all rows.
-        lanes = cells.agg(F.collect_list("cell").alias("cells"))
-        return packed.drop("cell").withColumn("cell", F.explode(lanes.select("cells").scalar()))
+        # Each block of queries meets every block of candidates: a stated query set against all rows.
+        lanes = F.when(F.size(numbers) > 0, F.sequence(F.lit(0).cast("long"), F.least(F.size(numbers), F.lit(LANES)).cast("long") - 1))
+        return packed.drop("cell").withColumn("cell", F.explode(lanes))
 
     first = score_blocks(everywhere(pack(wanted.repartition(groups), QUERY_ROWS)), blocks, _local_lists(k))
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

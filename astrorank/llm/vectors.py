@@ -92,6 +92,9 @@ def score_blocks(queries: DataFrame, candidates: DataFrame, scorer: Scorer) -> D
     ``scorer(query_ids, query_matrix, ids, matrix, cutoffs)`` returns rows of
     ``FOUND``.  ``cutoffs`` comes from the optional binary column of that name
     on the query side: one double for each query.
+
+    The sides are joined by a shuffle: copies of the queries for all cells can outgrow
+    the driver, through which a broadcast table passes.
     """
     extra = [F.col("cutoffs")] if "cutoffs" in queries.columns else [F.lit(None).cast("binary").alias("cutoffs")]
     left = queries.select("cell", "dim", F.col("ids").alias("q_ids"), F.col("data").alias("q_data"), *extra)
@@ -104,4 +107,4 @@ def score_blocks(queries: DataFrame, candidates: DataFrame, scorer: Scorer) -> D
                 cut = np.frombuffer(row.cutoffs, np.float64) if row.cutoffs is not None else None
                 yield scorer(q_ids, q, ids, c, cut)
 
-    return candidates.join(left, ["cell", "dim"]).mapInPandas(scored, FOUND)
+    return candidates.join(left.hint("merge"), ["cell", "dim"]).mapInPandas(scored, FOUND)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from astrorank.llm import ann, topk
-from astrorank.llm.vectors import usable_vectors
+from astrorank.llm.vectors import pack, score_blocks, usable_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -18,6 +18,24 @@ def frame(spark, x, extra=()):
 ODD = [(9001, None, 1), (9002, [], 1), (9003, [float("nan")] * 8, 1), (9004, [None] * 8, 1), (9005, [float("inf")] * 8, None)]
 
 
+def test_copies_of_the_queries_are_never_broadcast(spark):
+    blocks = pack(usable_vectors(frame(spark, np.eye(3))).selectExpr("0 AS cell", "vec_id", "vector"), 8)
+    plan = score_blocks(blocks, blocks, None)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_queries_meet_all_blocks_of_a_lane(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(topk, "LANES", 3)
+    x = np.random.default_rng(5).integers(-5, 6, (200, 8))
+    rows = usable_vectors(frame(spark, x)).repartition(13)
+    got = topk.top_k_inner_product(rows.where("vec_id % 20 = 0"), rows, 5).collect()
+    assert len(got) == 50
+    for r in got:
+        score = x @ x[r.query_id]
+        assert r.vec_id == [i for i in np.lexsort((np.arange(200), -score)) if i != r.query_id][r["rank"] - 1]
+
+
 def test_top_k_matches_brute_force_with_ties_and_negative_scores(spark):
     x = np.random.default_rng(3).integers(-5, 6, (400, 8))
     x[100:160] = x[7]
