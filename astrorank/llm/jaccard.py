@@ -11,13 +11,16 @@ mix that costs least for the band: signatures to send against chance matches to
 
 Documents that share a signature are compared exactly, in blocks of bounded
 size.  Only links that join blocks' groups leave a task, never all pairs.
+
+Signatures and shingles outweigh the texts.  They are sent in several passes, each
+with its share of all signatures or blocks, so that only one share is on disk at a time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -26,8 +29,8 @@ from pyspark.sql import functions as F
 
 from astrorank.llm.components import components
 from astrorank.llm.texthash import mix, shingle_sets
-from astrorank.operators.broadcast import broadcast_if_small
-from astrorank.operators.materialize import materialize
+from astrorank.operators.broadcast import MAX_BROADCAST_ROWS, broadcast_if_small
+from astrorank.operators.materialize import leaves_only_result, materialize
 from astrorank.sources.tables import table_path
 
 CHANCE = 1e-4          # how likely an unrelated set agrees on one more shingle of a segment
@@ -36,6 +39,9 @@ LEVELS = 3             # fresh partitions tried for sets with too many empty seg
 BLOCK_DOCS = 512       # documents of half a block
 BLOCK_SHINGLES = 500_000
 COLUMNS = 4096
+SIGNATURE_PASSES = 3   # each works out all signatures again
+PASS_DOCS = 50_000     # fewer documents than this for a pass are not worth it
+MAX_KEYS = 4_000_000   # ids that are broadcast, so that whole texts need not be shuffled
 
 
 @lru_cache(maxsize=None)
@@ -167,9 +173,14 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, key: s
             yield pd.DataFrame({"key": rows["key"], "n": [len(s) for s in sets],
                                 "mark": [int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]})
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, sets in _shingled(batches, width):
-            yield pd.DataFrame({"key": rows["key"], "signatures": [signatures(s, percent, magnitude) for s in sets]})
+    passes = max(1, min(SIGNATURE_PASSES, total // PASS_DOCS))
+
+    def sign(turn: int):
+        def share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows, sets in _shingled(batches, width):
+                found = [signatures(s, percent, magnitude) for s in sets]
+                yield pd.DataFrame({"key": rows["key"], "signatures": [s[s % passes == turn] for s in found]})
+        return share
 
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     sets = materialize(texts.mapInPandas(describe, "key long, n long, mark long"))
@@ -177,13 +188,19 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, key: s
     # Equal sets are one node: the document with the smallest key stands for all of them.
     nodes = materialize(sets.where((F.col("n") > 0) & F.col("key").isNotNull())
                         .groupBy("n", "mark").agg(F.min("key").alias("node")))
-    # Signatures outweigh the texts they come from, so they are worked out where they are sent from, and never stored.
-    indexed = (texts.join(broadcast_if_small(nodes.select(F.col("node").alias("key"))), "key", "left_semi")
-               .mapInPandas(sign, "key long, signatures array<long>").select("key", F.explode("signatures").alias("signature")))
+    copies = materialize(sets.where(F.col("n") > 0).select("key").join(nodes.select(F.col("node").alias("key")), "key", "left_anti").distinct())
+    distinct = texts.where(F.col("key").isNotNull()).join(broadcast_if_small(copies, MAX_KEYS), "key", "left_anti")
     first = Window.partitionBy("signature").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    meetings = materialize(indexed.select("key", F.first("key").over(first).alias("pivot"))
+
+    def met(turn: int) -> DataFrame:
+        # Signatures are worked out where they are sent from, and never stored.
+        indexed = distinct.mapInPandas(sign(turn), "key long, signatures array<long>").select("key", F.explode("signatures").alias("signature"))
+        return materialize(indexed.select("key", F.first("key").over(first).alias("pivot"))
                            .where(F.col("pivot") < F.col("key")).distinct())
-    links = materialize(_compare(texts, meetings, percent, width))
+
+    meetings = reduce(DataFrame.unionAll, map(met, range(passes)))
+    meetings = materialize(meetings.distinct()) if passes > 1 else meetings
+    links = _compare(texts, meetings, percent, width)
     groups = components(links).withColumnRenamed("node", "key")
     labelled = nodes.withColumnRenamed("node", "key").join(groups, "key", "left").select(
         "n", "mark", F.coalesce("component", "key").alias("component"))
@@ -192,6 +209,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, width: int = 5, key: s
         F.when(F.col("key").isNotNull(), F.coalesce("component", "key")).alias("component_id"))
 
 
+@leaves_only_result
 def _compare(texts: DataFrame, meetings: DataFrame, percent: int, width: int) -> DataFrame:
     """Links ``(a, b)`` that connect what is similar among the documents that meet at the same pivot."""
     members = meetings.union(meetings.select("pivot", "pivot").distinct())
@@ -200,7 +218,7 @@ def _compare(texts: DataFrame, meetings: DataFrame, percent: int, width: int) ->
         for rows, sets in _shingled(batches, width):
             yield pd.DataFrame({"key": rows["key"], "n": [len(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
 
-    wanted = broadcast_if_small(members.select("key").distinct())
+    wanted = broadcast_if_small(members.select("key").distinct(), MAX_KEYS)
     sets = materialize(texts.join(wanted, "key", "left_semi").mapInPandas(shingled, "key long, n long, shingles binary"))
     sizes = members.join(sets.select("key", "n"), "key").groupBy("pivot").agg(
         F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_DOCS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("chunks"))
@@ -217,9 +235,16 @@ def _compare(texts: DataFrame, meetings: DataFrame, percent: int, width: int) ->
             joined = np.flatnonzero(label != np.arange(len(keys)))
             yield pd.DataFrame({"a": keys[joined], "b": keys[label[joined]]})
 
-    # Where the list of meetings is small, the shingles are sent only once, to their blocks.
-    blocks = sets.join(broadcast_if_small(dealt), "key").repartition("pivot", "i", "j").sortWithinPartitions("pivot", "i", "j")
-    return blocks.select("pivot", "i", "j", "key", "n", "shingles").mapInPandas(compare, "a long, b long")
+    # Each pass has a list of meetings small enough to broadcast, so the shingles are sent only once, to their blocks.
+    passes = math.ceil(dealt.count() / (MAX_BROADCAST_ROWS // 2)) or 1
+    turn = F.pmod(F.xxhash64("pivot", "i", "j"), F.lit(passes))
+
+    def linked(number: int) -> DataFrame:
+        blocks = sets.join(broadcast_if_small(dealt.where(turn == number)), "key").repartition("pivot", "i", "j")
+        return materialize(blocks.sortWithinPartitions("pivot", "i", "j").select("pivot", "i", "j", "key", "n", "shingles")
+                           .mapInPandas(compare, "a long, b long"))
+
+    return reduce(DataFrame.unionAll, map(linked, range(passes)))
 
 
 def linked_documents(spark: SparkSession, base: str) -> DataFrame:

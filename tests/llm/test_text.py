@@ -110,6 +110,15 @@ def test_similarity_groups_match_brute_force(spark, width, percent):
     assert [got[i] for i in range(len(texts))] == components_by_brute_force(texts, width, percent)
 
 
+def test_similarity_groups_are_the_same_in_several_passes(spark, monkeypatch):
+    texts = [" ".join(f"w{i // 4}x{j if j != i % 4 else 0}" for j in range(60)) for i in range(40)] + [None, "one", "one"]
+    whole = sorted(jaccard.similar_documents(docs(spark, texts)).collect())
+    monkeypatch.setattr(jaccard, "PASS_DOCS", 10)
+    monkeypatch.setattr(jaccard, "MAX_BROADCAST_ROWS", 20)
+    assert sorted(jaccard.similar_documents(docs(spark, texts)).collect()) == whole
+    assert len({r.component_id for r in whole}) == 12
+
+
 def test_later_copies_of_line_runs_go(spark):
     a, b, c = "a line that is long enough", "another line, also long", "short"
     texts = [f"{a}\n{b}\n{c}", f"new text here\n{a}\n{b}\n{c}\nends", f"{c}\nalone", None, "", f"{a}\n{b}\n{c}", f"{a}\n{a}"]

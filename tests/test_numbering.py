@@ -1,5 +1,6 @@
 """Row numbers within groups, and the removal of intermediate tables."""
 
+import time
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -39,3 +40,16 @@ def test_a_finished_job_leaves_only_its_result(spark):
     with intermediate_tables(spark):
         assert doubled(spark).count() == 5
     assert len(stored_tables(spark) - before) == 1
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f.name for d in disk.localDirs() for f in Path(d.toString()).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    assert materialize(spark.range(1000).repartition(4, "id").groupBy((F.col("id") % 7).alias("k")).count()).count() == 7
+    deadline = time.time() + 20
+    while (left := len([f for f in shuffle_files() - before if f.endswith(".data")])) > 1 and time.time() < deadline:
+        time.sleep(0.2)   # files are deleted in the background
+    assert left <= 1      # at most that of the count
