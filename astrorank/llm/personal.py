@@ -15,6 +15,7 @@ All of it is DataFrame functions and Spark ML; texts are read once and never shu
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
@@ -28,7 +29,7 @@ from astrorank.sources.tables import table_path
 
 KINDS = ["email", "ip", "card", "phone"]
 SHARE = 0.5             # of the strict proposals' mean score
-TRAINING_ROWS = 50_000  # proposals the trees learn from and are calibrated on, at most
+TASK_ROWS = 50_000      # proposals that one task of the training holds
 LEAST_STRICT = 5        # strict proposals needed to calibrate a kind; with fewer, only strict ones are taken
 AROUND = 24             # characters of context on each side
 
@@ -115,14 +116,13 @@ def _scored(spans: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     """``spans`` with ``score``, and the score from which on each kind counts as personal data."""
     names = list(_features())
     seen = VectorAssembler(inputCols=names, outputCol="features").transform(spans.withColumns(_features()))
-    fold = F.pmod(F.xxhash64("row"), F.lit(1 << 20))
     usable = seen.where(F.col("strict") | ~F.col("covered")).withColumn("label", F.col("strict").cast("double"))
     rows, strict = usable.agg(F.count(F.lit(1)), F.count_if("strict")).first()
     if not 0 < strict < rows:
         return seen.withColumn("score", F.lit(0.0)), {}
-    # A share of the documents, so that a document's proposals stay in one half.
-    sample = materialize(usable.where(fold < int((1 << 20) * min(1.0, TRAINING_ROWS / rows))).select("kind", "strict", "label", "features", fold.alias("fold")))
-    learned_from = sample.where("fold % 2 = 0").coalesce(1)
+    # Every proposal counts: half of the documents teach the trees, the other half calibrates the thresholds.
+    known = materialize(usable.select("kind", "strict", "label", "features", F.pmod(F.xxhash64("row"), F.lit(2)).alias("half")))
+    learned_from = known.where("half = 0").coalesce(math.ceil(rows / TASK_ROWS))
     if learned_from.select("label").distinct().count() < 2:
         return seen.withColumn("score", F.lit(0.0)), {}
     model = GBTClassifier(maxIter=15, maxDepth=3, minInstancesPerNode=10, seed=7).fit(learned_from)
@@ -130,7 +130,7 @@ def _scored(spans: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     def score(frame: DataFrame) -> DataFrame:
         return model.transform(frame).withColumn("score", vector_to_array("probability")[1])
 
-    held_out = score(sample.where("fold % 2 = 1 and strict")).groupBy("kind").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean"))
+    held_out = score(known.where("half = 1 and strict")).groupBy("kind").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean"))
     return score(seen), {r.kind: SHARE * r["mean"] for r in held_out.collect() if r.n >= LEAST_STRICT}
 
 

@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from astrorank.llm import personal
@@ -75,3 +76,16 @@ def test_few_and_no_texts(spark):
     got = sorted((r.doc_id or 0, len(r.spans)) for r in personal.personal_spans(rows).collect())
     assert got == [(0, 1), (0, 1), (1, 0)] and personal.personal_spans(rows.limit(0)).count() == 0
     assert hashlib.sha256(b"").hexdigest() == spark.range(1).select(F.sha2(personal._written(F.array().cast("array<struct<kind:string,start:long,end:long>>")), 256)).first()[0]
+
+
+def test_trees_learn_from_all_proposals(spark, monkeypatch):
+    class Learner:
+        def fit(self, rows):
+            raise LookupError(rows.count())
+
+    monkeypatch.setattr(personal, "GBTClassifier", lambda **options: Learner())
+    # Texts made up for the test: an address and two look-alikes each.
+    texts = spark.range(40_000).select(F.col("id").alias("doc_id"), F.format_string("write to p%d@host.example, not 1.2.3", "id").alias("text"))
+    with pytest.raises(LookupError) as seen:
+        personal.personal_spans(texts)
+    assert 55_000 < seen.value.args[0] < 65_000     # half of the documents
