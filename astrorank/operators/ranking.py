@@ -23,7 +23,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from astrorank.functions.columns import agent_name, json_key, round_half_up
+from astrorank.functions.columns import agent_name, half_up_units, json_key, round_half_up
 from astrorank.model import DEFAULT_MODEL, DIMENSIONS, ScoringModel
 from astrorank.operators.history import roster_ids
 from astrorank.operators.materialize import materialize
@@ -123,7 +123,7 @@ MAX_VECTOR_ENTRIES = 10_000_000
 class ScoreVectors:
     """The book as vectors: one dense score vector over the roster per dimension value.
 
-    Agents get a dense index 0..R-1 in AgentID order (one window over the
+    Agents get a dense index 0..R-1 in the order that breaks ties (one window over the
     bounded roster).  For every value a dimension has roster history for, its
     vector holds each agent's unrounded sub-score, the default where the agent
     has no history or the score is null.  A request picks its four vectors by
@@ -134,7 +134,7 @@ class ScoreVectors:
 
     agents: DataFrame                  # AgentIndex, AgentID, AgentName, rating, tenure, BaselineQualityScore
     by_value: dict[str, DataFrame]     # dimension -> (value, vector)
-    profile: Column                    # scalar subquery: per agent (baseline, rating, tenure, id) in index order
+    profile: Column                    # scalar subquery: per agent (index, baseline, rating, tenure, id, name) in index order
     size: int                          # roster size R
     values: dict[str, int]             # dimension -> number of values with a vector
 
@@ -142,7 +142,7 @@ class ScoreVectors:
     def build(cls, book: "ScoreBook") -> "ScoreVectors":
         model = book.model
         indexed = materialize(book.agents.select(
-            (F.row_number().over(Window.orderBy("AgentID")) - F.lit(1)).cast("int").alias("AgentIndex"),
+            (F.row_number().over(Window.orderBy(*tie_order())) - F.lit(1)).cast("int").alias("AgentIndex"),
             "AgentID", "AgentName", "AverageCustomerServiceRating", "YearsOfService", "BaselineRaw",
             "BaselineQualityScore",
         ))
@@ -172,7 +172,8 @@ class ScoreVectors:
                     for d in model.dimensions}
         profile = indexed.agg(
             F.array_sort(F.collect_list(F.struct(
-                "AgentIndex", "BaselineRaw", "AverageCustomerServiceRating", "YearsOfService", "AgentID",
+                "AgentIndex", "BaselineRaw", "BaselineQualityScore", "AverageCustomerServiceRating", "YearsOfService",
+                "AgentID", "AgentName",
             ))).alias("v")
         ).scalar()
         sizes = {d.name: counts.get(d.column, 0) for d in model.dimensions}
@@ -186,16 +187,25 @@ class ScoreVectors:
         return vectors
 
 
-def ranking_order() -> list[Column]:
-    """Final score, rating, tenure (descending, nulls last), then AgentID as the total tie-break."""
+def tie_order() -> list[Column]:
+    """Rating, tenure (descending, nulls last), then AgentID as the total tie-break."""
     return [
-        F.col("FinalScore").desc_nulls_last(),
         F.col("AverageCustomerServiceRating").desc_nulls_last(),
         F.col("YearsOfService").desc_nulls_last(),
         F.col("AgentID").asc(),
     ]
 
 
+def ranking_order() -> list[Column]:
+    """Final score (descending, nulls last), then ``tie_order``."""
+    return [F.col("FinalScore").desc_nulls_last(), *tie_order()]
+
+
+# ``_standing`` holds the ranking order in one number: the final score's hundredths, times this, less the agent's index.
+STANDING_UNIT = 1 << 32
+NO_SCORE = -(1 << 30)   # stands for the hundredths of a null final score
+
+
 def score_requests(requests: DataFrame, book: ScoreBook) -> DataFrame:
     """Every request paired with every roster agent, with the five sub-scores and the final score.
 
@@ -205,7 +215,7 @@ def score_requests(requests: DataFrame, book: ScoreBook) -> DataFrame:
     zipped with the roster profile and exploded to one row per agent, so no
     join of requests with agents is needed.  The final score sums the weighted
     unrounded sub-scores and is rounded once; the displayed sub-scores are
-    rounded separately.
+    rounded separately.  ``_standing`` is highest for the agent ranked first.
     """
     model = book.model
     vectors = book.vectors()
@@ -226,12 +236,13 @@ def score_requests(requests: DataFrame, book: ScoreBook) -> DataFrame:
         term = F.lit(model.weight_of(d)) * F.col(f"_s.{d.name}")
         final = term if final is None else final + term
     final = final + F.lit(model.baseline_weight) * F.col("_s.agent.BaselineRaw")
-    profile = F.broadcast(vectors.agents) if vectors.size <= MAX_BOOK_ROWS else vectors.agents
-    return exploded.join(profile, F.col("_s.agent.AgentIndex") == profile["AgentIndex"]).select(
-        *requests.columns, "AgentID", "AgentName", "AverageCustomerServiceRating", "YearsOfService",
+    standing = F.coalesce(half_up_units(final), F.lit(NO_SCORE)) * F.lit(STANDING_UNIT) - F.col("_s.agent.AgentIndex")
+    return exploded.select(
+        *requests.columns,
+        *[F.col(f"_s.agent.{c}").alias(c) for c in ("AgentID", "AgentName", "AverageCustomerServiceRating", "YearsOfService")],
         *[round_half_up(F.col(f"_s.{d.name}")).alias(d.score) for d in model.dimensions],
-        "BaselineQualityScore",
-        round_half_up(final).alias("FinalScore"),
+        F.col("_s.agent.BaselineQualityScore").alias("BaselineQualityScore"),
+        round_half_up(final).alias("FinalScore"), standing.alias("_standing"),
     )
 
 
@@ -268,11 +279,27 @@ def rank_requests(requests: DataFrame, key: list[str], book: ScoreBook, top_k: i
             F.lit(None).cast("bigint").alias("AgentRank"),
         ).where(F.lit(False))
     scored, partition_key = _scored_by_key(requests, key, book)
-    rank = F.row_number().over(Window.partitionBy(partition_key).orderBy(*ranking_order())).cast("long")
+    rank = F.row_number().over(Window.partitionBy(partition_key).orderBy(F.desc("_standing"))).cast("long")
     ranked = scored.withColumn("AgentRank", rank)
     if top_k is not None:
         ranked = ranked.where(F.col("AgentRank") <= top_k)
-    return ranked.select(*requests.columns, *[c for c in ranked.columns if c not in (*requests.columns, partition_key)])
+    return ranked.select(*requests.columns, *[c for c in ranked.columns if c not in (*requests.columns, partition_key, "_standing")])
+
+
+def best_agents(requests: DataFrame, key: list[str], book: ScoreBook) -> DataFrame:
+    """The requests with the ``AgentID`` and ``FinalScore`` of the agent that ``rank_requests`` ranks first.
+
+    Each request keeps only its highest standing while agents are scored, so nothing is sorted.
+    """
+    if book.vectors().size == 0:
+        return rank_requests(requests, key, book).select(*requests.columns, "AgentID", "FinalScore")
+    scored, partition_key = _scored_by_key(requests, key, book)
+    index = F.pmod(-F.col("_standing"), F.lit(STANDING_UNIT))
+    hundredths = (F.col("_standing") + F.col("AgentIndex")) / F.lit(STANDING_UNIT)
+    best = (scored.groupBy(partition_key).agg(F.max("_standing").alias("_standing")).withColumn("AgentIndex", index)
+            .join(book.vectors().agents.select(F.col("AgentIndex").cast("long"), "AgentID"), "AgentIndex")
+            .select(partition_key, "AgentID", F.when(hundredths != NO_SCORE, hundredths / F.lit(100.0)).alias("FinalScore")))
+    return request_id(requests, key)[0].join(best, partition_key).select(*requests.columns, "AgentID", "FinalScore")
 
 
 def _scored_by_key(requests: DataFrame, key: list[str], book: ScoreBook) -> tuple[DataFrame, str]:
@@ -293,9 +320,9 @@ def rank_tied_best(requests: DataFrame, key: list[str], book: ScoreBook) -> Data
     by_request = Window.partitionBy(partition_key)
     best = scored.withColumn("_place", F.rank().over(by_request.orderBy(F.col("FinalScore").desc_nulls_last())))
     return best.where(F.col("_place") == 1).withColumns({
-        "AgentRank": F.row_number().over(by_request.orderBy(*ranking_order())).cast("long"),
+        "AgentRank": F.row_number().over(by_request.orderBy(F.desc("_standing"))).cast("long"),
         "TiedAgents": F.count(F.lit(1)).over(by_request),
-    }).drop("_place", *({partition_key} - set(requests.columns)))
+    }).drop("_place", "_standing", *({partition_key} - set(requests.columns)))
 
 
 def spread_requests(requests: DataFrame, key: list[str], book: ScoreBook,
