@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from astrorank.functions.columns import half_up_percent, json_key, mean_from_sum, round_half_up
@@ -17,7 +17,7 @@ from astrorank.model import DIMENSIONS
 from astrorank.operators.changes import apply_changes, latest_changes
 from astrorank.operators.history import booked_outcomes
 from astrorank.operators.materialize import leaves_only_result, materialize
-from astrorank.operators.ranking import ScoreBook, lead_context_requests, rank_requests
+from astrorank.operators.ranking import ScoreBook, best_agents, lead_context_requests, rank_requests
 from astrorank.operators.stats import Counters, history_counters, stacked_stats
 from astrorank.plans.routing import DEFAULT_LEAD, score_book_from, stats_root
 from astrorank.session import source_key, warehouse_path, work_root
@@ -30,6 +30,8 @@ STATS_VIEW = "agent_{}_stats"
 # Moment of the as-of statistics and the split of the routing backtest.
 STATS_AS_OF = datetime(2081, 7, 1, tzinfo=timezone.utc)
 BACKTEST_CUTOFF = datetime(2081, 12, 1, tzinfo=timezone.utc)
+# Assignments of one context that are looked up together in its ranking.
+TESTS_A_ROW = 20_000
 
 
 def latest_booking_status(spark: SparkSession, base: str) -> DataFrame:
@@ -154,7 +156,7 @@ def stats_as_of(spark: SparkSession, base: str, cutoff: datetime = STATS_AS_OF)
 
 
 def _best_per_context(book: ScoreBook, contexts: DataFrame, prefix: str) -> DataFrame:
-    best = rank_requests(contexts, CONTEXT_COLUMNS, book, top_k=1)
+    best = best_agents(contexts, CONTEXT_COLUMNS, book)
     return best.select(
         json_key(*CONTEXT_COLUMNS).alias("ContextKey"), *CONTEXT_COLUMNS,
         F.col("AgentID").alias(f"{prefix}AgentID"), F.col("FinalScore").alias(f"{prefix}FinalScore"),
@@ -190,23 +192,30 @@ def routing_backtest(spark: SparkSession, base: str, cutoff: datetime = BACKTEST
     later assignments of roster agents with exactly one booking row, ranked for
     their own context (method and source of the assignment, destination and
     location of the booking).
+
+    A context's ranking travels as one array with a number for each agent, not as a row for each.
     """
     history = History.read(spark, base)
     ts = F.col("AssignedDateTime")
     train = history.assignments.where(ts < F.lit(cutoff))
     book = score_book_from(spark, History(history.agents, train, history.bookings))
     tests = materialize(_test_cases(history, history.assignments.where(ts >= F.lit(cutoff))))
-    ranked = materialize(rank_requests(lead_context_requests(tests), CONTEXT_COLUMNS, book).select(
-        json_key(*CONTEXT_COLUMNS).alias("ContextKey"), "AgentID", "AgentRank"))
-    top = ranked.where(F.col("AgentRank") == 1).select("ContextKey", F.col("AgentID").alias("TopAgentID"))
-    keyed = tests.select("AssignmentID", "AgentID", "BookingStatus", json_key(*CONTEXT_COLUMNS).alias("ContextKey"))
-    return (
-        keyed.join(ranked, ["ContextKey", "AgentID"]).join(top, "ContextKey")
-        .select(
-            "AssignmentID", "AgentID", F.col("AgentRank").alias("ActualRank"), "TopAgentID",
-            F.coalesce(F.col("BookingStatus") == F.lit("Confirmed"), F.lit(False)).alias("IsConfirmed"),
-        )
-    )
+    contexts = materialize(tests.groupBy(*CONTEXT_COLUMNS).agg(F.ceil(F.count(F.lit(1)) / TESTS_A_ROW).alias("Parts")).select(
+        *CONTEXT_COLUMNS, json_key(*CONTEXT_COLUMNS).alias("ContextKey"), "Parts", F.monotonically_increasing_id().alias("ContextId")))
+    place = F.row_number().over(Window.orderBy("AgentID")) - 1     # of the roster, a bounded dimension
+    places = book.vectors().agents.select("AgentID", place.alias("Place"))
+    test = F.struct("AssignmentID", "AgentID", "Place",
+                    F.coalesce(F.col("BookingStatus") == F.lit("Confirmed"), F.lit(False)).alias("IsConfirmed"))
+    asked = (tests.withColumn("ContextKey", json_key(*CONTEXT_COLUMNS)).drop(*CONTEXT_COLUMNS).join(places, "AgentID")
+             .join(contexts.select("ContextKey", "ContextId", "Parts"), "ContextKey")
+             .groupBy("ContextId", F.pmod(F.xxhash64("AssignmentID"), "Parts").alias("Part")).agg(F.collect_list(test).alias("Tests")))
+    ranks = rank_requests(contexts.select("ContextId", *CONTEXT_COLUMNS), ["ContextId"], book).groupBy("ContextId").agg(
+        F.array_sort(F.collect_list(F.struct("AgentID", F.col("AgentRank").cast("int").alias("r")))).alias("Ranked"),
+        F.max(F.when(F.col("AgentRank") == 1, F.col("AgentID"))).alias("TopAgentID"))
+    found = asked.hint("shuffle_hash").join(ranks.select("ContextId", F.col("Ranked.r").alias("Ranks"), "TopAgentID"), "ContextId")
+    return found.select(F.inline(F.transform("Tests", lambda t: F.struct(
+        t["AssignmentID"].alias("AssignmentID"), t["AgentID"].alias("AgentID"),
+        F.get("Ranks", t["Place"]).cast("long").alias("ActualRank"), F.col("TopAgentID"), t["IsConfirmed"].alias("IsConfirmed")))))
 
 
 @leaves_only_result
@@ -226,7 +235,7 @@ def routing_backtest_summary(spark: SparkSession, base: str) -> DataFrame:
     first = spark.createDataFrame([], "Month date, ContextKey string, TopAgentID bigint")
     for month in sorted(r.Month for r in tests.select("Month").distinct().collect()):
         book = ScoreBook.build(Counters(history.agents, counters.where(F.col("Month") < F.lit(month))))
-        best = rank_requests(lead_context_requests(tests.where(F.col("Month") == F.lit(month))), CONTEXT_COLUMNS, book, top_k=1)
+        best = best_agents(lead_context_requests(tests.where(F.col("Month") == F.lit(month))), CONTEXT_COLUMNS, book)
         first = first.unionByName(best.select(F.lit(month).alias("Month"), json_key(*CONTEXT_COLUMNS).alias("ContextKey"),
                                               F.col("AgentID").alias("TopAgentID")))
     return tests.join(first, ["Month", "ContextKey"]).groupBy("Month", F.col("TopAgentID").alias("AgentID")).agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from astrorank.model import RANKING_COLUMNS
 from astrorank.operators.audits import approx_distinct_customers
 from astrorank.operators.ranking import lead_context_requests
 from astrorank.plans import learning, maintenance, routing, statistics
+from astrorank.session import warehouse_path
 from astrorank.sources.schemas import CONTEXT_COLUMNS
 from astrorank.sources.tables import read_leads
 from tests.frames import assert_same_rows
@@ -103,3 +105,16 @@ def test_learned_weights_are_usable(spark, base):
 def test_each_held_out_assignment_has_one_probability(spark, base):
     rows = learning.conversion_propensity_model(spark, base).toPandas()
     assert len(rows) and rows.AssignmentID.is_unique and rows.Probability.between(0, 1).all()
+
+
+def test_a_backtest_stores_no_row_for_each_context_and_agent(spark, base):
+    def stored():
+        folder = Path(warehouse_path(spark, "materialized").removeprefix("file:"))
+        return set(folder.iterdir()) if folder.exists() else set()
+
+    before = stored()
+    tested = maintenance.routing_backtest(spark, base)
+    contexts = spark.read.parquet(f"{base}/space_travel_agents.parquet").count() * tested.select("AssignmentID").count() // 2
+    assert max(spark.read.parquet(str(table)).count() for table in stored() - before) < contexts
+    top = tested.where("ActualRank = 1")
+    assert top.where("AgentID = TopAgentID").count() == top.count()
