@@ -77,6 +77,11 @@ def test_ranking_plans_stay_in_the_jvm(spark, folder):
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_full_rankings_join_their_leads_without_a_shuffle(spark, folder):
+    plan = _plan(routing.rank_leads_full(spark, folder))
+    assert "Exchange" not in plan[:plan.index("Window")]     # nothing between the join with the leads and the ranking
+
+
 def test_history_scan_reads_only_needed_columns(spark, folder):
     from astrorank.plans import statistics
 
