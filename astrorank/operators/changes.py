@@ -15,8 +15,23 @@ from pyspark.sql import functions as F
 from astrorank.sources.schemas import BOOKING_COLUMNS
 
 
+# Rows that one task sorts; sizes the partitioning of bookings and changes.
+ROWS_PER_TASK = 500_000
+
+
+def spread_by_assignment(rows: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` partitioned by AssignmentID into at least ``tasks`` parts, so that a task's memory doesn't grow with the table."""
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), "AssignmentID")
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """Tasks among which the rows of all ``tables`` are shared out."""
+    return -(-sum(t.count() for t in tables) // ROWS_PER_TASK)
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Per AssignmentID: the current change's ChangeID, status, revenue and time, and the number of changes."""
+    changes = spread_by_assignment(changes, tasks_for(changes))
     newest = F.max(F.struct("ChangedAt", "ChangeID", "BookingStatus", "TotalRevenue")).alias("_c")
     return changes.groupBy("AssignmentID").agg(newest, F.count_distinct("ChangeID").alias("Changes")).select(
         "AssignmentID", F.col("_c.ChangeID").alias("ChangeID"), F.col("_c.BookingStatus").alias("BookingStatus"),
@@ -38,17 +53,13 @@ def apply_changes(bookings: DataFrame, current: DataFrame) -> DataFrame:
         "AssignmentID", F.col("BookingStatus").alias("_status"), F.col("TotalRevenue").alias("_revenue"),
         F.lit(True).alias("_changed"),
     )
-    updated = bookings.select(*BOOKING_COLUMNS).join(change, "AssignmentID", "left").select(
+    tasks = tasks_for(bookings, current)
+    both = spread_by_assignment(bookings.select(*BOOKING_COLUMNS), tasks).join(
+        spread_by_assignment(change, tasks), "AssignmentID", "full")
+    return both.select(
         "AssignmentID",
         F.when(F.col("_changed"), F.col("_status")).otherwise(F.col("BookingStatus")).alias("BookingStatus"),
         "Destination", "LaunchLocation",
         F.when(F.col("_changed"), F.col("_revenue")).otherwise(F.col("TotalRevenue")).alias("TotalRevenue"),
         "PackageName", "BookedDateTime",
     )
-    added = current.join(bookings.select("AssignmentID"), "AssignmentID", "left_anti").select(
-        "AssignmentID", "BookingStatus",
-        F.lit(None).cast("string").alias("Destination"), F.lit(None).cast("string").alias("LaunchLocation"),
-        "TotalRevenue",
-        F.lit(None).cast("string").alias("PackageName"), F.lit(None).cast("timestamp").alias("BookedDateTime"),
-    )
-    return updated.unionByName(added)

@@ -6,7 +6,9 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from astrorank.operators import changes
 from astrorank.plans import maintenance
 from astrorank.sources.schemas import TABLES
 from tests.frames import assert_same_rows
@@ -49,3 +51,16 @@ def test_new_bookings_appear_and_late_changes_do_not_win(spark, scratch_dir):
     maintenance.apply_booking_status_changes(spark, folder("a", [1], [(1, 1, "Confirmed", 10)]), root)
     second = maintenance.apply_booking_status_changes(spark, folder("b", [1, 2], [(2, 1, "Cancelled", 5)]), root)
     assert {r.AssignmentID: r.BookingStatus for r in second.collect()} == {1: "Confirmed", 2: "Pending"}
+
+
+def test_more_bookings_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(changes, "ROWS_PER_TASK", 100, raising=False)
+    bookings = spark.range(5000).selectExpr("id AS AssignmentID", "'Pending' AS BookingStatus", "'Mars' AS Destination", *[
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in TABLES["bookings"][0]
+        if f.name not in ("AssignmentID", "BookingStatus", "Destination")])
+    feed = spark.range(4000, 6000).selectExpr("id AS AssignmentID", "id AS ChangeID", "'Confirmed' AS BookingStatus",
+                                              "CAST(1 AS DECIMAL(18, 2)) AS TotalRevenue", "TIMESTAMP '2081-03-01' AS ChangedAt")
+    updated = changes.apply_changes(bookings, changes.latest_changes(feed))
+    found = {(r.BookingStatus, r.Destination): r.n for r in updated.groupBy("BookingStatus", "Destination").agg(F.count("*").alias("n")).collect()}
+    assert found == {("Pending", "Mars"): 4000, ("Confirmed", "Mars"): 1000, ("Confirmed", None): 1000}
+    assert updated.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300
