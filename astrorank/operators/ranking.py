@@ -18,12 +18,16 @@ top-k cut plans as a window group limit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from astrorank.functions.columns import agent_name, half_up_units, json_key, round_half_up
+from astrorank.functions.columns import MIDPOINT_TOLERANCE, agent_name, half_up_units, json_key, round_half_up
 from astrorank.model import DEFAULT_MODEL, DIMENSIONS, ScoringModel
 from astrorank.operators.history import roster_ids
 from astrorank.operators.materialize import materialize
@@ -106,6 +110,25 @@ class ScoreBook:
             book = materialize(book)
         return cls(book, scores, baseline, overall, stats, maxima, model)
 
+    def numbered_agents(self) -> DataFrame:
+        """The roster with ``AgentIndex`` 0..R-1 in the order that breaks ties (stored once per book)."""
+        cached = getattr(self, "_numbered", None)
+        if cached is None:
+            cached = materialize(self.agents.select(
+                (F.row_number().over(Window.orderBy(*tie_order())) - F.lit(1)).cast("int").alias("AgentIndex"),
+                "AgentID", "AgentName", "AverageCustomerServiceRating", "YearsOfService", "BaselineRaw",
+                "BaselineQualityScore",
+            ))
+            object.__setattr__(self, "_numbered", cached)
+        return cached
+
+    def known_scores(self) -> DataFrame:
+        """``(Dimension, Value, AgentIndex, RawScore)`` where a roster agent has history."""
+        parts = [self.dimension_scores[d.name].select(
+            F.lit(d.column).alias("Dimension"), F.col(d.column).alias("Value"), "AgentID", "RawScore") for d in self.model.dimensions]
+        ids = F.broadcast(self.numbered_agents().select("AgentID", "AgentIndex"))
+        return reduce(DataFrame.unionByName, parts).join(ids, "AgentID").drop("AgentID")
+
     def vectors(self) -> "ScoreVectors":
         """Dense per-value score vectors over the roster (built once per book)."""
         cached = getattr(self, "_vectors", None)
@@ -141,19 +164,9 @@ class ScoreVectors:
     @classmethod
     def build(cls, book: "ScoreBook") -> "ScoreVectors":
         model = book.model
-        indexed = materialize(book.agents.select(
-            (F.row_number().over(Window.orderBy(*tie_order())) - F.lit(1)).cast("int").alias("AgentIndex"),
-            "AgentID", "AgentName", "AverageCustomerServiceRating", "YearsOfService", "BaselineRaw",
-            "BaselineQualityScore",
-        ))
+        indexed = book.numbered_agents()
         size = indexed.count()
-        ids = F.broadcast(indexed.select("AgentID", "AgentIndex"))
-        sparse = None
-        for d in model.dimensions:
-            part = book.dimension_scores[d.name].select(
-                F.lit(d.column).alias("Dimension"), F.col(d.column).alias("Value"), "AgentID", "RawScore")
-            sparse = part if sparse is None else sparse.unionByName(part)
-        sparse = sparse.join(ids, "AgentID").drop("AgentID")
+        sparse = book.known_scores()
         values, score = sparse.select("Dimension", "Value"), F.coalesce("RawScore", F.lit(model.default_score))
         if book.defaults is not None:   # also of values that no roster agent has history for
             values = values.union(book.defaults.select("Dimension", "Value"))
@@ -286,20 +299,66 @@ def rank_requests(requests: DataFrame, key: list[str], book: ScoreBook, top_k: i
     return ranked.select(*requests.columns, *[c for c in ranked.columns if c not in (*requests.columns, partition_key, "_standing")])
 
 
+# Agents whose scores one task compares together.
+AGENTS_PER_BLOCK = 10_000
+BASELINE = "Baseline"
+
+
+def _best_of_block(model: ScoringModel, key: str) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """For a block of agents and all requests: each request's highest ``_standing`` in the block."""
+    def best(scores: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
+        agents = scores[scores["Dimension"] == BASELINE]
+        start, baseline = int(agents["AgentIndex"].min()), np.empty(len(agents))
+        baseline[agents["AgentIndex"].astype(int) - start] = model.baseline_weight * agents["RawScore"].fillna(-np.inf)
+        picked = []
+        for d in model.dimensions:
+            codes, values = pd.factorize(requests[d.column])      # a null value has code -1, so the last row
+            own = scores[(scores["Dimension"] == d.column) & scores["RawScore"].notna()]
+            row = pd.Index(values).get_indexer(own["Value"])
+            table = np.full((len(values) + 1, len(agents)), model.default_score)
+            for every in (True, False):                           # a value's own default first, then the agents' scores
+                use = (row >= 0) & (own["AgentIndex"].isna() == every)
+                place = slice(None) if every else (own["AgentIndex"][use] - start).astype(int)
+                table[row[use], place] = own["RawScore"][use].to_numpy()[:, None] if every else own["RawScore"][use]
+            picked.append((codes, model.weight_of(d) * table))
+        found = np.empty(len(requests), np.int64)
+        for i in range(len(requests)):
+            final = reduce(np.add, [table[codes[i]] for codes, table in picked]) + baseline
+            units = np.floor(final * 100.0 + (0.5 + MIDPOINT_TOLERANCE))
+            top = int(units.argmax())                             # of equal ones the first, which wins the tie
+            found[i] = (int(units[top]) if np.isfinite(units[top]) else NO_SCORE) * STANDING_UNIT - (start + top)
+        return pd.DataFrame({key: requests[key], "_standing": found})
+
+    return best
+
+
 def best_agents(requests: DataFrame, key: list[str], book: ScoreBook) -> DataFrame:
     """The requests with the ``AgentID`` and ``FinalScore`` of the agent that ``rank_requests`` ranks first.
 
-    Each request keeps only its highest standing while agents are scored, so nothing is sorted.
+    The roster is cut into blocks.  A task adds up the scores of a block as arrays and keeps
+    only the best agent for each request, so no row is made for each request and agent.
     """
-    if book.vectors().size == 0:
+    agents = book.numbered_agents()
+    size = agents.count()
+    if size == 0:
         return rank_requests(requests, key, book).select(*requests.columns, "AgentID", "FinalScore")
-    scored, partition_key = _scored_by_key(requests, key, book)
+    keyed, partition_key = request_id(requests, key)
+    blocks = F.explode(F.sequence(F.lit(0), F.lit((size - 1) // AGENTS_PER_BLOCK))).alias("Block")
+    scores = book.known_scores().unionByName(agents.select(
+        F.lit(BASELINE).alias("Dimension"), F.lit(None).cast("string").alias("Value"), "AgentIndex", F.col("BaselineRaw").alias("RawScore")))
+    scores = scores.withColumn("Block", F.floor(F.col("AgentIndex") / AGENTS_PER_BLOCK).cast("int"))
+    if book.defaults is not None:
+        scores = scores.unionByName(book.defaults.select(
+            "Dimension", "Value", F.lit(None).cast("int").alias("AgentIndex"), F.col("DefaultScore").alias("RawScore"), blocks))
+    asked = keyed.select(partition_key, *[d.column for d in book.model.dimensions], blocks)
+    standings = scores.groupBy("Block").cogroup(asked.groupBy("Block")).applyInPandas(
+        _best_of_block(book.model, partition_key), f"{partition_key} {dict(keyed.dtypes)[partition_key]}, _standing long")
     index = F.pmod(-F.col("_standing"), F.lit(STANDING_UNIT))
     hundredths = (F.col("_standing") + F.col("AgentIndex")) / F.lit(STANDING_UNIT)
-    best = (scored.groupBy(partition_key).agg(F.max("_standing").alias("_standing")).withColumn("AgentIndex", index)
-            .join(book.vectors().agents.select(F.col("AgentIndex").cast("long"), "AgentID"), "AgentIndex")
+    best = (standings.groupBy(partition_key).agg(F.max("_standing").alias("_standing")).withColumn("AgentIndex", index)
+            .join(agents.select(F.col("AgentIndex").cast("long"), "AgentID"), "AgentIndex")
             .select(partition_key, "AgentID", F.when(hundredths != NO_SCORE, hundredths / F.lit(100.0)).alias("FinalScore")))
-    return request_id(requests, key)[0].join(best, partition_key).select(*requests.columns, "AgentID", "FinalScore")
+    return keyed.join(best, partition_key).select(*requests.columns, "AgentID", "FinalScore")
 
 
 def _scored_by_key(requests: DataFrame, key: list[str], book: ScoreBook) -> tuple[DataFrame, str]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from astrorank.model import RANKING_COLUMNS
 from astrorank.operators.audits import approx_distinct_customers
+from astrorank.operators import ranking
 from astrorank.operators.ranking import lead_context_requests
 from astrorank.plans import learning, maintenance, routing, statistics
 from astrorank.session import warehouse_path
@@ -117,3 +118,17 @@ def test_a_backtest_stores_no_row_for_each_context_and_agent(spark, base):
     assert not any("AgentRank" in spark.read.parquet(str(table)).columns for table in stored() - before)
     top = tested.where("ActualRank = 1")
     assert top.where("AgentID = TopAgentID").count() == top.count()
+
+
+def test_best_agents_are_those_ranked_first_whatever_the_blocks(spark, base, monkeypatch):
+    monkeypatch.setattr(ranking, "AGENTS_PER_BLOCK", 7, raising=False)
+    # Made-up default for a value that some agents have no history with.
+    learned = spark.createDataFrame([("Destination", "Mars", 90.0)], "Dimension string, Value string, DefaultScore double")
+    contexts = lead_context_requests(read_leads(spark, base))
+    for defaults in (None, learned):
+        book = routing.score_book(spark, base, defaults=defaults)
+        first = ranking.rank_requests(contexts, contexts.columns, book, top_k=1).select(*contexts.columns, "AgentID", "FinalScore")
+        best = ranking.best_agents(contexts, contexts.columns, book)
+        # No row for each context and agent.
+        assert ["explode(arrays_zip" in plan_of(df) for df in (first, best)] == [True, False]
+        assert_same_rows(best.toPandas(), first.toPandas())
