@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,7 +31,26 @@ GAP = "\u2581"
 KEPT_WORDS = 250_000
 TEXTS = 256
 BLOCK_CHARACTERS = 1 << 17   # characters of new words matched at once; a longer word is a block of its own
-WORD = re.compile(f"{GAP}*[^{GAP}]+|{GAP}+")
+
+
+def word_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Cuts a text into words that no merge reaches beyond, so each can be encoded by itself.
+
+    Two characters that stand side by side in some piece belong to one group, and so do
+    those joined through others.  No piece spans two groups.  So a word ends before a gap
+    and where the group changes, as between a letter and a comma, and far fewer
+    different words are left than between gaps.
+    """
+    group: dict[str, set[str]] = {}
+    for piece in pieces:
+        joined = set(piece.lstrip(GAP))
+        for other in [group[c] for c in joined if c in group]:
+            joined |= other
+        group.update(dict.fromkeys(joined, joined))
+    groups = sorted({id(g): sorted(g) for g in group.values() if len(g) > 1}.values(), key=len, reverse=True)
+    classes = ["".join(map(re.escape, g)) for g in groups]
+    runs = [f"[{c}]+" for c in classes] + [f"[^{GAP}{''.join(classes)}]+"]
+    return re.compile(f"{GAP}*(?:{'|'.join(runs)})|{GAP}+")
 
 
 class PieceVocabulary:
@@ -49,6 +68,7 @@ class PieceVocabulary:
         self.unknown = sp.unk_id()
         if any(GAP in t.lstrip(GAP) for t in self.rank):
             raise ValueError("a piece spans several words; this encoder needs pieces within words")
+        self.words = word_pattern(self.rank)
         raw = {i: bytes([b]) for b, i in self.bytes.items()}
         self.plain = [raw.get(i, b"" if special[i] else t.replace(GAP, " ").encode()) for i, t in enumerate(self.text)]
 
@@ -160,8 +180,10 @@ class SuffixMatcher:
         order = np.argsort(suffixes, kind="stable")
         ranked = suffixes[order]
         first = np.searchsorted(ranked, self.pieces)
-        count = np.searchsorted(ranked, self.beyond, side="right") - first
-        which = np.repeat(np.arange(len(self.pieces)), count)
+        found = np.flatnonzero(np.strings.startswith(ranked[np.minimum(first, len(ranked) - 1)], self.pieces))
+        first = first[found]
+        count = np.searchsorted(ranked, self.beyond[found], side="right") - first
+        which = np.repeat(found, count)
         at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
         start = order[at]
         bare = np.flatnonzero(~np.isin(codes, self.alphabet) & (codes != ord("\n")))
@@ -193,9 +215,9 @@ class SuffixMatcher:
         inner = np.flatnonzero(codes == ord("\n"))
         inner = inner[~np.isin(inner, begin[1:] - 1)]
         end, start, piece = (np.concatenate(p) for p in ((end, inner + 1), (start, inner), (piece, np.full(len(inner), self.free))))
-        word = np.searchsorted(begin, start, side="right") - 1
-        step = end - begin[word]
-        order = np.argsort(step, kind="stable")
+        step = end - np.repeat(begin, size + 1)[start]
+        # Short words have small steps, which sort much faster as short integers.
+        order = np.argsort(step.astype(np.uint16) if size.max() < 1 << 16 else step, kind="stable")
         end, start, piece, step = end[order], start[order], piece[order], step[order]
         reached, came = np.full(len(codes) + 1, -1), np.full(len(codes) + 1, -1)
         reached[begin] = self.free
@@ -232,7 +254,7 @@ class SuffixMatcher:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each whole text as packed unsigned 32-bit integers."""
-        split = [WORD.findall(GAP + t.replace(" ", GAP)) if t else [] for t in texts]
+        split = [self.vocabulary.words.findall(GAP + t.replace(" ", GAP)) if t else [] for t in texts]
         every = set().union(*split)
         new = list(every.difference(self.known))
         if len(self.known) + len(new) > KEPT_WORDS:

@@ -72,6 +72,17 @@ def test_pieces_equal_the_reference_encoder_and_decode_exactly(spark):
         assert np.frombuffer(row.ids, "<u4").tolist() == plain.encode(text) and row.restored
 
 
+def test_a_word_is_encoded_once_whatever_sign_follows_it():
+    from sentencepiece import SentencePieceProcessor
+
+    model = pieces.model_bytes()
+    matcher = pieces.SuffixMatcher(pieces.PieceVocabulary(model))
+    texts = [f"stone{sign}" for sign in (" ", ",", ".", "!!", ");", "\n", "\n7", "\u00b2.", "\u65e5")]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in matcher.encode(texts)]
+    assert found == SentencePieceProcessor(model_proto=model).encode(texts)
+    assert [w for w in matcher.known if "stone" in w] == [f"{pieces.GAP}stone"]
+
+
 def test_pieces_that_stay_apart_are_those_that_merging_leaves():
     v, rng = pieces.PieceVocabulary(pieces.model_bytes()), np.random.default_rng(6)
     ids = np.array([i for _, i in v.rank.values()])
