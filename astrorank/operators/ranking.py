@@ -18,7 +18,7 @@ top-k cut plans as a window group limit.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -123,11 +123,15 @@ class ScoreBook:
         return cached
 
     def known_scores(self) -> DataFrame:
-        """``(Dimension, Value, AgentIndex, RawScore)`` where a roster agent has history."""
-        parts = [self.dimension_scores[d.name].select(
-            F.lit(d.column).alias("Dimension"), F.col(d.column).alias("Value"), "AgentID", "RawScore") for d in self.model.dimensions]
-        ids = F.broadcast(self.numbered_agents().select("AgentID", "AgentIndex"))
-        return reduce(DataFrame.unionByName, parts).join(ids, "AgentID").drop("AgentID")
+        """``(Dimension, Value, AgentIndex, RawScore)`` where a roster agent has history (stored once per book)."""
+        cached = getattr(self, "_known", None)
+        if cached is None:
+            parts = [self.dimension_scores[d.name].select(
+                F.lit(d.column).alias("Dimension"), F.col(d.column).alias("Value"), "AgentID", "RawScore") for d in self.model.dimensions]
+            ids = F.broadcast(self.numbered_agents().select("AgentID", "AgentIndex"))
+            cached = materialize(reduce(DataFrame.unionByName, parts).join(ids, "AgentID").drop("AgentID"))
+            object.__setattr__(self, "_known", cached)
+        return cached
 
     def vectors(self) -> "ScoreVectors":
         """Dense per-value score vectors over the roster (built once per book)."""
@@ -301,35 +305,61 @@ def rank_requests(requests: DataFrame, key: list[str], book: ScoreBook, top_k: i
 
 # Agents whose scores one task compares together.
 AGENTS_PER_BLOCK = 10_000
+# Agents whose ranks for one request are counted together.
+ASKED_PER_ROW = 100_000
 BASELINE = "Baseline"
 
 
-def _best_of_block(model: ScoringModel, key: str) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """For a block of agents and all requests: each request's highest ``_standing`` in the block."""
-    def best(scores: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
-        agents = scores[scores["Dimension"] == BASELINE]
-        start, baseline = int(agents["AgentIndex"].min()), np.empty(len(agents))
-        baseline[agents["AgentIndex"].astype(int) - start] = model.baseline_weight * agents["RawScore"].fillna(-np.inf)
-        picked = []
-        for d in model.dimensions:
-            codes, values = pd.factorize(requests[d.column])      # a null value has code -1, so the last row
-            own = scores[(scores["Dimension"] == d.column) & scores["RawScore"].notna()]
-            row = pd.Index(values).get_indexer(own["Value"])
-            table = np.full((len(values) + 1, len(agents)), model.default_score)
-            for every in (True, False):                           # a value's own default first, then the agents' scores
-                use = (row >= 0) & (own["AgentIndex"].isna() == every)
-                place = slice(None) if every else (own["AgentIndex"][use] - start).astype(int)
-                table[row[use], place] = own["RawScore"][use].to_numpy()[:, None] if every else own["RawScore"][use]
-            picked.append((codes, model.weight_of(d) * table))
-        found = np.empty(len(requests), np.int64)
-        for i in range(len(requests)):
-            final = reduce(np.add, [table[codes[i]] for codes, table in picked]) + baseline
-            units = np.floor(final * 100.0 + (0.5 + MIDPOINT_TOLERANCE))
-            top = int(units.argmax())                             # of equal ones the first, which wins the tie
-            found[i] = (int(units[top]) if np.isfinite(units[top]) else NO_SCORE) * STANDING_UNIT - (start + top)
-        return pd.DataFrame({key: requests[key], "_standing": found})
-
-    return best
+def _standings(model: ScoringModel, scores: pd.DataFrame, requests: pd.DataFrame) -> Iterator[np.ndarray]:
+    """For each request, the ``_standing`` of every agent of a block, in index order."""
+    agents = scores[scores["Dimension"] == BASELINE]
+    start, baseline = int(agents["AgentIndex"].min()), np.empty(len(agents))
+    baseline[agents["AgentIndex"].astype(int) - start] = model.baseline_weight * agents["RawScore"].fillna(-np.inf)
+    picked = []
+    for d in model.dimensions:
+        codes, values = pd.factorize(requests[d.column])      # a null value has code -1, so the last row
+        own = scores[(scores["Dimension"] == d.column) & scores["RawScore"].notna()]
+        row = pd.Index(values).get_indexer(own["Value"])
+        table = np.full((len(values) + 1, len(agents)), model.default_score)
+        for every in (True, False):                           # a value's own default first, then the agents' scores
+            use = (row >= 0) & (own["AgentIndex"].isna() == every)
+            place = slice(None) if every else (own["AgentIndex"][use] - start).astype(int)
+            table[row[use], place] = own["RawScore"][use].to_numpy()[:, None] if every else own["RawScore"][use]
+        picked.append((codes, model.weight_of(d) * table))
+    index = start + np.arange(len(agents))
+    for i in range(len(requests)):
+        units = score_units(reduce(np.add, [table[codes[i]] for codes, table in picked]) + baseline)
+        yield units * STANDING_UNIT - index
+
+
+def score_units(final: np.ndarray) -> np.ndarray:
+    """Final scores as whole hundredths, rounded half up; ``NO_SCORE`` for those of minus infinity, which stands for null."""
+    return np.maximum(np.floor(final * 100.0 + (0.5 + MIDPOINT_TOLERANCE)), NO_SCORE).astype(np.int64)
+
+
+def _by_block(book: ScoreBook, requests: DataFrame, found: Callable[[pd.DataFrame, Iterator[np.ndarray]], pd.DataFrame],
+              schema: str) -> DataFrame:
+    """``found(requests, standings)`` for each block of agents and the ``requests`` of that ``Block``."""
+    agents, model = book.numbered_agents(), book.model
+    scores = book.known_scores().unionByName(agents.select(
+        F.lit(BASELINE).alias("Dimension"), F.lit(None).cast("string").alias("Value"), "AgentIndex", F.col("BaselineRaw").alias("RawScore")))
+    scores = scores.withColumn("Block", _block())
+    if book.defaults is not None:
+        scores = scores.unionByName(book.defaults.select(
+            "Dimension", "Value", F.lit(None).cast("int").alias("AgentIndex"), F.col("DefaultScore").alias("RawScore"), _all_blocks(agents.count())))
+
+    def run(scores: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
+        return found(requests, _standings(model, scores, requests) if len(requests) else iter(()))
+
+    return scores.groupBy("Block").cogroup(requests.groupBy("Block")).applyInPandas(run, schema)
+
+
+def _block() -> Column:
+    return F.floor(F.col("AgentIndex") / AGENTS_PER_BLOCK).cast("int")
+
+
+def _all_blocks(size: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit((size - 1) // AGENTS_PER_BLOCK))).alias("Block")
 
 
 def best_agents(requests: DataFrame, key: list[str], book: ScoreBook) -> DataFrame:
@@ -343,16 +373,12 @@ def best_agents(requests: DataFrame, key: list[str], book: ScoreBook) -> DataFra
     if size == 0:
         return rank_requests(requests, key, book).select(*requests.columns, "AgentID", "FinalScore")
     keyed, partition_key = request_id(requests, key)
-    blocks = F.explode(F.sequence(F.lit(0), F.lit((size - 1) // AGENTS_PER_BLOCK))).alias("Block")
-    scores = book.known_scores().unionByName(agents.select(
-        F.lit(BASELINE).alias("Dimension"), F.lit(None).cast("string").alias("Value"), "AgentIndex", F.col("BaselineRaw").alias("RawScore")))
-    scores = scores.withColumn("Block", F.floor(F.col("AgentIndex") / AGENTS_PER_BLOCK).cast("int"))
-    if book.defaults is not None:
-        scores = scores.unionByName(book.defaults.select(
-            "Dimension", "Value", F.lit(None).cast("int").alias("AgentIndex"), F.col("DefaultScore").alias("RawScore"), blocks))
-    asked = keyed.select(partition_key, *[d.column for d in book.model.dimensions], blocks)
-    standings = scores.groupBy("Block").cogroup(asked.groupBy("Block")).applyInPandas(
-        _best_of_block(book.model, partition_key), f"{partition_key} {dict(keyed.dtypes)[partition_key]}, _standing long")
+
+    def best(requests: pd.DataFrame, standings: Iterator[np.ndarray]) -> pd.DataFrame:
+        return pd.DataFrame({partition_key: requests[partition_key], "_standing": np.array([s.max() for s in standings], np.int64)})
+
+    asked = keyed.select(partition_key, *[d.column for d in book.model.dimensions], _all_blocks(size))
+    standings = _by_block(book, asked, best, f"{partition_key} {dict(keyed.dtypes)[partition_key]}, _standing long")
     index = F.pmod(-F.col("_standing"), F.lit(STANDING_UNIT))
     hundredths = (F.col("_standing") + F.col("AgentIndex")) / F.lit(STANDING_UNIT)
     best = (standings.groupBy(partition_key).agg(F.max("_standing").alias("_standing")).withColumn("AgentIndex", index)
@@ -361,6 +387,37 @@ def best_agents(requests: DataFrame, key: list[str], book: ScoreBook) -> DataFra
     return keyed.join(best, partition_key).select(*requests.columns, "AgentID", "FinalScore")
 
 
+def ranks_of(asked: DataFrame, requests: DataFrame, key: str, book: ScoreBook) -> DataFrame:
+    """``(key, AgentIndex, Rank)`` for each distinct ``(key, AgentIndex)`` of ``asked``: the rank that ``rank_requests`` gives.
+
+    ``key`` is a whole number that names a request.  An agent's rank is one more than the
+    number of agents who stand higher.  Each block of the roster counts its own, so neither
+    a row for each request and agent nor a sort of them is needed.
+    """
+    columns = [key, *[d.column for d in book.model.dimensions]]
+
+    def own(requests: pd.DataFrame, standings: Iterator[np.ndarray]) -> pd.DataFrame:
+        found = [s[a % AGENTS_PER_BLOCK] for s, a in zip(standings, requests["Agents"])]
+        return pd.DataFrame({key: requests[key], "Standings": found})
+
+    def above(requests: pd.DataFrame, standings: Iterator[np.ndarray]) -> pd.DataFrame:
+        found = [len(s) - np.searchsorted(np.sort(s), a, side="right") for s, a in zip(standings, requests["Standings"])]
+        return pd.DataFrame({"RowId": requests["RowId"], "Above": found})
+
+    members = asked.select(key, "AgentIndex").distinct().groupBy(key, _block().alias("Block")).agg(F.collect_list("AgentIndex").alias("Agents"))
+    standing = _by_block(book, members.join(requests.select(*columns), key), own, f"{key} long, Standings array<long>")
+    # A row holds the asked agents of several blocks, but never more than ``ASKED_PER_ROW``.
+    standing = standing.select(key, F.explode("Standings").alias("s"))
+    index = F.pmod(-F.col("s"), F.lit(STANDING_UNIT))
+    rows = materialize(standing.groupBy(key, F.floor(index / ASKED_PER_ROW).alias("Part")).agg(F.collect_list("s").alias("Standings"))
+                       .withColumn("RowId", F.monotonically_increasing_id()))
+    each = rows.join(requests.select(*columns), key).select("*", _all_blocks(book.numbered_agents().count()))
+    counts = _by_block(book, each, above, "RowId long, Above array<int>").groupBy("RowId").agg(F.collect_list("Above").alias("Above"))
+    total = F.aggregate("Above", F.transform("Standings", lambda s: F.lit(1)), lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+    return rows.join(counts, "RowId").select(key, F.inline(F.arrays_zip("Standings", total.alias("Rank")))).select(
+        key, F.pmod(-F.col("Standings"), F.lit(STANDING_UNIT)).alias("AgentIndex"), F.col("Rank").cast("long").alias("Rank"))
+
+
 def _scored_by_key(requests: DataFrame, key: list[str], book: ScoreBook) -> tuple[DataFrame, str]:
     """Scored (request, agent) rows, already partitioned by the returned compact key."""
     keyed, partition_key = request_id(requests, key)

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from astrorank.functions.columns import half_up_percent, json_key, mean_from_sum, round_half_up
 from astrorank.model import DIMENSIONS
+from astrorank.operators.broadcast import broadcast_if_small
 from astrorank.operators.changes import apply_changes, latest_changes
 from astrorank.operators.history import booked_outcomes
 from astrorank.operators.materialize import leaves_only_result, materialize
-from astrorank.operators.ranking import ScoreBook, best_agents, lead_context_requests, rank_requests
+from astrorank.operators.ranking import ScoreBook, best_agents, lead_context_requests, ranks_of
 from astrorank.operators.stats import Counters, history_counters, stacked_stats
 from astrorank.plans.routing import DEFAULT_LEAD, score_book_from, stats_root
 from astrorank.session import source_key, warehouse_path, work_root
@@ -30,8 +31,6 @@ STATS_VIEW = "agent_{}_stats"
 # Moment of the as-of statistics and the split of the routing backtest.
 STATS_AS_OF = datetime(2081, 7, 1, tzinfo=timezone.utc)
 BACKTEST_CUTOFF = datetime(2081, 12, 1, tzinfo=timezone.utc)
-# Assignments of one context that are looked up together in its ranking.
-TESTS_A_ROW = 20_000
 
 
 def latest_booking_status(spark: SparkSession, base: str) -> DataFrame:
@@ -193,29 +192,22 @@ def routing_backtest(spark: SparkSession, base: str, cutoff: datetime = BACKTEST
     their own context (method and source of the assignment, destination and
     location of the booking).
 
-    A context's ranking travels as one array with a number for each agent, not as a row for each.
+    Only the tested agents' ranks are worked out, not a sorted roster for each context.
     """
     history = History.read(spark, base)
     ts = F.col("AssignedDateTime")
     train = history.assignments.where(ts < F.lit(cutoff))
     book = score_book_from(spark, History(history.agents, train, history.bookings))
-    tests = materialize(_test_cases(history, history.assignments.where(ts >= F.lit(cutoff))))
-    contexts = materialize(tests.groupBy(*CONTEXT_COLUMNS).agg(F.ceil(F.count(F.lit(1)) / TESTS_A_ROW).alias("Parts")).select(
-        *CONTEXT_COLUMNS, json_key(*CONTEXT_COLUMNS).alias("ContextKey"), "Parts", F.monotonically_increasing_id().alias("ContextId")))
-    place = F.row_number().over(Window.orderBy("AgentID")) - 1     # of the roster, a bounded dimension
-    places = book.vectors().agents.select("AgentID", place.alias("Place"))
-    test = F.struct("AssignmentID", "AgentID", "Place",
-                    F.coalesce(F.col("BookingStatus") == F.lit("Confirmed"), F.lit(False)).alias("IsConfirmed"))
-    asked = (tests.withColumn("ContextKey", json_key(*CONTEXT_COLUMNS)).drop(*CONTEXT_COLUMNS).join(places, "AgentID")
-             .join(contexts.select("ContextKey", "ContextId", "Parts"), "ContextKey")
-             .groupBy("ContextId", F.pmod(F.xxhash64("AssignmentID"), "Parts").alias("Part")).agg(F.collect_list(test).alias("Tests")))
-    ranks = rank_requests(contexts.select("ContextId", *CONTEXT_COLUMNS), ["ContextId"], book).groupBy("ContextId").agg(
-        F.array_sort(F.collect_list(F.struct("AgentID", F.col("AgentRank").cast("int").alias("r")))).alias("Ranked"),
-        F.max(F.when(F.col("AgentRank") == 1, F.col("AgentID"))).alias("TopAgentID"))
-    found = asked.hint("shuffle_hash").join(ranks.select("ContextId", F.col("Ranked.r").alias("Ranks"), "TopAgentID"), "ContextId")
-    return found.select(F.inline(F.transform("Tests", lambda t: F.struct(
-        t["AssignmentID"].alias("AssignmentID"), t["AgentID"].alias("AgentID"),
-        F.get("Ranks", t["Place"]).cast("long").alias("ActualRank"), F.col("TopAgentID"), t["IsConfirmed"].alias("IsConfirmed")))))
+    tests = _test_cases(history, history.assignments.where(ts >= F.lit(cutoff))).withColumn("ContextKey", json_key(*CONTEXT_COLUMNS))
+    tests = materialize(tests.join(book.numbered_agents().select("AgentID", "AgentIndex"), "AgentID"))
+    contexts = materialize(tests.select("ContextKey", *CONTEXT_COLUMNS).distinct().withColumn("ContextId", F.monotonically_increasing_id()))
+    asked = materialize(tests.join(broadcast_if_small(contexts.select("ContextKey", "ContextId")), "ContextKey").select(
+        "ContextId", "AgentIndex", "AssignmentID", "AgentID",
+        F.coalesce(F.col("BookingStatus") == F.lit("Confirmed"), F.lit(False)).alias("IsConfirmed")))
+    best = best_agents(contexts, ["ContextId"], book).select("ContextId", F.col("AgentID").alias("TopAgentID"))
+    ranks = ranks_of(asked, contexts, "ContextId", book)
+    return asked.join(ranks, ["ContextId", "AgentIndex"]).join(broadcast_if_small(materialize(best)), "ContextId").select(
+        "AssignmentID", "AgentID", F.col("Rank").alias("ActualRank"), "TopAgentID", "IsConfirmed")
 
 
 @leaves_only_result

@@ -132,3 +132,15 @@ def test_best_agents_are_those_ranked_first_whatever_the_blocks(spark, base, mon
         # No row for each context and agent.
         assert ["explode(arrays_zip" in plan_of(df) for df in (first, best)] == [True, False]
         assert_same_rows(best.toPandas(), first.toPandas())
+
+
+def test_ranks_of_some_agents_are_those_of_the_whole_ranking(spark, base, monkeypatch):
+    monkeypatch.setattr(ranking, "AGENTS_PER_BLOCK", 7)
+    monkeypatch.setattr(ranking, "ASKED_PER_ROW", 10)
+    book = routing.score_book(spark, base)
+    contexts = lead_context_requests(read_leads(spark, base).limit(40)).withColumn("id", F.monotonically_increasing_id())
+    ranked = ranking.rank_requests(contexts, ["id"], book).join(book.numbered_agents().select("AgentID", "AgentIndex"), "AgentID")
+    asked = ranked.where("AgentIndex % 3 = 0").select("id", "AgentIndex", F.col("AgentRank").alias("Rank"))
+    found = ranking.ranks_of(asked.union(asked), contexts, "id", book)
+    assert "explode(arrays_zip" not in plan_of(found)       # no row for each context and agent
+    assert_same_rows(found.toPandas(), asked.toPandas())
