@@ -235,16 +235,8 @@ def assign_leads_within_capacity(spark: SparkSession, base: str, capacity: int |
     So leads don't all go to the same few agents.  By default an agent takes up to
     twice an even share of the day's leads.
     """
-    book = score_book(spark, base)
-    leads = materialize(distinct_leads(read_leads(spark, base)).select(
-        "LeadID", "ReceivedAt", json_key(*CONTEXT_COLUMNS).alias("ContextKey"), *CONTEXT_COLUMNS))
-    contexts = materialize(leads.select("ContextKey", *CONTEXT_COLUMNS).distinct().withColumn("ContextId", F.monotonically_increasing_id()))
-    ranked = rank_requests(contexts.drop("ContextKey"), ["ContextId"], book)
-    in_order = F.array_sort(F.collect_list(F.struct("AgentRank", "AgentID", "FinalScore")))
-    rankings = materialize(ranked.groupBy("ContextId").agg(in_order.alias("r")).select(
-        "ContextId", F.col("r.AgentID").alias("Agents"), F.col("r.FinalScore").alias("Scores")))
-    waiting = leads.join(contexts.select("ContextKey", "ContextId"), "ContextKey").select("LeadID", "ReceivedAt", "ContextId")
-    return assign_within_capacity(waiting, rankings, book.vectors().size, capacity)
+    leads = materialize(distinct_leads(read_leads(spark, base)).select("LeadID", "ReceivedAt", *CONTEXT_COLUMNS))
+    return assign_within_capacity(leads, score_book(spark, base), capacity)
 
 
 def routing_load_by_agent(spark: SparkSession, base: str) -> DataFrame:
