@@ -66,7 +66,8 @@ def repeated_runs(lines: DataFrame, min_characters: int = MIN_CHARACTERS) -> Dat
         named = (runs.where(F.col("length").between(step, 2 * step - 1)).join(level.select(*PLACE, "name"), PLACE)
                  .withColumn("tail", F.col("line") + F.col("length") - step).join(ends, ["doc", "version", "tail"]))
         first = named.groupBy("length", "name", "end_name").agg(F.min(F.struct(*PLACE)).alias("p")).select("p.*", "length")
-        copies.append(named.select(*PLACE, "length").join(first, [*PLACE, "length"], "left_anti"))
+        # Stored level by level: one plan over all levels takes the driver much memory.
+        copies.append(materialize(named.select(*PLACE, "length").join(first, [*PLACE, "length"], "left_anti")))
         if 2 * step > min_characters or not level.take(1):
             break
         ahead = level.select("doc", "version", (F.col("line") - step).alias("line"), F.col("name").alias("next"))
